@@ -68,8 +68,9 @@ def choose_responses(parsed: DataFrame) -> DataFrame:
 
 
 def track_entries(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per track element: request columns, ``track_pos``, the seven fields and
-    ``mistyped`` (popularity present but not an INT)."""
+    """One row per track element: request columns, ``track_pos``, the seven fields,
+    ``artist_ids`` (every credited artist id in credit order) and ``mistyped``
+    (popularity present but not an INT)."""
     keep = list(keep or [c for c in REQUEST_COLS + ["process_date"] if c in responses.columns])
     t = F.col("_t")
     return responses.select(*keep, "mistyped",
@@ -83,6 +84,7 @@ def track_entries(responses: DataFrame, keep: list[str] | None = None) -> DataFr
         t.getField("popularity").alias("popularity"),
         t.getField("duration_ms").alias("duration_ms"),
         t.getField("external_urls").getField("web").alias("song_link"),
+        F.transform(t.getField("artists"), lambda a: a.getField("id")).alias("artist_ids"),
         F.coalesce(F.get(F.col("mistyped"), F.col("track_pos").cast("int")), F.lit(False))
         .alias("mistyped"),
     )

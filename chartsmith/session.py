@@ -25,7 +25,7 @@ DEFAULT_CONF = {
 
 
 def make_session(master: str | None = None, app_name: str = "chartsmith",
-                 shuffle_partitions: int | None = None,
+                 shuffle_partitions: int | None = None, driver_memory: str | None = None,
                  conf: dict[str, str] | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings the jobs are tuned for.
 
@@ -38,6 +38,8 @@ def make_session(master: str | None = None, app_name: str = "chartsmith",
     settings = dict(DEFAULT_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        settings["spark.driver.memory"] = driver_memory
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
