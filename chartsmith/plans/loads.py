@@ -81,11 +81,12 @@ def check_snapshot(snapshot: DataFrame) -> list[dt.date]:
 
 
 def load_snapshot(spark: SparkSession, responses: DataFrame, target: str,
-                  staging: str | None = None) -> list[dt.date]:
+                  staging: str | None = None, allow_empty: bool = False) -> list[dt.date]:
     """Validate and load the snapshot of every process date present in ``responses``.
 
     Returns the process dates written.  Nothing reaches the target unless all
-    checks pass.
+    checks pass.  With ``allow_empty`` a batch without loadable rows only updates
+    the quarantine instead of failing (incremental runs see such batches).
     """
     staging = staging or fresh_dir(spark, "snapshot-staging")
     parsed = R.parse_track_responses(responses)
@@ -93,8 +94,11 @@ def load_snapshot(spark: SparkSession, responses: DataFrame, target: str,
     rejected = stage(spark, rejected_responses(parsed), f"{staging}/responses")
 
     snapshot = R.snapshot_rows(entries)
-    require_non_empty(snapshot)
-    dates = check_snapshot(snapshot)
+    if allow_empty and snapshot.isEmpty():
+        dates = []
+    else:
+        require_non_empty(snapshot)
+        dates = check_snapshot(snapshot)
 
     quarantine = rejected.unionByName(
         entries.where(F.col("reason").isNotNull())
@@ -103,7 +107,8 @@ def load_snapshot(spark: SparkSession, responses: DataFrame, target: str,
     ensure_target(spark, target, SNAPSHOT_DDL, ["process_date"])
     ensure_target(spark, quarantine_path(target), QUARANTINE_DDL, ["process_date"])
     overwrite_partitions(quarantine, quarantine_path(target), ["process_date"])
-    overwrite_partitions(snapshot.select(*SNAPSHOT_NAMES), target, ["process_date"])
+    if dates:
+        overwrite_partitions(snapshot.select(*SNAPSHOT_NAMES), target, ["process_date"])
     return dates
 
 
