@@ -54,6 +54,30 @@ def classified_entries(parsed: DataFrame) -> DataFrame:
     return R.classify_entries(R.track_entries(R.choose_responses(parsed)))
 
 
+STAGED_COLS = ["process_date", "response_id", "track_pos", "reason", "artist_id", "country_code",
+               "fetched_at", "alternate_key", "id_song", "song_name", "artist", "album",
+               "popularity", "duration_ms", "song_link"]
+
+
+def staged_rows(parsed: DataFrame) -> DataFrame:
+    """Entries of chosen responses and rejected responses, classified in one pass.
+
+    One window ranks all responses; chosen ones explode into their entries and
+    rejected ones into a single row with a NULL ``track_pos`` and reason ``status``
+    or ``body``.  Keeping it one branch means the bodies are scanned and decoded
+    once, and the only other exchange is the key-collision window.
+    """
+    ranked = R.rank_responses(parsed).where(F.col("role").isin("chosen", "rejected"))
+    chosen = F.col("role") == "chosen"
+    placeholder = F.array(F.lit(None).cast(parsed.schema["tracks"].dataType.elementType))
+    rows = ranked.withColumn("tracks", F.when(chosen, F.col("tracks")).otherwise(placeholder))
+    entries = R.track_entries(rows, keep=R.REQUEST_COLS + ["process_date", "role", "outcome"])
+    entries = entries.withColumn("track_pos", F.when(chosen, F.col("track_pos")))
+    rejection = F.when(F.col("outcome") == "status", "status").otherwise("body")
+    classified = R.classify_entries(entries, rejected=~chosen, rejection=rejection)
+    return classified.select(*STAGED_COLS)
+
+
 def check_snapshot(snapshot: DataFrame) -> list[dt.date]:
     """Run the load checks on the snapshot rows; return the process dates that pass.
 
@@ -89,26 +113,23 @@ def load_snapshot(spark: SparkSession, responses: DataFrame, target: str,
     the quarantine instead of failing (incremental runs see such batches).
     """
     staging = staging or fresh_dir(spark, "snapshot-staging")
-    parsed = R.parse_track_responses(responses)
-    entries = stage(spark, classified_entries(parsed), f"{staging}/entries")
-    rejected = stage(spark, rejected_responses(parsed), f"{staging}/responses")
+    staged = stage(spark, staged_rows(R.parse_track_responses(responses)), f"{staging}/rows")
 
-    snapshot = R.snapshot_rows(entries)
+    snapshot = R.snapshot_rows(staged.where(F.col("track_pos").isNotNull()))
     if allow_empty and snapshot.isEmpty():
         dates = []
     else:
         require_non_empty(snapshot)
         dates = check_snapshot(snapshot)
 
-    quarantine = rejected.unionByName(
-        entries.where(F.col("reason").isNotNull())
-        .select("process_date", "response_id", "track_pos", "reason", "artist_id",
-                "country_code", "fetched_at"))
-    ensure_target(spark, target, SNAPSHOT_DDL, ["process_date"])
-    ensure_target(spark, quarantine_path(target), QUARANTINE_DDL, ["process_date"])
+    quarantine = staged.where(F.col("reason").isNotNull()).select(
+        "process_date", "response_id", "track_pos", "reason", "artist_id", "country_code",
+        "fetched_at")
     overwrite_partitions(quarantine, quarantine_path(target), ["process_date"])
     if dates:
         overwrite_partitions(snapshot.select(*SNAPSHOT_NAMES), target, ["process_date"])
+    else:
+        ensure_target(spark, target, SNAPSHOT_DDL, ["process_date"])
     return dates
 
 

@@ -67,6 +67,29 @@ def choose_responses(parsed: DataFrame) -> DataFrame:
                           [F.col("fetched_at").desc(), F.col("response_id").desc()])
 
 
+def rank_responses(parsed: DataFrame) -> DataFrame:
+    """Mark every response ``chosen``, ``superseded`` or ``rejected`` in one window pass.
+
+    Within each (artist_id, country_code, process_date) group usable responses sort
+    first, latest ``fetched_at`` then larger ``response_id`` first; the first one is
+    chosen if usable.  Unusable responses are rejected, each landed copy but one
+    marked ``copy`` so a rejection is reported once.  Copies share the group key, so
+    the second window reuses the first one's partitioning without a shuffle.
+    """
+    group = ["artist_id", "country_code", "process_date"]
+    is_usable = F.col("outcome").isin(*USABLE)
+    order = Window.partitionBy(*group).orderBy(is_usable.desc(), F.col("fetched_at").desc(),
+                                               F.col("response_id").desc())
+    copies = Window.partitionBy(*group, "response_id").orderBy(F.col("fetched_at"))
+    ranked = (parsed.withColumn("_rank", F.row_number().over(order))
+              .withColumn("_copy", F.row_number().over(copies)))
+    role = (F.when(is_usable & (F.col("_rank") == 1), "chosen")
+            .when(is_usable, "superseded")
+            .when(F.col("_copy") == 1, "rejected")
+            .otherwise("copy"))
+    return ranked.withColumn("role", role).drop("_rank", "_copy")
+
+
 def track_entries(responses: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per track element: request columns, ``track_pos``, the seven fields,
     ``artist_ids`` (every credited artist id in credit order) and ``mistyped``
@@ -108,12 +131,22 @@ def invalid_reason() -> Column:
             .when(too_long, "length"))
 
 
-def classify_entries(entries: DataFrame) -> DataFrame:
+def classify_entries(entries: DataFrame, rejected: Column | None = None,
+                     rejection: Column | None = None) -> DataFrame:
     """Add ``alternate_key`` and ``reason``; valid entries whose key repeats within
-    a process date get ``duplicate`` (all of them, since the load cannot pick one)."""
+    a process date get ``duplicate`` (all of them, since the load cannot pick one).
+
+    Rows flagged by ``rejected`` take the ``rejection`` reason instead.  Rows without
+    a key are windowed under a key of their own, so NULL keys never gather in one task.
+    """
+    reason = invalid_reason()
+    if rejected is not None:
+        reason = F.when(rejected, rejection).otherwise(reason)
     df = (entries.withColumn("alternate_key", composite_key(F.col("id_song"), F.col("country_code")))
-          .withColumn("reason", invalid_reason()))
-    per_key = Window.partitionBy("process_date", "alternate_key")
+          .withColumn("reason", reason))
+    own_key = F.concat_ws("/", F.lit("\u0000"), F.col("response_id").cast("string"),
+                          F.col("track_pos").cast("string"))
+    per_key = Window.partitionBy("process_date", F.coalesce(F.col("alternate_key"), own_key))
     valid_copies = F.count_if(F.col("reason").isNull()).over(per_key)
     return df.withColumn("reason", F.when(F.col("reason").isNull() & (valid_copies > 1), "duplicate")
                          .otherwise(F.col("reason")))

@@ -16,7 +16,7 @@ from chartsmith.operators.dedupe import latest_per_key
 from chartsmith.operators.ordering import with_row_index
 from chartsmith.operators.quality import column_violations
 from chartsmith.plans import responses as R
-from chartsmith.plans.loads import fetched_between, rejected_responses
+from chartsmith.plans.loads import fetched_between, staged_rows
 from chartsmith.session import fresh_dir
 from chartsmith.sources.tables import read_table
 
@@ -107,10 +107,10 @@ def snapshot_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:
-    """Rejected responses (any call) and rejected entries of the chosen responses."""
-    entries = _chosen_entries(parsed).where(F.col("reason").isNotNull())
-    cols = ["process_date", "response_id", "track_pos", "reason"]
-    return rejected_responses(parsed).select(*cols).unionByName(entries.select(*cols))
+    """Rejected responses (any call) and rejected entries of the chosen responses,
+    exactly as the load stages them."""
+    return staged_rows(parsed).where(F.col("reason").isNotNull()).select(
+        "process_date", "response_id", "track_pos", "reason")
 
 
 def record_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

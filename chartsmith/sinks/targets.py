@@ -31,10 +31,11 @@ def read_target(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace exactly the partitions that ``df`` holds rows for.
 
-    Rows are clustered by the partition columns first so each task writes few
-    files per partition.
+    The ``rebalance`` hint clusters rows by the partition columns so each task
+    writes few files, while adaptive execution splits a partition too large for
+    one task (one day of a large load) and packs small ones together.
     """
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
