@@ -27,13 +27,18 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Reading: the parser reports an unquoted empty field as ``nullValue`` and a quoted
+# empty field as ``emptyValue``.  A control character that text never holds serves
+# as ``nullValue`` so only unquoted empty fields become NULL.
+NULL_SENTINEL = "\u0001"
+
 CSV_READ_OPTIONS = {
     "header": "false",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": NULL_SENTINEL,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
