@@ -21,6 +21,17 @@ def parse_json(body: Column, schema: T.StructType) -> Column:
                                       "mode": "PERMISSIVE"})
 
 
+def with_decoded(df: DataFrame, decoded: Column, name: str) -> DataFrame:
+    """Add ``decoded`` (typically a ``from_json``) as column ``name``, evaluated once per row.
+
+    The optimizer would otherwise inline the decoding into every later field access
+    and prune each copy to its own field, decoding the same text once per field.
+    Emitting the value through a one-row generator makes it a real column that
+    later projections and pushed-down filters read instead of recomputing.
+    """
+    return df.select("*", F.explode(F.array(decoded)).alias(name))
+
+
 def is_valid_json(body: Column) -> Column:
     """True when the text is a syntactically valid JSON object or array."""
     return F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()

@@ -14,7 +14,7 @@ from chartsmith.contract import SEARCH_BODY, TOP_TRACKS_URL
 from chartsmith.functions.text import collapse_spaces, first_element, trim_lower
 from chartsmith.operators.dedupe import latest_per_key
 from chartsmith.operators.fuzzy import edit_distance_join
-from chartsmith.operators.nested import parse_json
+from chartsmith.operators.nested import parse_json, with_decoded
 from chartsmith.operators.quality import GateError
 from chartsmith.plans.catalog import latest_versions
 from chartsmith.plans.seeds import VALID_MARKET
@@ -24,8 +24,9 @@ from chartsmith.sources.tables import read_table
 def parse_searches(searches: DataFrame) -> DataFrame:
     """Successful searches whose body holds an ``artists.items`` array, with ``items``."""
     ok = searches.where(F.col("status") == 200)
-    items = parse_json(F.col("body"), SEARCH_BODY).getField("artists").getField("items")
-    return ok.withColumn("items", items).where(F.col("items").isNotNull())
+    decoded = with_decoded(ok, parse_json(F.col("body"), SEARCH_BODY), "_p")
+    items = F.col("_p").getField("artists").getField("items")
+    return decoded.withColumn("items", items).drop("_p").where(F.col("items").isNotNull())
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
