@@ -233,7 +233,8 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = top_k_per_group(chart, ["artist", "country_code", "day"],
                              [F.col("popularity").desc(), F.col("id_song")], k=1 << 30)
     ranked = ranked.select("artist", "country_code", "day", "id_song", "rank")
-    days = _chart_days(chart).select("artist", "country_code", "day", "prev_day")
+    # Days come from the ranked rows themselves, so both branches share one scan and shuffle.
+    days = _chart_days(ranked).select("artist", "country_code", "day", "prev_day")
     prev = ranked.select("artist", "country_code", F.col("day").alias("prev_day"), "id_song",
                          F.col("rank").alias("prev_rank"))
     out = (ranked.join(days, ["artist", "country_code", "day"])

@@ -24,7 +24,7 @@ def _entries(spark: SparkSession, data_dir: str, distinct: bool) -> DataFrame:
     return R.response_entries(read_table(spark, data_dir, "track_responses"), distinct=distinct)
 
 
-EXACT_BELOW = 1000
+EXACT_BELOW = 200
 APPROX_RSD = 0.01
 
 

@@ -29,6 +29,7 @@ from chartsmith.functions.text import first_element
 from chartsmith.functions.time import utc_date, utc_wall_clock
 from chartsmith.operators.dedupe import latest_per_key
 from chartsmith.operators.nested import parse_json, payload_outcome, with_decoded
+from chartsmith.sources.tables import spread_narrow_scan
 
 USABLE = ("ok", "bad_value")
 REQUEST_COLS = ["response_id", "artist_id", "country_code", "fetched_at"]
@@ -42,7 +43,7 @@ def parse_track_responses(responses: DataFrame) -> DataFrame:
     re-reads the raw text of ``bad_value`` bodies, and only when a job asks for it.
     """
     parsed = F.when(F.col("status") == 200, parse_json(F.col("body"), TRACK_BODY))
-    df = with_decoded(responses, parsed, "_p")
+    df = with_decoded(spread_narrow_scan(responses), parsed, "_p")
     tracks = F.col("_p.tracks")
     outcome = (F.when(F.col("status").isNull() | (F.col("status") != 200), "status")
                .otherwise(payload_outcome(F.col("body"), F.col("_p"), tracks)))
