@@ -73,7 +73,6 @@ CASES = [
     (search.artist_id_resolution, "artist_id_resolution"),
     (loads.history_merge_upsert, "history_merge_upsert"),
     (loads.bulk_csv_export, "history_rows"),
-    (profiles.approx_distinct_tracks_per_market, "exact_distinct_tracks_per_market"),
     (loads.warehouse_batch, "warehouse_batch"),
 ]
 
@@ -106,4 +105,36 @@ def test_matches_reference_sql_on_odd_rows(spark, job, sql_name):
 
 
 def test_every_reference_file_is_used():
-    assert set(sql.available()) == {c[1] for c in CASES}
+    assert set(sql.available()) == {c[1] for c in CASES} | {"exact_distinct_tracks_per_market"}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_distinct_estimates_within_tolerance(spark, scale):
+    data_dir = os.path.join(data_root(), scale)
+    got = {r.country_code: r.tracks for r in profiles.approx_distinct_tracks_per_market(spark, data_dir).collect()}
+    exact = dict(compare.duck_rows(data_dir, sql.load("exact_distinct_tracks_per_market"),
+                                   ["country_code", "tracks"]))
+    assert got.keys() == exact.keys()
+    for market, n in exact.items():
+        if n <= 100:
+            assert got[market] == n, market
+        else:
+            assert abs(got[market] - n) <= 0.05 * n, market
+
+
+def test_duration_quantiles_within_rank_tolerance(spark, sf001):
+    from chartsmith.plans import responses as R
+    from chartsmith.sources.tables import read_table
+    got = {r.country_code: r for r in profiles.approx_duration_quantiles(spark, sf001).collect()}
+    values: dict = {}
+    entries = R.response_entries(read_table(spark, sf001, "track_responses"), distinct=True)
+    for r in entries.where("duration_ms IS NOT NULL").select("country_code", "duration_ms").collect():
+        values.setdefault(r.country_code, []).append(r.duration_ms)
+    assert got.keys() == values.keys()
+    for market, vals in values.items():
+        vals.sort()
+        n = len(vals)
+        assert got[market].n == n
+        for q, v in ((0.5, got[market].p50), (0.9, got[market].p90), (0.99, got[market].p99)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and any(abs(rank - q * n) <= 0.01 * n + 1 for rank in ranks), (market, q)
