@@ -39,8 +39,7 @@ def edit_distance_join(left: DataFrame, right: DataFrame, left_text: str, right_
         "*", r_len.alias("_l"),
         F.explode(F.sequence(F.lit(0), F.lit(k))).alias("_i"))
     start, seg_len = _segment(F.col("_l"), F.col("_i"), parts)
-    r_keys = r_segments.withColumn(
-        "_seg", F.col(right_text).substr(start + 1, seg_len)).drop(*[])
+    r_keys = r_segments.withColumn("_seg", F.col(right_text).substr(start + 1, seg_len))
 
     s_len = F.length(F.col(left_text))
     probes = left.select(

@@ -22,10 +22,8 @@ class _RoundState:
     def __init__(self, df: DataFrame):
         shared_dir(df.sparkSession)
         self.df = df.checkpoint(eager=True)
-        self.rounds = 0
 
     def advance(self, df: DataFrame) -> DataFrame:
-        self.rounds += 1
         previous = self.df
         self.df = df.checkpoint(eager=True)
         return previous

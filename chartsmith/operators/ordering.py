@@ -74,6 +74,12 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                rank_col: str = "rank") -> DataFrame:
+    """Number every row 1..n within its key group by ``order``."""
+    return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+
+
 def preview(df: DataFrame, order: Sequence[Column], n: int = 20,
             position_col: str = "position") -> DataFrame:
     """The first ``n`` rows in a fixed order, numbered from 1.

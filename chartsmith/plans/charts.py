@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chartsmith.functions.text import collapse_spaces
 from chartsmith.functions.time import ntz_epoch_micros
 from chartsmith.operators.dedupe import latest_per_key
-from chartsmith.operators.ordering import preview, top_k_per_group
+from chartsmith.operators.ordering import preview, rank_within
 from chartsmith.operators.runs import consecutive_day_runs
 from chartsmith.session import fresh_dir
 from chartsmith.sinks.targets import overwrite_partitions
@@ -151,8 +151,8 @@ def latest_chart_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     chart = _chart(spark, data_dir)
     latest = chart.groupBy("country_code").agg(F.max("day").alias("day"))
     rows = chart.join(latest, ["country_code", "day"], "left_semi")
-    ranked = top_k_per_group(rows, ["artist", "country_code", "day"],
-                             [F.col("popularity").desc(), F.col("id_song")], k=1 << 30)
+    ranked = rank_within(rows, ["artist", "country_code", "day"],
+                         [F.col("popularity").desc(), F.col("id_song")])
     return ranked.select("country_code", "day", "artist", F.col("rank").cast("int"), "id_song",
                          "song_name", "popularity")
 
@@ -230,8 +230,8 @@ def popularity_moving_average_7d(spark: SparkSession, data_dir: str) -> DataFram
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-over-day rank change of each track within its artist's chart per market."""
     chart = _chart(spark, data_dir)
-    ranked = top_k_per_group(chart, ["artist", "country_code", "day"],
-                             [F.col("popularity").desc(), F.col("id_song")], k=1 << 30)
+    ranked = rank_within(chart, ["artist", "country_code", "day"],
+                         [F.col("popularity").desc(), F.col("id_song")])
     ranked = ranked.select("artist", "country_code", "day", "id_song", "rank")
     # Days come from the ranked rows themselves, so both branches share one scan and shuffle.
     days = _chart_days(ranked).select("artist", "country_code", "day", "prev_day")

@@ -20,9 +20,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsmith.contract import SNAPSHOT_DDL, SNAPSHOT_NAMES, WAREHOUSE_COLUMNS, WAREHOUSE_NAMES
-from chartsmith.functions.time import utc_wall_clock
-from chartsmith.operators.quality import GateError, column_violations, require_non_empty
+from chartsmith.contract import (SNAPSHOT_DDL, SNAPSHOT_NAMES, WAREHOUSE_COLUMNS, WAREHOUSE_DDL,
+                                 WAREHOUSE_NAMES)
+from chartsmith.operators.dedupe import latest_per_key
+from chartsmith.operators.quality import GateError, require_non_empty
 from chartsmith.plans import responses as R
 from chartsmith.session import fresh_dir
 from chartsmith.sinks.clustered import write_clustered
@@ -40,20 +41,6 @@ def quarantine_path(target: str) -> str:
     return target.rstrip("/") + "_quarantine"
 
 
-def rejected_responses(parsed: DataFrame) -> DataFrame:
-    """Responses that cannot be used: bad status, or a body without a usable track list."""
-    return (parsed.where(~F.col("outcome").isin(*R.USABLE))
-            .dropDuplicates(["response_id"])
-            .select("process_date", "response_id", F.lit(None).cast("int").alias("track_pos"),
-                    F.when(F.col("outcome") == "status", "status").otherwise("body").alias("reason"),
-                    "artist_id", "country_code", "fetched_at"))
-
-
-def classified_entries(parsed: DataFrame) -> DataFrame:
-    """Entries of the chosen responses with their rejection reason (NULL when loadable)."""
-    return R.classify_entries(R.track_entries(R.choose_responses(parsed)))
-
-
 STAGED_COLS = ["process_date", "response_id", "track_pos", "reason", "artist_id", "country_code",
                "fetched_at", "alternate_key", "id_song", "song_name", "artist", "album",
                "popularity", "duration_ms", "song_link"]
@@ -187,7 +174,6 @@ def history_accumulate(spark: SparkSession, data_dir: str, target: str | None =
     of the warehouse load, matched by column name.
     """
     target = target or fresh_dir(spark, "history")
-    from chartsmith.contract import WAREHOUSE_DDL
     history = read_table(spark, data_dir, "song_history")
     ensure_target(spark, target, WAREHOUSE_DDL)
     append_rows(history, target, WAREHOUSE_NAMES)
@@ -202,7 +188,6 @@ MERGED_NAMES = ["alternate_key", "load_date", "id_song", "song_name", "artist",
 def merge_history(current: DataFrame, batch: DataFrame) -> DataFrame:
     """One row per (alternate_key, load_date): the latest ``timestamp_`` wins, then the
     greater popularity, then the greater song name."""
-    from chartsmith.operators.dedupe import latest_per_key
     both = current.select(*MERGED_NAMES).unionByName(batch.select(*MERGED_NAMES))
     return latest_per_key(both, ["alternate_key", "load_date"],
                           [F.col("timestamp_").desc(), F.col("popularity").desc(),
@@ -238,7 +223,6 @@ def history_clustered_write(spark: SparkSession, data_dir: str, table: str | Non
 
 def bulk_csv_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Export the history as headerless bulk-load CSV and read the files back."""
-    from chartsmith.contract import WAREHOUSE_DDL
     path = path or fresh_dir(spark, "history-csv")
     export_bulk_csv(read_table(spark, data_dir, "song_history"), path, WAREHOUSE_NAMES)
     return read_bulk_csv(spark, path, WAREHOUSE_DDL)
