@@ -48,6 +48,15 @@ def ntz_epoch_micros(ts: Column) -> Column:
             + (seconds * MICROS_PER_SECOND).cast("bigint"))
 
 
+def load_timestamp(run_ts) -> Column:
+    """The run's clock reading, as one ``TIMESTAMP_NTZ`` literal with microseconds.
+
+    The caller reads the clock once (in UTC) and every row of the run gets the same
+    value, so a snapshot never straddles two stamps.
+    """
+    return F.lit(run_ts.replace(tzinfo=None)).cast("timestamp_ntz")
+
+
 def whole_seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end`` (instants), rounded down."""
     return F.floor((F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND).cast("bigint")

@@ -21,3 +21,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
 def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, for tables whose rows equal in ``keys`` are identical copies."""
     return df.dropDuplicates(list(keys))
+
+
+def first_hit(hits: DataFrame, key: str, order: Sequence[Column], value: Column,
+              out: str = "hit") -> DataFrame:
+    """Per ``key``, ``value`` of the first row under ``order`` (ascending columns).
+
+    A grouped ``min_by`` over a struct of the ordering columns, combined map-side.
+    """
+    return hits.groupBy(key).agg(F.min_by(value, F.struct(*order)).alias(out))
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Stack batches with the same columns (matched by name), keeping duplicates."""
+    result = batches[0]
+    for batch in batches[1:]:
+        result = result.unionByName(batch)
+    return result

@@ -71,3 +71,14 @@ def flatten_records(df: DataFrame, array_col: str | Column, pos_col: str = "pos"
 def project_paths(df: DataFrame, paths: dict[str, Column], keep: list[str] | None = None) -> DataFrame:
     """Pick nested values by path into flat, named columns."""
     return df.select(*(keep or []), *[c.alias(name) for name, c in paths.items()])
+
+
+def conform_schema(df: DataFrame, schema: T.StructType | str) -> DataFrame:
+    """Bind columns to ``schema`` by position, renaming and casting them.
+
+    A value that does not fit its type becomes NULL (``try_cast``), and nullability
+    is not enforced here: the column checks report NULLs in required fields.
+    """
+    target = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    renamed = df.toDF(*target.names)
+    return renamed.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in target.fields])

@@ -62,6 +62,14 @@ def column_violations(df: DataFrame, rules: Sequence[tuple[str, int | None, bool
                                         "AS (column_name, null_count, over_length)")
 
 
+def split_by_status(df: DataFrame, status_col: str = "status",
+                    accepted: int = 200) -> tuple[DataFrame, DataFrame]:
+    """Split responses into accepted (status exactly ``accepted``) and rejected (anything
+    else, NULL included)."""
+    ok = F.col(status_col).eqNullSafe(accepted)
+    return df.where(ok), df.where(~ok)
+
+
 def key_conflicts(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Batch rows whose key already exists in the target."""
     return batch.join(target.select(*keys).distinct(), list(keys), "left_semi")

@@ -184,3 +184,27 @@ def test_payload_outcomes(spark):
     got = {r.body: r.o for r in parsed.select(
         "body", payload_outcome(F.col("body"), F.col("p"), F.col("p.tracks")).alias("o")).collect()}
     assert got == {**BODIES, None: "malformed"}
+
+
+def test_schema_conforming_and_status_split(spark):
+    from chartsmith.operators.nested import conform_schema
+    from chartsmith.operators.quality import split_by_status
+    raw = spark.createDataFrame([("t1", "7", 200), ("t2", "x", 500), ("t3", None, None)],
+                                "a string, b string, c int")
+    typed = conform_schema(raw, "id_song string, popularity int, status int")
+    assert typed.columns == ["id_song", "popularity", "status"]
+    ok, bad = split_by_status(typed)
+    assert [r.id_song for r in ok.collect()] == ["t1"]
+    assert sorted(r.id_song for r in bad.collect()) == ["t2", "t3"]
+
+
+def test_first_hit_union_and_load_stamp(spark):
+    from chartsmith.functions import load_timestamp
+    from chartsmith.operators.dedupe import first_hit, union_batches
+    hits = spark.createDataFrame([("q", 2, "b"), ("q", 1, "a"), ("r", 5, "c")], "key string, pos int, id string")
+    got = {r.key: r.hit for r in first_hit(hits, "key", [F.col("pos")], F.col("id")).collect()}
+    assert got == {"q": "a", "r": "c"}
+    assert union_batches(hits, hits).count() == 6
+    run = dt.datetime(2024, 1, 1, 3, 4, 5, 123456, tzinfo=dt.timezone.utc)
+    stamped = hits.select(load_timestamp(run).alias("ts")).distinct().collect()
+    assert [r.ts for r in stamped] == [run.replace(tzinfo=None)]

@@ -113,3 +113,13 @@ def test_entries_keep_order_and_duplicates(spark):
     assert R.response_entries(frame(spark, [response(2, "A", "AR", DAY, body([]))])).count() == 0
     one = R.response_entries(frame(spark, rows)).where(F.col("track_pos") == 0).first()
     assert one.artist_ids == ["id-Lead"]
+
+
+def test_unresolved_names_fail_after_side_table(spark, scratch):
+    from chartsmith.plans.search import require_resolved
+    resolution = spark.createDataFrame(
+        [(0, "Known", "id0", "Known", True), (1, "Nobody", None, None, False)],
+        "artist_pos long, name string, artist_id string, hit_name string, resolved boolean")
+    with pytest.raises(GateError, match="Nobody"):
+        require_resolved(spark, resolution, scratch)
+    assert [r.name for r in spark.read.parquet(scratch).collect()] == ["Known"]

@@ -47,3 +47,25 @@ def test_incremental_rebuild_follows_late_rows(spark, scratch):
     run()
     assert [r.id_song for r in read_snapshot(spark, target).collect()] == ["later"]
     assert TABLE_DDL["track_responses"].startswith("response_id")
+
+
+def test_watermark_drops_rows_later_than_a_day(spark, scratch):
+    from chartsmith.streaming.jobs import windowed_fetch_counts
+    source, sink = scratch + "/source", scratch + "/sink"
+
+    def run():
+        counts = windowed_fetch_counts(response_stream(spark, source + "/*"))
+        (counts.writeStream.outputMode("append").format("parquet").option("path", sink)
+         .option("checkpointLocation", sink + "_checkpoint").trigger(availableNow=True)
+         .start().awaitTermination())
+    _drop(spark, [response(1, "A", "AR", DAY, "{}"), response(2, "A", "AR", DAY + dt.timedelta(days=3), "{}")],
+          source, "a")
+    run()
+    # Fetched long before the watermark: dropped.  Fetched after it: counted.
+    _drop(spark, [response(3, "A", "AR", DAY + dt.timedelta(hours=1), "{}"),
+                  response(4, "A", "AR", DAY + dt.timedelta(days=5), "{}")], source, "b")
+    run()
+    _drop(spark, [response(5, "A", "AR", DAY + dt.timedelta(days=9), "{}")], source, "c")
+    run()
+    windows = sorted((r.window_start, r.responses) for r in spark.read.parquet(sink).collect())
+    assert windows == [(DAY, 1), (DAY + dt.timedelta(days=3), 1), (DAY + dt.timedelta(days=5), 1)]
