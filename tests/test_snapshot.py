@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,8 +104,12 @@ def test_nothing_loadable_fails_before_any_write(spark, scratch):
 
 
 def test_snapshot_plan_runs_without_python(spark):
-    plan = R.build_snapshot(frame(spark, _rows(0)))._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "ArrowEval" not in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        R.build_snapshot(frame(spark, _rows(0))).explain("formatted")
+    plan = out.getvalue()
+    python_nodes = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"]
+    assert "Window" in plan and not any(node in plan for node in python_nodes)
 
 
 def test_entries_keep_order_and_duplicates(spark):
