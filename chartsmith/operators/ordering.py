@@ -17,21 +17,35 @@ from pyspark.sql import functions as F
 
 
 def with_row_index(df: DataFrame, order: Sequence[Column], bucket: Column,
-                   idx_col: str = "row_idx") -> DataFrame:
+                   idx_col: str = "row_idx", sub_bucket: Column | None = None) -> DataFrame:
     """Add a 1-based, gap-free row number following ``order``.
 
     ``order`` must identify each row (a total order) and ``bucket`` must never
-    decrease along it; both are the caller's promise.
+    decrease along it; both are the caller's promise.  With ``sub_bucket`` (also
+    non-decreasing along ``order`` within a bucket) rows are numbered inside
+    sub-buckets, sub-bucket offsets are summed inside each bucket, and only the
+    per-bucket totals are ordered globally, so even a bucket holding a large share
+    of the rows is numbered by many tasks.
     """
+    keys = ["_bucket"] + (["_sub"] if sub_bucket is not None else [])
     b = df.withColumn("_bucket", bucket)
-    sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    if sub_bucket is not None:
+        b = b.withColumn("_sub", sub_bucket)
+    sizes = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    totals = sizes.groupBy("_bucket").agg(F.sum("_n").alias("_bucket_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    offsets = totals.select("_bucket", F.coalesce(F.sum("_bucket_n").over(before), F.lit(0))
+                            .alias("_offset"))
+    if sub_bucket is not None:
+        inner = Window.partitionBy("_bucket").orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = (sizes.withColumn("_inner", F.coalesce(F.sum("_n").over(inner), F.lit(0)))
+                   .join(offsets, "_bucket")
+                   .select(*keys, (F.col("_offset") + F.col("_inner")).alias("_offset")))
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     numbered = b.withColumn("_local", local)
-    return (numbered.join(offsets, "_bucket")
+    return (numbered.join(offsets, keys)
             .withColumn(idx_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_bucket", "_offset", "_local"))
+            .drop(*keys, "_offset", "_local"))
 
 
 def position_block(position: Column, block: int = 1 << 20) -> Column:

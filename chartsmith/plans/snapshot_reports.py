@@ -52,11 +52,14 @@ def flatten_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def flattened_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free index over all entries ordered by fetch time, call id and position.
 
-    Numbered per UTC hour of ``fetched_at`` plus the sizes of earlier hours.
+    Entries are numbered per fetch instant; instant offsets are summed within each
+    UTC hour and hour offsets across hours, so no task sees more than one instant's
+    entries or one hour's instants.
     """
     entries = R.response_entries(read_table(spark, data_dir, "track_responses"))
     order = [F.col("fetched_at"), F.col("response_id"), F.col("track_pos")]
-    numbered = with_row_index(entries, order, utc_hour(F.col("fetched_at")))
+    numbered = with_row_index(entries, order, utc_hour(F.col("fetched_at")),
+                              sub_bucket=F.col("fetched_at"))
     return numbered.select("row_idx", "response_id", "track_pos", "id_song")
 
 

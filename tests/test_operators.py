@@ -38,6 +38,8 @@ def test_row_index_is_gap_free_in_order(spark, keys, partitions):
     df = spark.createDataFrame([(k, k % 5) for k in keys], "k int, g int").repartition(partitions)
     rows = with_row_index(df, [F.col("k")], F.floor(F.col("k") / 7)).collect()
     assert sorted((r.row_idx, r.k) for r in rows) == list(enumerate(sorted(keys), 1))
+    two_level = with_row_index(df, [F.col("k")], F.floor(F.col("k") / 20), sub_bucket=F.floor(F.col("k") / 3))
+    assert sorted((r.row_idx, r.k) for r in two_level.collect()) == list(enumerate(sorted(keys), 1))
 
 
 def test_zip_cuts_the_longer_side(spark):
