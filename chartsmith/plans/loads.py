@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from chartsmith.contract import (SNAPSHOT_DDL, SNAPSHOT_NAMES, WAREHOUSE_COLUMNS, WAREHOUSE_DDL,
                                  WAREHOUSE_NAMES)
 from chartsmith.operators.dedupe import latest_per_key
-from chartsmith.operators.quality import GateError, require_non_empty
+from chartsmith.operators.quality import GateError
 from chartsmith.plans import responses as R
 from chartsmith.session import fresh_dir
 from chartsmith.sinks.clustered import write_clustered
@@ -65,11 +65,12 @@ def staged_rows(parsed: DataFrame) -> DataFrame:
     return classified.select(*STAGED_COLS)
 
 
-def check_snapshot(snapshot: DataFrame) -> list[dt.date]:
-    """Run the load checks on the snapshot rows; return the process dates that pass.
+def check_snapshot(snapshot: DataFrame, allow_empty: bool = False) -> list[dt.date]:
+    """Run the load checks on the snapshot rows in one aggregate; return the process
+    dates to write.
 
-    Raises ``GateError`` when there is nothing to load, when a key repeats within a
-    date, or when a column breaks the warehouse rules.
+    Raises ``GateError`` when there is nothing to load (unless ``allow_empty``), when
+    a key repeats within a date, or when a column breaks the warehouse rules.
     """
     rules = [(n, m, nullable) for n, _, m, nullable in WAREHOUSE_COLUMNS if n not in ("timestamp_",)]
     required = [n for n, _, _, nullable in WAREHOUSE_COLUMNS if not nullable]
@@ -80,6 +81,8 @@ def check_snapshot(snapshot: DataFrame) -> list[dt.date]:
         *[F.count_if(F.length(n) > m).alias(f"long_{n}") for n, m, _ in rules if m],
     ).collect()
     if not per_date:
+        if allow_empty:
+            return []
         raise GateError("the snapshot is empty")
     bad = []
     for row in per_date:
@@ -103,11 +106,7 @@ def load_snapshot(spark: SparkSession, responses: DataFrame, target: str,
     staged = stage(spark, staged_rows(R.parse_track_responses(responses)), f"{staging}/rows")
 
     snapshot = R.snapshot_rows(staged.where(F.col("track_pos").isNotNull()))
-    if allow_empty and snapshot.isEmpty():
-        dates = []
-    else:
-        require_non_empty(snapshot)
-        dates = check_snapshot(snapshot)
+    dates = check_snapshot(snapshot, allow_empty)
 
     quarantine = staged.where(F.col("reason").isNotNull()).select(
         "process_date", "response_id", "track_pos", "reason", "artist_id", "country_code",
