@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartsmith.contract import TABLE_DDL
 from chartsmith.functions.time import utc_date
-from chartsmith.sinks.targets import ensure_target
+from chartsmith.sinks.targets import ensure_target, overwrite_partitions
 
 RESPONSE_NAMES = ["response_id", "artist_id", "country_code", "fetched_at", "landed_at", "status",
                   "body"]
@@ -42,20 +43,25 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
 
 def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: str) -> list:
     """Write one micro-batch's new responses; return the process dates it touched."""
+    # The batch is used twice (its dates, then the write); a micro-batch is bounded by
+    # the trigger settings, so it is kept for the duration of this step.
     rows = (batch.dropDuplicates(["response_id"])
             .withColumn("process_date", utc_date(F.col("fetched_at")))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-    dates = [r["process_date"] for r in rows.select("process_date").distinct().collect()]
-    if not dates:
-        return []
-    earlier = (read_landing(spark, landing)
-               .where(F.col("process_date").isin(dates) & (F.col("batch_id") != batch_id))
-               .select("response_id"))
-    fresh = rows.join(earlier, "response_id", "left_anti")
-    (fresh.select(*RESPONSE_NAMES, "process_date", "batch_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("process_date", "batch_id").parquet(landing))
-    return dates
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        dates = [r["process_date"] for r in rows.select("process_date").distinct().collect()]
+        if not dates:
+            return []
+        earlier = (read_landing(spark, landing)
+                   .where(F.col("process_date").isin(dates) & (F.col("batch_id") != batch_id))
+                   .select("response_id"))
+        fresh = rows.join(earlier, "response_id", "left_anti")
+        overwrite_partitions(fresh.select(*RESPONSE_NAMES, "process_date", "batch_id"), landing,
+                             ["process_date", "batch_id"])
+        return dates
+    finally:
+        rows.unpersist()
 
 
 def run_landing_stream(spark: SparkSession, stream: DataFrame, landing: str, checkpoint: str,
