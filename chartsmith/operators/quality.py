@@ -1,7 +1,7 @@
 """Quality gates: counts, uniqueness, column rules and key conflicts.
 
 Gates are computed as one aggregate each and collect only counts and a bounded
-sample of offenders to the driver.
+sample of offenders to the Spark driver.
 """
 
 from __future__ import annotations

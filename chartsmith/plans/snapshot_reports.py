@@ -163,8 +163,8 @@ TRACKS_PER_RESPONSE = 10
 
 def positional_market_labels(spark: SparkSession, data_dir: str,
                              day: dt.date = POSITIONAL_DAY) -> DataFrame:
-    """Label one day's entries by row position, as the original job did, and compare
-    with the market each response carries.
+    """Label one day's entries by row position and compare with the market each
+    response carries, to show what position-based labelling gets wrong.
 
     Position ``i`` (from 1) gets market number ``(i - 1) div (artists * 10)``, which
     is right only when every response holds exactly ten tracks.

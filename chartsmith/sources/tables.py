@@ -18,6 +18,8 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     otherwise decode on a handful of tasks.  A wide scan (the normal case for a large
     landing area) is returned unchanged, without any shuffle.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
