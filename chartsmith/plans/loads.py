@@ -29,7 +29,7 @@ from chartsmith.session import fresh_dir
 from chartsmith.sinks.clustered import write_clustered
 from chartsmith.sinks.csv import export_bulk_csv, read_bulk_csv
 from chartsmith.sinks.targets import (append_rows, ensure_target, overwrite_partitions,
-                                      read_target, replace_table, stage)
+                                      read_target, replace_partitions, replace_table, stage)
 from chartsmith.sources.tables import read_table
 
 QUARANTINE_DDL = ("process_date DATE, response_id BIGINT, track_pos INT, reason STRING, "
@@ -194,9 +194,17 @@ def merge_history(current: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def merge_day_into(spark: SparkSession, table: str, root: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into ``table`` and swap the table to the merged version atomically."""
-    merged = merge_history(spark.table(table), batch)
-    return replace_table(spark, merged, table, root)
+    """Merge ``batch`` into the ``load_date``-partitioned ``table``.
+
+    Only the load dates present in the batch are read (partition pruning), merged and
+    rewritten; each is then swapped in with one catalog pointer change, so a day's
+    merge costs that day's data, not the whole history.  Merging the same batch
+    again yields the same rows.
+    """
+    dates = [r[0] for r in batch.select("load_date").distinct().collect()]
+    current = spark.table(table).where(F.col("load_date").isin(dates))
+    replace_partitions(spark, merge_history(current, batch), table, root, "load_date")
+    return spark.table(table)
 
 
 def history_merge_upsert(spark: SparkSession, data_dir: str, table: str | None = None,
@@ -205,7 +213,7 @@ def history_merge_upsert(spark: SparkSession, data_dir: str, table: str | None =
     root = fresh_dir(spark, "history-merged")
     table = table or "history_merged_" + root.rsplit("-", 1)[-1]
     history = read_table(spark, data_dir, "song_history").withColumn("load_date", F.to_date("timestamp_"))
-    replace_table(spark, merge_history(history, history.limit(0)), table, root)
+    replace_table(spark, merge_history(history, history.limit(0)), table, root, ["load_date"])
     batch = day_snapshot(spark, data_dir, day).withColumn("load_date", F.lit(day))
     return merge_day_into(spark, table, root, batch).select(*MERGED_NAMES)
 

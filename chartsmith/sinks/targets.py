@@ -80,3 +80,25 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, root: str,
     if partition_by:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.table(table)
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, table: str, root: str,
+                       partition_col: str) -> list:
+    """Replace the partitions of ``table`` that ``df`` holds rows for, one pointer swap each.
+
+    ``df`` holds the complete new content of those partitions (it may read their
+    current content).  It is written to a fresh version folder; then each partition
+    of the catalog table is pointed at its new folder, a metadata-only change that
+    readers see at once.  Partitions absent from ``df`` are neither read nor rewritten.
+    """
+    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    (df.hint("rebalance", partition_col).write.mode("errorifexists")
+     .partitionBy(partition_col).parquet(version))
+    values = [r[0] for r in spark.read.parquet(version).select(partition_col).distinct().collect()]
+    for value in values:
+        location = f"{version}/{partition_col}={value}"
+        spec = f"{partition_col}='{value}'"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION ({spec}) LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {table}")
+    return values

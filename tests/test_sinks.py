@@ -87,3 +87,20 @@ def test_jdbc_target_types():
     types = warehouse_column_types()
     assert "album VARCHAR(150)" in types and "country_code VARCHAR(2)" in types
     assert "popularity INTEGER" in types and "timestamp_ TIMESTAMP" in types
+
+
+def test_day_merge_rewrites_only_its_partition(spark, scratch):
+    from chartsmith.plans.loads import merge_day_into
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+
+    def row(key, day, pop, ts):
+        return (key, day, "k", "name", "A", "Al", pop, 1, "l", "AR", ts)
+    history = spark.createDataFrame([row("kAR", d1, 10, TS), row("kAR", d2, 20, TS.replace(day=2))],
+                                    _merged_ddl())
+    replace_table(spark, merge_history(history, history.limit(0)), "merge_test", scratch, ["load_date"])
+    other = spark.sql("DESCRIBE FORMATTED merge_test PARTITION (load_date='2024-01-02')").collect()
+    batch = spark.createDataFrame([row("kAR", d1, 55, TS.replace(hour=9)), row("nAR", d1, 1, TS)], _merged_ddl())
+    once = sorted((r.alternate_key, r.load_date, r.popularity) for r in merge_day_into(spark, "merge_test", scratch, batch).collect())
+    twice = sorted((r.alternate_key, r.load_date, r.popularity) for r in merge_day_into(spark, "merge_test", scratch, batch).collect())
+    assert once == twice == [("kAR", d1, 55), ("kAR", d2, 20), ("nAR", d1, 1)]
+    assert spark.sql("DESCRIBE FORMATTED merge_test PARTITION (load_date='2024-01-02')").collect() == other
