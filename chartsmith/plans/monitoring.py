@@ -99,3 +99,25 @@ def missing_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
     missing = (F.datediff("last_day", "first_day") + 1 - F.col("days_present")).cast("int")
     return agg.select("artist_id", "country_code", "first_day", "last_day", "days_present",
                       missing.alias("days_missing"), "longest_gap")
+
+
+STALE_AFTER_HOURS = 48
+
+
+def snapshot_freshness(spark: SparkSession, data_dir: str,
+                       stale_after_hours: int = STALE_AFTER_HOURS) -> DataFrame:
+    """Per (artist, market): the latest call and latest usable response, and how far the
+    usable capture lags behind the newest call in the whole landing, to alert on stalls.
+
+    The newest call is a scalar subquery planned once; pairs that never had a usable
+    response report a NULL lag and count as stale.
+    """
+    parsed = parse_track_responses(read_table(spark, data_dir, "track_responses"))
+    newest = parsed.select(F.max("fetched_at")).scalar()
+    usable_at = F.when(F.col("outcome").isin(*USABLE), F.col("fetched_at"))
+    per_pair = parsed.groupBy("artist_id", "country_code").agg(
+        F.max("fetched_at").alias("last_call"), F.max(usable_at).alias("last_usable"))
+    lag = (F.unix_micros(F.lit(newest)) - F.unix_micros("last_usable")) / float(MICROS_PER_HOUR)
+    return per_pair.select("artist_id", "country_code", "last_call", "last_usable",
+                           lag.alias("lag_hours"),
+                           F.coalesce(lag > stale_after_hours, F.lit(True)).alias("stale"))

@@ -75,8 +75,9 @@ def test_sessionize_matches_brute_force(spark):
         times.append(base + dt.timedelta(seconds=t))
     df = spark.createDataFrame([(i, ts, "k" if i % 3 else "j") for i, ts in enumerate(times)],
                                "id int, ts timestamp, key string")
-    for keys in ([], ["key"]):
-        tagged = sessionize(df, "ts", 600, keys)
+    for keys, bucket in (([], 3_600_000_000), (["key"], 3_600_000_000), ([], 240_000_000),
+                         (["key"], 60_000_000)):
+        tagged = sessionize(df, "ts", 600, keys, bucket_micros=bucket)
         got = {r.id: r.s for r in tagged.select("id", F.unix_micros("session_start").alias("s")).collect()}
         groups: dict = {}
         for i, ts in enumerate(times):

@@ -74,6 +74,7 @@ CASES = [
     (loads.history_merge_upsert, "history_merge_upsert"),
     (loads.bulk_csv_export, "history_rows"),
     (loads.warehouse_batch, "warehouse_batch"),
+    (monitoring.snapshot_freshness, "snapshot_freshness"),
 ]
 
 # The odd copy of the tables holds NULLs, repeated rows and repeated keys.
