@@ -79,7 +79,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
     shared_dir(edges.sparkSession)
-    trans = trans.checkpoint(eager=True)
+    # Kept hash-partitioned by source, so each round's join only moves the rank vector.
+    trans = trans.repartition("src").checkpoint(eager=True)
     teleport = (1.0 - damping) / n
 
     def step(y: DataFrame) -> DataFrame:
