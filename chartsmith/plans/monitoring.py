@@ -18,15 +18,22 @@ from chartsmith.sources.tables import read_table
 CALL_COLS = ["response_id", "artist_id", "country_code", "fetched_at", "landed_at", "status"]
 
 
-def distinct_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed calls without their bodies, each call once."""
-    return read_table(spark, data_dir, "track_responses").select(*CALL_COLS).dropDuplicates(["response_id"])
+def distinct_calls(spark: SparkSession, data_dir: str, where: F.Column | None = None) -> DataFrame:
+    """Landed calls without their bodies, each call once.
+
+    ``where`` is applied before the deduplication: landed copies of a call are
+    identical, so filtering first gives the same rows, and the filter reaches the
+    Parquet scan instead of running after a shuffle of every call.
+    """
+    calls = read_table(spark, data_dir, "track_responses").select(*CALL_COLS)
+    if where is not None:
+        calls = calls.where(where)
+    return calls.dropDuplicates(["response_id"])
 
 
 def response_status_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calls rejected for their HTTP status, with the status class."""
-    calls = distinct_calls(spark, data_dir)
-    rejected = calls.where(F.col("status").isNull() | (F.col("status") != 200))
+    rejected = distinct_calls(spark, data_dir, F.col("status").isNull() | (F.col("status") != 200))
     return rejected.select("response_id", "artist_id", "country_code", "fetched_at", "status",
                            status_class(F.col("status")).alias("status_class"))
 
@@ -50,7 +57,7 @@ RATE_LIMIT_GAP_SECONDS = 600
 def rate_limit_sessions(spark: SparkSession, data_dir: str,
                         gap_seconds: int = RATE_LIMIT_GAP_SECONDS) -> DataFrame:
     """Bursts of rate-limit rejections: each next 429 at most ``gap_seconds`` after the last."""
-    rejections = distinct_calls(spark, data_dir).where(F.col("status") == 429)
+    rejections = distinct_calls(spark, data_dir, F.col("status") == 429)
     tagged = sessionize(rejections, "fetched_at", gap_seconds)
     return tagged.groupBy(F.col("session_start").alias("burst_start")).agg(
         F.max("fetched_at").alias("burst_end"),
