@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartsmith.functions.keys import status_class
-from chartsmith.functions.time import MICROS_PER_HOUR, utc_date, utc_hour, whole_seconds_between
+from chartsmith.functions.time import (MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date, utc_hour,
+                                       whole_seconds_between)
 from chartsmith.operators.runs import sessionize
 from chartsmith.plans.responses import USABLE, parse_track_responses
 from chartsmith.sources.tables import read_table
@@ -58,7 +59,10 @@ def rate_limit_sessions(spark: SparkSession, data_dir: str,
                         gap_seconds: int = RATE_LIMIT_GAP_SECONDS) -> DataFrame:
     """Bursts of rate-limit rejections: each next 429 at most ``gap_seconds`` after the last."""
     rejections = distinct_calls(spark, data_dir, F.col("status") == 429)
-    tagged = sessionize(rejections, "fetched_at", gap_seconds)
+    # Buckets as long as the gap: a burst hour is split across tasks, and bursts longer
+    # than a bucket are stitched from bucket boundaries.
+    tagged = sessionize(rejections, "fetched_at", gap_seconds,
+                        bucket_micros=gap_seconds * MICROS_PER_SECOND)
     return tagged.groupBy(F.col("session_start").alias("burst_start")).agg(
         F.max("fetched_at").alias("burst_end"),
         F.count(F.lit(1)).alias("rejections"),
