@@ -291,3 +291,31 @@ def snapshot_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS)
     head = preview(history, order, n)
     return head.select(F.col("position").cast("int"), "alternate_key", "timestamp_", "id_song",
                        "song_name", "popularity", "country_code")
+
+
+def chart_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly chart turnover per market against the market's previous charted week.
+
+    Weeks start on Monday.  ``entered`` tracks chart this week but not the previous
+    one, ``exited`` the reverse, ``stayed`` both; ``turnover`` = 1 - stayed / (all
+    three).  A market's first charted week has no previous week and is not reported.
+    """
+    weekly = (_chart(spark, data_dir)
+              .select("country_code", F.date_trunc("week", "day").cast("date").alias("week"), "id_song")
+              .distinct())
+    pairs = (weekly.select("country_code", "week").distinct()
+             .withColumn("prev_week", F.lag("week").over(Window.partitionBy("country_code").orderBy("week")))
+             .where(F.col("prev_week").isNotNull()))
+    now = weekly.join(pairs, ["country_code", "week"]).select(
+        "country_code", "week", "prev_week", "id_song", F.lit(1).alias("_now"), F.lit(0).alias("_before"))
+    before = (weekly.withColumnRenamed("week", "prev_week").join(pairs, ["country_code", "prev_week"])
+              .select("country_code", "week", "prev_week", "id_song", F.lit(0).alias("_now"),
+                      F.lit(1).alias("_before")))
+    per_track = now.unionByName(before).groupBy("country_code", "week", "prev_week", "id_song").agg(
+        F.max("_now").alias("_now"), F.max("_before").alias("_before"))
+    counts = per_track.groupBy("country_code", "week", "prev_week").agg(
+        F.count_if((F.col("_now") == 1) & (F.col("_before") == 0)).cast("int").alias("entered"),
+        F.count_if((F.col("_now") == 0) & (F.col("_before") == 1)).cast("int").alias("exited"),
+        F.count_if((F.col("_now") == 1) & (F.col("_before") == 1)).cast("int").alias("stayed"))
+    total = F.col("entered") + F.col("exited") + F.col("stayed")
+    return counts.withColumn("turnover", 1 - F.col("stayed") / total)

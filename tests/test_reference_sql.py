@@ -75,6 +75,7 @@ CASES = [
     (loads.bulk_csv_export, "history_rows"),
     (loads.warehouse_batch, "warehouse_batch"),
     (monitoring.snapshot_freshness, "snapshot_freshness"),
+    (charts.chart_volatility, "chart_volatility"),
 ]
 
 # The odd copy of the tables holds NULLs, repeated rows and repeated keys.
