@@ -21,6 +21,7 @@ from chartsmith.functions.time import ntz_epoch_micros
 from chartsmith.operators.dedupe import latest_per_key
 from chartsmith.operators.ordering import preview, rank_within
 from chartsmith.operators.runs import consecutive_day_runs
+from chartsmith.operators.sets import period_turnover
 from chartsmith.session import fresh_dir
 from chartsmith.sinks.targets import overwrite_partitions
 from chartsmith.sources.tables import read_table
@@ -300,22 +301,17 @@ def chart_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     one, ``exited`` the reverse, ``stayed`` both; ``turnover`` = 1 - stayed / (all
     three).  A market's first charted week has no previous week and is not reported.
     """
-    weekly = (_chart(spark, data_dir)
-              .select("country_code", F.date_trunc("week", "day").cast("date").alias("week"), "id_song")
-              .distinct())
-    pairs = (weekly.select("country_code", "week").distinct()
-             .withColumn("prev_week", F.lag("week").over(Window.partitionBy("country_code").orderBy("week")))
-             .where(F.col("prev_week").isNotNull()))
-    now = weekly.join(pairs, ["country_code", "week"]).select(
-        "country_code", "week", "prev_week", "id_song", F.lit(1).alias("_now"), F.lit(0).alias("_before"))
-    before = (weekly.withColumnRenamed("week", "prev_week").join(pairs, ["country_code", "prev_week"])
-              .select("country_code", "week", "prev_week", "id_song", F.lit(0).alias("_now"),
-                      F.lit(1).alias("_before")))
-    per_track = now.unionByName(before).groupBy("country_code", "week", "prev_week", "id_song").agg(
-        F.max("_now").alias("_now"), F.max("_before").alias("_before"))
-    counts = per_track.groupBy("country_code", "week", "prev_week").agg(
-        F.count_if((F.col("_now") == 1) & (F.col("_before") == 0)).cast("int").alias("entered"),
-        F.count_if((F.col("_now") == 0) & (F.col("_before") == 1)).cast("int").alias("exited"),
-        F.count_if((F.col("_now") == 1) & (F.col("_before") == 1)).cast("int").alias("stayed"))
-    total = F.col("entered") + F.col("exited") + F.col("stayed")
-    return counts.withColumn("turnover", 1 - F.col("stayed") / total)
+    weekly = _chart(spark, data_dir).select(
+        "country_code", F.date_trunc("week", "day").cast("date").alias("week"), "id_song")
+    out = period_turnover(weekly, ["country_code"], "week", "id_song", "prev_week")
+    return out.select("country_code", "week", "prev_week", F.col("added").alias("entered"),
+                      F.col("dropped").alias("exited"), F.col("kept").alias("stayed"), "turnover")
+
+
+def artist_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markets each artist gained, lost and kept between its consecutive charted months."""
+    monthly = _chart(spark, data_dir).select("artist", F.trunc("day", "month").alias("month"),
+                                             "country_code")
+    out = period_turnover(monthly, ["artist"], "month", "country_code", "prev_month")
+    return out.select("artist", "month", "prev_month", F.col("added").alias("gained"),
+                      F.col("dropped").alias("lost"), "kept", "turnover")

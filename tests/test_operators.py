@@ -211,3 +211,11 @@ def test_first_hit_union_and_load_stamp(spark):
     run = dt.datetime(2024, 1, 1, 3, 4, 5, 123456, tzinfo=dt.timezone.utc)
     stamped = hits.select(load_timestamp(run).alias("ts")).distinct().collect()
     assert [r.ts for r in stamped] == [run.replace(tzinfo=None)]
+
+
+def test_period_turnover_counts(spark):
+    from chartsmith.operators.sets import period_turnover
+    rows = [("g", 1, "a"), ("g", 1, "b"), ("g", 1, "b"), ("g", 3, "b"), ("g", 3, "c"), ("h", 2, "x")]
+    out = period_turnover(spark.createDataFrame(rows, "g string, p int, m string"), ["g"], "p", "m").collect()
+    assert [(r.g, r.p, r.prev_period, r.added, r.dropped, r.kept) for r in out] == [("g", 3, 1, 1, 1, 1)]
+    assert abs(out[0].turnover - 2 / 3) < 1e-12

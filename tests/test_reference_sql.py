@@ -76,6 +76,7 @@ CASES = [
     (loads.warehouse_batch, "warehouse_batch"),
     (monitoring.snapshot_freshness, "snapshot_freshness"),
     (charts.chart_volatility, "chart_volatility"),
+    (charts.artist_churn, "artist_churn"),
 ]
 
 # The odd copy of the tables holds NULLs, repeated rows and repeated keys.
