@@ -59,7 +59,8 @@ TRACK_ENTRY = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("name", T.StringType()),
     T.StructField("artists", T.ArrayType(ARTIST_REF)),
-    T.StructField("album", T.StructType([T.StructField("name", T.StringType())])),
+    T.StructField("album", T.StructType([T.StructField("name", T.StringType()),
+                                         T.StructField("release_date", T.StringType())])),
     T.StructField("popularity", T.IntegerType()),
     T.StructField("duration_ms", T.IntegerType()),
     T.StructField("external_urls", T.StructType([T.StructField("web", T.StringType())])),

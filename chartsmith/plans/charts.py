@@ -22,6 +22,7 @@ from chartsmith.operators.dedupe import latest_per_key
 from chartsmith.operators.ordering import preview, rank_within
 from chartsmith.operators.runs import consecutive_day_runs
 from chartsmith.operators.sets import period_turnover
+from chartsmith.plans.responses import response_entries
 from chartsmith.session import fresh_dir
 from chartsmith.sinks.targets import overwrite_partitions
 from chartsmith.sources.tables import read_table
@@ -315,3 +316,22 @@ def artist_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     out = period_turnover(monthly, ["artist"], "month", "country_code", "prev_month")
     return out.select("artist", "month", "prev_month", F.col("added").alias("gained"),
                       F.col("dropped").alias("lost"), "kept", "turnover")
+
+
+def release_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each track's album release to its first chart day in the history.
+
+    The release date comes from the track's latest landed entry (greatest
+    ``fetched_at``, then ``response_id``) whose album carries a full ``yyyy-MM-dd``
+    date; tracks without one, or never charted, are left out.  Both sides are reduced
+    to one row per track before they meet.
+    """
+    entries = response_entries(read_table(spark, data_dir, "track_responses"), distinct=False)
+    dated = entries.where(F.col("id_song").isNotNull()).withColumn(
+        "released", F.try_to_date(F.col("release_date"), "yyyy-MM-dd"))
+    released = (dated.where(F.col("released").isNotNull()).groupBy("id_song")
+                .agg(F.max_by("released", F.struct("fetched_at", "response_id")).alias("released")))
+    first_chart = _chart(spark, data_dir).groupBy("id_song").agg(F.min("day").alias("first_chart_day"))
+    joined = released.join(first_chart, "id_song")
+    return joined.select("id_song", "released", "first_chart_day",
+                         F.datediff("first_chart_day", "released").alias("lag_days"))

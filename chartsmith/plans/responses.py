@@ -105,6 +105,7 @@ def track_entries(responses: DataFrame, keep: list[str] | None = None) -> DataFr
         t.getField("name").alias("song_name"),
         first_element(t.getField("artists"), "name").alias("artist"),
         t.getField("album").getField("name").alias("album"),
+        t.getField("album").getField("release_date").alias("release_date"),
         t.getField("popularity").alias("popularity"),
         t.getField("duration_ms").alias("duration_ms"),
         t.getField("external_urls").getField("web").alias("song_link"),

@@ -77,6 +77,7 @@ CASES = [
     (monitoring.snapshot_freshness, "snapshot_freshness"),
     (charts.chart_volatility, "chart_volatility"),
     (charts.artist_churn, "artist_churn"),
+    (charts.release_lag, "release_lag"),
 ]
 
 # The odd copy of the tables holds NULLs, repeated rows and repeated keys.
