@@ -335,3 +335,14 @@ def release_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = released.join(first_chart, "id_song")
     return joined.select("id_song", "released", "first_chart_day",
                          F.datediff("first_chart_day", "released").alias("lag_days"))
+
+
+def market_entry_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each track, the order in which markets first charted it (ties by market code).
+
+    First days are aggregated per (track, market) before ranking, so the ranking
+    window sees at most one row per market of a track.
+    """
+    firsts = _chart(spark, data_dir).groupBy("id_song", "country_code").agg(F.min("day").alias("first_day"))
+    ranked = rank_within(firsts, ["id_song"], [F.col("first_day"), F.col("country_code")], "entry_rank")
+    return ranked.select("id_song", "country_code", "first_day", F.col("entry_rank").cast("int"))

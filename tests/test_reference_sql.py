@@ -78,6 +78,7 @@ CASES = [
     (charts.chart_volatility, "chart_volatility"),
     (charts.artist_churn, "artist_churn"),
     (charts.release_lag, "release_lag"),
+    (charts.market_entry_order, "market_entry_order"),
 ]
 
 # The odd copy of the tables holds NULLs, repeated rows and repeated keys.
