@@ -78,3 +78,23 @@ def artist_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("last_followers") / F.col("first_followers"))
     return agg.select("artist_id", "first_followers", "last_followers",
                       growth.cast("double").alias("growth"), span.alias("span_days"))
+
+
+def artist_genre_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres added and dropped by each catalog version against the artist's previous one.
+
+    Versions are counted once; a NULL genre list counts as empty.  The first version
+    of an artist has nothing to compare with and is not reported.  Lists are sorted
+    and without repeats.
+    """
+    versions = read_table(spark, data_dir, "catalog_artists").dropDuplicates(["artist_id", "updated_at"])
+    genres = F.array_distinct(F.coalesce(F.col("genres"), F.array().cast("array<string>")))
+    w = Window.partitionBy("artist_id").orderBy("updated_at")
+    paired = (versions.withColumn("_g", genres)
+              .withColumn("_prev", F.lag("_g").over(w))
+              .where(F.col("_prev").isNotNull()))
+    added = F.array_sort(F.array_except("_g", "_prev"))
+    dropped = F.array_sort(F.array_except("_prev", "_g"))
+    return paired.select("artist_id", "updated_at", added.alias("added"), dropped.alias("dropped"),
+                         F.size(added).cast("int").alias("n_added"),
+                         F.size(dropped).cast("int").alias("n_dropped"))

@@ -79,6 +79,7 @@ CASES = [
     (charts.artist_churn, "artist_churn"),
     (charts.release_lag, "release_lag"),
     (charts.market_entry_order, "market_entry_order"),
+    (catalog.artist_genre_drift, "artist_genre_drift"),
 ]
 
 # The odd copy of the tables holds NULLs, repeated rows and repeated keys.
