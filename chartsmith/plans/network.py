@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartsmith.operators.graph import connected_components, pagerank
@@ -66,3 +66,24 @@ def artist_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
              .groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")))
     ranks = pagerank(nodes, edges)
     return ranks.select(F.col("id").alias("artist_id"), "rank")
+
+
+def track_credit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct credit list of a track after its first, in order of first appearance,
+    with the artists added and removed against the previous list.
+
+    Entries collapse to one row per (track, credit set) with its first sighting before
+    any ordering, so a track seen in thousands of responses reaches the window as a
+    handful of rows.
+    """
+    entries = R.response_entries(read_table(spark, data_dir, "track_responses"), distinct=False)
+    credit_set = F.array_sort(F.array_distinct(F.filter("artist_ids", lambda x: x.isNotNull())))
+    sets = (entries.where(F.col("id_song").isNotNull())
+            .groupBy("id_song", credit_set.alias("credits"))
+            .agg(F.min(F.struct("fetched_at", "response_id")).alias("_first")))
+    w = Window.partitionBy("id_song").orderBy("_first")
+    changes = sets.withColumn("_prev", F.lag("credits").over(w)).where(F.col("_prev").isNotNull())
+    return changes.select(
+        "id_song", F.col("_first.fetched_at").alias("first_seen"), "credits",
+        F.array_sort(F.array_except("credits", "_prev")).alias("added"),
+        F.array_sort(F.array_except("_prev", "credits")).alias("removed"))

@@ -80,6 +80,7 @@ CASES = [
     (charts.release_lag, "release_lag"),
     (charts.market_entry_order, "market_entry_order"),
     (catalog.artist_genre_drift, "artist_genre_drift"),
+    (network.track_credit_changes, "track_credit_changes"),
 ]
 
 # The odd copy of the tables holds NULLs, repeated rows and repeated keys.

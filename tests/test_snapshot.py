@@ -129,3 +129,14 @@ def test_unresolved_names_fail_after_side_table(spark, scratch):
     with pytest.raises(GateError, match="Nobody"):
         require_resolved(spark, resolution, scratch)
     assert [r.name for r in spark.read.parquet(scratch).collect()] == ["Known"]
+
+
+def test_credit_changes_between_fetches(spark, scratch):
+    from chartsmith.plans.network import track_credit_changes
+    # Made-up responses: the same track re-credited between two fetches.
+    rows = [response(1, "A", "AR", DAY, body([track("t", featured=("B",))])),
+            response(2, "A", "BR", DAY + dt.timedelta(hours=1), body([track("t", featured=("B",))])),
+            response(3, "A", "AR", DAY + dt.timedelta(days=1), body([track("t", featured=("C",))]))]
+    frame(spark, rows).write.parquet(scratch + "/track_responses.parquet")
+    got = [(r.id_song, r.added, r.removed) for r in track_credit_changes(spark, scratch).collect()]
+    assert got == [("t", ["id-C"], ["id-B"])]
