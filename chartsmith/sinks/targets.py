@@ -94,7 +94,8 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str, root: str
     version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     (df.hint("rebalance", partition_col).write.mode("errorifexists")
      .partitionBy(partition_col).parquet(version))
-    values = [r[0] for r in spark.read.parquet(version).select(partition_col).distinct().collect()]
+    written = spark.read.schema(df.schema).parquet(version)
+    values = [r[0] for r in written.select(partition_col).distinct().collect()]
     for value in values:
         location = f"{version}/{partition_col}={value}"
         spec = f"{partition_col}='{value}'"

@@ -104,3 +104,12 @@ def test_day_merge_rewrites_only_its_partition(spark, scratch):
     twice = sorted((r.alternate_key, r.load_date, r.popularity) for r in merge_day_into(spark, "merge_test", scratch, batch).collect())
     assert once == twice == [("kAR", d1, 55), ("kAR", d2, 20), ("nAR", d1, 1)]
     assert spark.sql("DESCRIBE FORMATTED merge_test PARTITION (load_date='2024-01-02')").collect() == other
+
+
+def test_empty_day_merge_changes_nothing(spark, scratch):
+    from chartsmith.plans.loads import merge_day_into
+    history = spark.createDataFrame([("kAR", dt.date(2024, 1, 2), "k", "n", "A", "Al", 20, 1, "l", "AR", TS)],
+                                    _merged_ddl())
+    replace_table(spark, history, "merge_empty_test", scratch, ["load_date"])
+    out = merge_day_into(spark, "merge_empty_test", scratch, history.limit(0))
+    assert [r.popularity for r in out.collect()] == [20]
