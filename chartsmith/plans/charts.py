@@ -346,3 +346,15 @@ def market_entry_order(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = _chart(spark, data_dir).groupBy("id_song", "country_code").agg(F.min("day").alias("first_day"))
     ranked = rank_within(firsts, ["id_song"], [F.col("first_day"), F.col("country_code")], "entry_rank")
     return ranked.select("id_song", "country_code", "first_day", F.col("entry_rank").cast("int"))
+
+
+def artist_chart_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's share of a market's chart rows per day.
+
+    Counted per (market, day, artist) with map-side partial aggregation first; the
+    market-day total is a window over those counts, one row per artist.
+    """
+    counts = (_chart(spark, data_dir).groupBy("country_code", "day", "artist")
+              .agg(F.count(F.lit(1)).alias("rows")))
+    total = F.sum("rows").over(Window.partitionBy("country_code", "day"))
+    return counts.withColumn("share", F.col("rows") / total)

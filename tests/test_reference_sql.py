@@ -81,6 +81,7 @@ CASES = [
     (charts.market_entry_order, "market_entry_order"),
     (catalog.artist_genre_drift, "artist_genre_drift"),
     (network.track_credit_changes, "track_credit_changes"),
+    (charts.artist_chart_share, "artist_chart_share"),
 ]
 
 # The odd copy of the tables holds NULLs, repeated rows and repeated keys.
