@@ -18,6 +18,7 @@ from chartsmith.llm.main_text import extract_main_text
 from chartsmith.llm.packing import pack_pieces, tokenize_pieces
 from chartsmith.llm.prefix_hashes import fingerprint_neighbours
 from chartsmith.llm.quality import fit_quality_model, score_quality
+from chartsmith.llm.repeated_text import remove_repeats
 from chartsmith.llm.source_mix import mix_sources, word_count
 
 QUALITY_THRESHOLD = 0.3
@@ -80,3 +81,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings earlier documents hold."""
+    return remove_repeats(_table(spark, data_dir, "documents"), with_text=False)

@@ -30,13 +30,13 @@ def chunked(sizes: Iterable[int], limit: int = CHUNK_BYTES) -> Iterator[tuple[in
         yield start, i + 1
 
 
-def flat(parts: list[bytes], gap: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """All parts in one array, ``gap`` spaces before each and eight after the last.
+def flat(parts: list[bytes], gap: int = 1, fill: bytes = b" ") -> tuple[np.ndarray, np.ndarray]:
+    """All parts in one array, ``gap`` fill bytes before each and eight more after the last.
 
     Returns the bytes and the position of each part's first byte.
     """
-    sep = b" " * gap
-    data = sep + sep.join(parts) + b" " * 8
+    sep = fill * gap
+    data = sep + sep.join(parts) + fill * (gap + 7)
     sizes = np.fromiter((len(p) + gap for p in parts), np.int64, len(parts))
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]]) + gap if len(parts) else np.zeros(0, np.int64)
     return np.frombuffer(data, np.uint8), starts.astype(np.int64)
