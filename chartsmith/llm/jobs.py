@@ -15,6 +15,7 @@ from chartsmith.llm.exact_search import exact_top_k
 from chartsmith.llm.language_mix import fit_language_model, identify_languages
 from chartsmith.llm.licenses import scan_licenses
 from chartsmith.llm.main_text import extract_main_text
+from chartsmith.llm.order_minhash import near_duplicates
 from chartsmith.llm.packing import pack_pieces, tokenize_pieces
 from chartsmith.llm.prefix_hashes import fingerprint_neighbours
 from chartsmith.llm.quality import fit_quality_model, score_quality
@@ -86,3 +87,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the strings earlier documents hold."""
     return remove_repeats(_table(spark, data_dir, "documents"), with_text=False)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near-duplicates of every document."""
+    return near_duplicates(_table(spark, data_dir, "documents"))

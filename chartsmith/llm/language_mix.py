@@ -8,7 +8,7 @@ the best likelihood after a penalty for every language in it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -134,10 +134,11 @@ def fit_language_model(docs: DataFrame, text: str = "text", lang: str = "lang",
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id",
-                       text: str = "text") -> DataFrame:
+                       text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """One row per document: its id, main language, that language's share and the mixture.
 
-    Returns ``doc_id, lang_pred, score, languages, shares``.  A text that is null or holds
+    Returns ``doc_id, lang_pred, score, languages, shares`` and, unchanged, the columns named
+    in ``carry`` (none by those names).  A text that is null or holds
     no letter is ``und`` with score 0 and no languages; so is every text if the model
     knows no language.  Repeated rows are each answered alike.
     """
@@ -162,9 +163,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
                         out.append(value)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": main,
                                 "score": np.clip(np.array(score, float), 0.0, 1.0),
-                                "languages": mix, "shares": shares})
+                                "languages": mix, "shares": shares,
+                                **{c: batch[f"carry_{i}"] for i, c in enumerate(carry)}})
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    more = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in carry)
+    return (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                        *[F.col(f"`{c}`").alias(f"carry_{i}") for i, c in enumerate(carry)])
             .mapInPandas(predict, f"doc_id {kind}, lang_pred string, score double, "
-                                  "languages array<string>, shares array<double>"))
+                                  f"languages array<string>, shares array<double>{more}"))
