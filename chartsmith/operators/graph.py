@@ -1,11 +1,9 @@
 """Iterative graph algorithms over edge DataFrames.
 
-Each round is a join plus an aggregation whose result feeds the next round twice
-(as the value being propagated and as the previous state), so the logical plan
-would double every round.  The state (one row per node) is therefore checkpointed
-into the session's checkpoint folder every round: that cuts the plan and the
-lineage a lost executor would replay.  Convergence is tested with one small
-aggregate per round.
+Each round is a join plus an aggregation whose result feeds the next round more than
+once, so the logical plan would double every round.  The state is therefore checkpointed
+into the session's checkpoint folder: that cuts the plan and the lineage a lost executor
+would replay.  Convergence is tested with one small aggregate per round.
 """
 
 from __future__ import annotations
@@ -16,47 +14,35 @@ from pyspark.sql import functions as F
 from chartsmith.session import shared_dir
 
 
-class _RoundState:
-    """The per-node state of an iteration, checkpointed after every round."""
-
-    def __init__(self, df: DataFrame):
-        shared_dir(df.sparkSession)
-        self.df = df.checkpoint(eager=True)
-
-    def advance(self, df: DataFrame) -> DataFrame:
-        previous = self.df
-        self.df = df.checkpoint(eager=True)
-        return previous
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id reachable from it.
 
-    ``nodes(id)``; ``edges(src, dst)`` undirected (both directions are added here).
-    Min-label propagation with pointer jumping: each round a node takes the smallest
-    label among itself and its neighbours, then the label of its label, so chains
-    shorten geometrically instead of by one hop per round.
+    ``nodes(id)``; ``edges(src, dst)`` undirected.  Edges are contracted until every
+    component is a star around its smallest id: one half of a round hangs the larger
+    neighbours of each node, the other the smaller ones and the node itself, on the
+    smallest id next to it.  A chain shrinks by a constant factor a round, so few rounds
+    do, and they go on until nothing changes.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct())
     shared_dir(edges.sparkSession)
-    both = both.checkpoint(eager=True)
-    state = _RoundState(nodes.select("id", F.col("id").alias("label")).distinct())
-    for _ in range(max_rounds):
-        labels = state.df
-        pulled = both.join(labels, both.src == labels.id).select(F.col("dst").alias("id"), "label")
-        best = labels.unionByName(pulled).groupBy("id").agg(F.min("label").alias("label"))
-        hop = best.alias("n").join(best.alias("l"), F.col("n.label") == F.col("l.id"), "left")
-        nxt = hop.select(F.col("n.id").alias("id"),
-                         F.least(F.col("n.label"), F.coalesce(F.col("l.label"), F.col("n.label")))
-                         .alias("label"))
-        previous = state.advance(nxt)
-        changed = (state.df.join(previous.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        if changed == 0:
+    pair = F.col("src") != F.col("dst")
+    links = edges.where(pair).select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    links = links.distinct().checkpoint()
+    seen = None
+    while True:
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("low"))
+        hung = (both.where(F.col("dst") > F.col("src")).join(least, "src")
+                .select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct())
+        hung = hung.checkpoint()
+        least = hung.groupBy("src").agg(F.min("dst").alias("low"))
+        links = (hung.join(least, "src").select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+                 .unionByName(least.select("src", F.col("low").alias("dst"))).where(pair).distinct().checkpoint())
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if now == seen:
             break
-    return state.df
+        seen = now
+    return (nodes.select("id").distinct().join(links.select(F.col("src").alias("id"), F.col("dst").alias("label")), "id", "left")
+            .select("id", F.coalesce("label", "id").alias("label")))
 
 
 ROUNDS_PER_CHECKPOINT = 20
