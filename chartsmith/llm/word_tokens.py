@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from unicodedata import normalize
 
 import numpy as np
 import regex
@@ -10,9 +12,13 @@ import tiktoken
 from tokenizers import Tokenizer
 
 WORD_END = "</w>"
-MARK = b"\x01"
-CACHED_WORDS = 300_000
-LONGEST_CACHED = 64
+MARK = "\x01"
+# How the character classes of a split pattern read in ``re``, for texts without the
+# characters in _RARE: digits other than decimals, and scripts in which classes may differ.
+CLASSES = {r"[\p{L}]": r"[^\W\d_]", r"[\p{N}]": r"\d", r"[^\s\p{L}\p{N}]": r"(?:[^\w\s]|_)"}
+_RARE = re.compile("[\xb2\xb3\xb9\xbc-\xbe؀-᷿⁰-↏①-\U0010ffff]")
+# Blank to Python but not to the definition; the mark; a letter whose lower case depends on its place.
+_UNUSUAL = re.compile("[\x1c-\x1f\x01Σ]")
 
 
 def _byte_of() -> dict[str, int]:
@@ -23,47 +29,36 @@ def _byte_of() -> dict[str, int]:
 
 
 class WordTokenizer:
-    """Encodes text as a ``tokenizers`` definition with word-end tokens does, word by word.
+    """Encodes text as a ``tokenizers`` definition with word-end tokens does.
 
-    The definition must drop white space and split words from the rest by its own pattern.
-    Ids of words seen before come from a bounded table; new words go through the merge
-    ranks of the same definition.  Words that hold the mark used for word ends, or characters
-    whose lower case depends on their place, go through ``tokenizers`` itself.
+    The definition must compose and lower-case text, drop white space and split words from
+    the rest by its own pattern; its merge ranks then go through a faster encoder, with a mark
+    in place of the word end.  The few texts with unusual characters go through ``tokenizers``.
     """
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
         self.reference = Tokenizer.from_str(definition)
         pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.split = regex.compile(pattern).findall
+        self.split = self.split_plain = regex.compile(pattern).findall
+        for ours, theirs in CLASSES.items():
+            pattern = pattern.replace(ours, theirs)
+        if r"\p" not in pattern:
+            self.split_plain = re.compile(pattern).findall
         byte_of, ranks = _byte_of(), {}
         special = {t["content"] for t in spec["added_tokens"]}
         for token, rank in spec["model"]["vocab"].items():
             if token not in special:
                 ends = token.endswith(WORD_END)
-                ranks[bytes(byte_of[c] for c in token.removesuffix(WORD_END)) + MARK * ends] = rank
-        ranks.setdefault(MARK, max(spec["model"]["vocab"].values()) + 1 + len(special))
-        self.merge = tiktoken.Encoding("words", pat_str=r"[^\x01]*\x01", mergeable_ranks=ranks, special_tokens={})
-        self.known: dict[str, bytes] = {}
-
-    def _new(self, word: str) -> bytes:
-        if word.isascii() and "\x01" not in word:
-            ids = self.merge.encode_ordinary("\x01".join([*self.split(word.lower()), ""]))
-        elif "\x01" in word or "Σ" in word:
-            ids = self.reference.encode(word, add_special_tokens=False).ids
-        else:
-            plain = self.reference.normalizer.normalize_str(word)
-            ids = self.merge.encode_ordinary("\x01".join([*self.split(plain), ""]))
-        found = np.array(ids, "<u4").tobytes()
-        if len(word) <= LONGEST_CACHED:
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            self.known[word] = found
-        return found
+                ranks[bytes(byte_of[c] for c in token.removesuffix(WORD_END)) + MARK.encode() * ends] = rank
+        ranks.setdefault(MARK.encode(), max(spec["model"]["vocab"].values()) + 1 + len(special))
+        self.merge = tiktoken.Encoding("words", pat_str=rf"[^{MARK}]*{MARK}", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """Ids of the text as little-endian unsigned 32-bit integers."""
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # blank to str.split, not to the definition
-            return np.array(self.reference.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        get, new = self.known.get, self._new
-        return b"".join([w if (w := get(word)) is not None else new(word) for word in text.split()])
+        if _UNUSUAL.search(text):
+            ids = self.reference.encode(text, add_special_tokens=False).ids
+        else:
+            split = self.split_plain if text.isascii() or not _RARE.search(text) else self.split
+            ids = self.merge.encode_ordinary(MARK.join([*split(normalize("NFC", text).lower()), ""]))
+        return np.array(ids, "<u4").tobytes()
