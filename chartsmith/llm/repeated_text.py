@@ -15,17 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartsmith.llm.array_exchange import Outbox, binaries, restored, together
 from chartsmith.llm.text_arrays import chunked, encode_all, flat, packed, runs_of
+from chartsmith.session import shared_dir
 
 LENGTH = 50
 GRAM = 20
 REACH = LENGTH - GRAM  # bytes of a string that can lie on either side of its anchor
 AROUND = 2 * REACH + GRAM
 OUTSIDE = 0xFF  # never part of UTF-8
+BLOCK_ROWS = 1 << 14
 KEY_BITS = np.uint64(40)
 KEY_MASK = np.uint64((1 << 40) - 1)
 
@@ -62,7 +65,8 @@ def _anchors(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 
 def _part(gram: np.ndarray, parts: int) -> np.ndarray:
-    return ((gram >> KEY_BITS) * np.uint64(parts) >> np.uint64(24)).astype(np.int32)
+    """Parts of even size: anchors have small hashes, so their bits are mixed once more."""
+    return ((gram * np.uint64(0xD6E8FEB86659FD93) >> KEY_BITS) * np.uint64(parts) >> np.uint64(24)).astype(np.int32)
 
 
 def _five_bytes(key: np.ndarray) -> np.ndarray:
@@ -77,8 +81,8 @@ def _from_five(data: np.ndarray) -> np.ndarray:
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[bytes]]]:
     """Runs of rows with their texts as bytes, a bounded amount at a time."""
-    sizes = [len(t) if t else 0 for t in batch.column("text").to_pylist()]
-    for a, b in chunked(sizes):
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0)
+    for a, b in chunked(sizes.to_pylist()):
         yield a, b, encode_all(batch.column("text").slice(a, b - a).to_pylist())
 
 
@@ -123,6 +127,26 @@ def _shared_grams(texts: DataFrame, parts: int) -> DataFrame:
 _TABLE = np.random.default_rng(5).integers(0, 1 << 64, (AROUND, 256), np.uint64, endpoint=False)
 
 
+def _least_of_equals(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value the smallest id that has it, and the places of those ids."""
+    order = np.lexsort((ids, values))
+    first = np.flatnonzero(np.diff(values[order], prepend=values[order[:1]] ^ np.uint64(1)))
+    least = np.empty(len(ids), np.int64)
+    least[order] = np.repeat(ids[order][first], np.diff(np.append(first, len(order))))
+    return least, order[first]
+
+
+def _held_earlier(around: np.ndarray, ids: np.ndarray, possible: np.ndarray) -> np.ndarray:
+    """Which strings through the anchors also stand around one of a smaller id."""
+    total = np.zeros((len(around), AROUND + 1), np.uint64)
+    np.cumsum(_TABLE[np.arange(AROUND), around], axis=1, out=total[:, 1:])
+    row, bit = np.nonzero(possible)
+    least, _ = _least_of_equals(total[row, bit + LENGTH] - total[row, bit], ids[row])
+    found = np.zeros(possible.shape, bool)
+    found[row, bit] = least < ids[row]
+    return found
+
+
 def _repeated(around: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """For the text around each anchor, which of the strings through it an earlier document holds.
 
@@ -139,29 +163,18 @@ def _repeated(around: np.ndarray, ids: np.ndarray) -> np.ndarray:
     whole = np.empty(len(around), np.uint64)
     for a in range(0, len(around), 8192):
         whole[a:a + 8192] = _TABLE[columns, around[a:a + 8192]].sum(axis=1, dtype=np.uint64)
-    order = np.lexsort((ids, whole))
-    first = np.flatnonzero(np.diff(whole[order], prepend=whole[order[:1]] ^ np.uint64(1)))
-    earliest = np.empty(len(around), np.int64)
-    earliest[order] = np.repeat(ids[order][first], np.diff(np.append(first, len(order))))
+    earliest, own = _least_of_equals(whole, ids)
     repeated = possible & (ids > earliest)[:, None]
     # What is left are the earliest documents of each surrounding; one row each will do.
-    own = order[first]
     anchor = _TABLE[columns[REACH:LENGTH], around[own, REACH:LENGTH]].sum(axis=1, dtype=np.uint64)
     _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
-    own = own[size[group] > 1]
-    strings = np.empty((len(own), REACH + 1), np.uint64)
-    for a in range(0, len(own), 8192):
-        total = np.zeros((len(own[a:a + 8192]), AROUND + 1), np.uint64)
-        np.cumsum(_TABLE[columns, around[own[a:a + 8192]]], axis=1, out=total[:, 1:])
-        strings[a:a + 8192] = total[:, LENGTH:] - total[:, :REACH + 1]
-    row, bit = np.nonzero(possible[own])
-    value, holder = strings[row, bit], ids[own][row]
-    order2 = np.lexsort((holder, value))
-    first2 = np.flatnonzero(np.diff(value[order2], prepend=value[order2[:1]] ^ np.uint64(1)))
-    least = np.empty(len(value), np.int64)
-    least[order2] = np.repeat(holder[order2][first2], np.diff(np.append(first2, len(value))))
+    own, group = own[size[group] > 1], group[size[group] > 1]
+    own = own[np.argsort(group, kind="stable")]
     found = np.zeros((len(own), REACH + 1), bool)
-    found[row, bit] = least < holder
+    ends = np.concatenate([[0], np.cumsum(size[size > 1])])
+    for a, b in chunked(np.diff(ends).tolist(), BLOCK_ROWS):  # whole groups at a time
+        some = own[ends[a]:ends[b]]
+        found[ends[a]:ends[b]] = _held_earlier(around[some], ids[some], possible[some])
     # The same surrounding may occur several times in its earliest document.
     by_whole = np.argsort(whole[own])
     at = np.searchsorted(whole[own][by_whole], whole)
@@ -202,7 +215,8 @@ def _repeats(texts: DataFrame, grams: DataFrame, parts: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(_by_document(ids[hit], places[hit], bits.astype("<u4")),
                                              names=["doc_id", "places", "strings"])
 
-    marked = texts.join(grams.groupBy("doc_id").agg(F.collect_list("grams").alias("grams")), "doc_id")
+    # A hash join builds on the small side, so the texts need no sort.
+    marked = texts.join(grams.groupBy("doc_id").agg(F.collect_list("grams").alias("grams")).hint("shuffle_hash"), "doc_id")
     sent = marked.mapInArrow(send, "part int, around binary, ids binary, places binary")
     return together(sent, parts).mapInArrow(find, "doc_id long, places binary, strings binary")
 
@@ -237,10 +251,13 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     are answered alike.  Ids must be integers.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    # The same selection below both joins, so that Spark shuffles the texts only once.
+    # The same plain selection below both joins, so that Spark shuffles the texts only once.
+    plain = doc_id == "doc_id" and docs.schema[doc_id].dataType.typeName() == "long"
+    rows = docs.select(F.col("doc_id") if plain else F.col(doc_id).cast("long").alias("doc_id"),
+                       F.coalesce(F.col(text), F.lit("")).alias("text"))
     texts = rows.where(F.col("doc_id").isNotNull())
-    copies = _later_copies(texts)
+    shared_dir(docs.sparkSession)
+    copies = _later_copies(texts).checkpoint()
     grams = _shared_grams(texts, parts).join(copies, "doc_id", "left_anti")
     found = (_repeats(texts, grams, parts).select("doc_id", "places", "strings", F.lit(False).alias("copy"))
              .unionByName(copies.select("doc_id", F.lit(True).alias("copy")), allowMissingColumns=True)
@@ -270,5 +287,5 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", text string" * with_text
     nothing = [F.lit(None).cast(found.schema[c].dataType).alias(c) for c in ("places", "strings", "copy")]
-    return texts.join(found, "doc_id", "left").unionByName(
+    return texts.join(found.hint("shuffle_hash"), "doc_id", "left").unionByName(
         rows.where(F.col("doc_id").isNull()).select("*", *nothing)).mapInArrow(cut, schema)
