@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 ROWS_PER_PART = 2000
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -59,3 +60,27 @@ class Outbox:
 def together(rows: DataFrame, parts: int) -> DataFrame:
     """Rows of part ``i`` in partition ``i``."""
     return rows.repartitionById(parts, rows["part"])
+
+
+def home(ids: np.ndarray, parts: int) -> np.ndarray:
+    """The part at which everything about a document meets."""
+    return ((ids.astype(np.int64).view(np.uint64) * GOLDEN >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+
+
+def by_document(rows: DataFrame, parts: int, widths: dict[str, int]) -> DataFrame:
+    """One row per document from rows sent to their ``home``: ``doc_id`` and its values.
+
+    ``rows`` hold ``part``, ``ids`` and, for each name in ``widths``, values of so many bytes.
+    """
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            table = pa.Table.from_batches(batches)
+            ids = restored(table["ids"], "<i8")
+            order = np.argsort(ids, kind="stable")
+            present, first = np.unique(ids[order], return_index=True)
+            bounds = np.append(first, len(ids))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(present), *(binaries(restored(table[n], "u1").reshape(-1, w)[order], bounds) for n, w in widths.items())],
+                names=["doc_id", *widths])
+
+    return together(rows, parts).mapInArrow(gather, "doc_id long" + "".join(f", {n} binary" for n in widths))

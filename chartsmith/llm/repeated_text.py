@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartsmith.llm.array_exchange import Outbox, binaries, restored, together
+from chartsmith.llm.array_exchange import Outbox, by_document, home, restored, together
 from chartsmith.llm.text_arrays import chunked, encode_all, flat, packed, runs_of
 from chartsmith.session import shared_dir
 
@@ -86,14 +86,6 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list[bytes]]]:
         yield a, b, encode_all(batch.column("text").slice(a, b - a).to_pylist())
 
 
-def _by_document(ids: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-    """One row per id, the columns' values as binaries."""
-    order = np.argsort(ids, kind="stable")
-    present, first = np.unique(ids[order], return_index=True)
-    bounds = np.append(first, len(ids))
-    return [pa.array(present), *(binaries(c[order], bounds) for c in columns)]
-
-
 def _shared_grams(texts: DataFrame, parts: int) -> DataFrame:
     """``doc_id, grams``: keys of anchors that are anchors in another document too."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,12 +108,13 @@ def _shared_grams(texts: DataFrame, parts: int) -> DataFrame:
         first = np.flatnonzero(np.diff(key, prepend=key[:1] ^ np.uint64(1)))
         group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(key))))
         shared = (np.bincount(group, ids != ids[first][group], len(first)) > 0)[group]
-        if shared.any():
-            yield pa.RecordBatch.from_arrays(_by_document(ids[shared], _five_bytes(key[shared])),
-                                             names=["doc_id", "grams"])
+        out = Outbox(parts, ["ids", "grams"])
+        yield from out.add(home(ids[shared], parts), ids[shared], _five_bytes(key[shared]))
+        yield from out.flush()
 
     sent = texts.mapInArrow(send, "part int, grams binary, ids binary")
-    return together(sent, parts).mapInArrow(find, "doc_id long, grams binary")
+    found = together(sent, parts).mapInArrow(find, "part int, ids binary, grams binary")
+    return by_document(found, parts, {"grams": 5})
 
 
 _TABLE = np.random.default_rng(5).integers(0, 1 << 64, (AROUND, 256), np.uint64, endpoint=False)
@@ -193,7 +186,7 @@ def _repeats(texts: DataFrame, grams: DataFrame, parts: int) -> DataFrame:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for a, b, content in _chunks(batch):
                 data, starts, place, gram, doc = _anchors(content)
-                lists = [b"".join(x) for x in batch.column("grams").slice(a, b - a).to_pylist()]
+                lists = batch.column("grams").slice(a, b - a).to_pylist()
                 wanted = _from_five(np.frombuffer(b"".join(lists), np.uint8).reshape(-1, 5))
                 owner = np.repeat(np.arange(b - a, dtype=np.uint64), [len(x) // 5 for x in lists])
                 hit = np.isin(doc.astype(np.uint64) << KEY_BITS | gram & KEY_MASK, owner << KEY_BITS | wanted)
@@ -210,15 +203,16 @@ def _repeats(texts: DataFrame, grams: DataFrame, parts: int) -> DataFrame:
         ids, places = restored(rows["ids"], "<i8"), restored(rows["places"], "<i8")
         repeated = _repeated(restored(rows["around"], "u1", AROUND), ids)
         hit = repeated.any(axis=1)
-        if hit.any():
-            bits = repeated[hit] @ (np.int64(1) << np.arange(REACH + 1, dtype=np.int64))
-            yield pa.RecordBatch.from_arrays(_by_document(ids[hit], places[hit], bits.astype("<u4")),
-                                             names=["doc_id", "places", "strings"])
+        bits = np.packbits(repeated[hit], axis=1, bitorder="little")
+        out = Outbox(parts, ["ids", "places", "strings"])
+        yield from out.add(home(ids[hit], parts), ids[hit], places[hit], bits)
+        yield from out.flush()
 
     # A hash join builds on the small side, so the texts need no sort.
-    marked = texts.join(grams.groupBy("doc_id").agg(F.collect_list("grams").alias("grams")).hint("shuffle_hash"), "doc_id")
+    marked = texts.join(grams.hint("shuffle_hash"), "doc_id")
     sent = marked.mapInArrow(send, "part int, around binary, ids binary, places binary")
-    return together(sent, parts).mapInArrow(find, "doc_id long, places binary, strings binary")
+    found = together(sent, parts).mapInArrow(find, "part int, ids binary, places binary, strings binary")
+    return by_document(found, parts, {"places": 8, "strings": 4})
 
 
 def _later_copies(texts: DataFrame) -> DataFrame:
@@ -229,9 +223,9 @@ def _later_copies(texts: DataFrame) -> DataFrame:
     return known.join(first, "whole").where(F.col("doc_id") > F.col("first")).select("doc_id").distinct()
 
 
-def _removed(text: bytes, places: list[bytes], strings: list[bytes]) -> np.ndarray:
+def _removed(text: bytes, places: bytes, strings: bytes) -> np.ndarray:
     """Which bytes of a text the repeated strings cover."""
-    place, bits = np.frombuffer(b"".join(places), "<i8"), np.frombuffer(b"".join(strings), "<u4")
+    place, bits = np.frombuffer(places, "<i8"), np.frombuffer(strings, "<u4")
     row, start = np.nonzero(bits[:, None] >> np.arange(REACH + 1, dtype=np.uint32) & np.uint32(1))
     edges = np.zeros(len(text) + 1, np.int64)
     start = place[row] - REACH + start
@@ -259,10 +253,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared_dir(docs.sparkSession)
     copies = _later_copies(texts).checkpoint()
     grams = _shared_grams(texts, parts).join(copies, "doc_id", "left_anti")
-    found = (_repeats(texts, grams, parts).select("doc_id", "places", "strings", F.lit(False).alias("copy"))
-             .unionByName(copies.select("doc_id", F.lit(True).alias("copy")), allowMissingColumns=True)
-             .groupBy("doc_id").agg(F.collect_list("places").alias("places"), F.collect_list("strings").alias("strings"),
-                                    F.max("copy").alias("copy")))
+    found = (_repeats(texts, grams, parts).withColumn("copy", F.lit(False))
+             .unionByName(copies.select("doc_id", F.lit(True).alias("copy")), allowMissingColumns=True))
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"] + ["text"] * with_text
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
