@@ -28,7 +28,7 @@ def _reduced(values: np.ndarray) -> np.ndarray:
     """Values below 2**62 modulo the prime 2**31 - 1."""
     values = (values & PRIME) + (values >> np.uint64(31))
     values = (values & PRIME) + (values >> np.uint64(31))
-    return np.where(values >= PRIME, values - PRIME, values)
+    return values - PRIME * (values >= PRIME)
 
 
 class _Powers:
