@@ -61,7 +61,10 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
     normalised once at the end.  Stops when the L1 change over one batch of rounds,
     relative to the vector's mass, falls below ``tolerance``.
     """
+    nodes = nodes.select("id").distinct()
     n = nodes.count()
+    if not n or edges.isEmpty():
+        return nodes.withColumn("rank", F.lit(1.0 / max(n, 1)))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     trans = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_w")).alias("p"))
     shared_dir(edges.sparkSession)
@@ -93,6 +96,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85,
         y = cur
         if stats["delta"] <= tolerance * (stats["mass"] or 1.0):
             break
+    else:
+        raise RuntimeError(f"ranks still change after {done} rounds")
     full = nodes.select("id").distinct().join(y, "id", "left").select(
         "id", F.coalesce(F.col("y"), F.lit(teleport)).alias("y")).checkpoint(eager=True)
     total = full.agg(F.sum("y")).first()[0]

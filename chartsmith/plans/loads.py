@@ -19,17 +19,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from chartsmith.contract import (SNAPSHOT_DDL, SNAPSHOT_NAMES, WAREHOUSE_COLUMNS, WAREHOUSE_DDL,
                                  WAREHOUSE_NAMES)
+from chartsmith.functions.time import utc_date
 from chartsmith.operators.dedupe import latest_per_key
 from chartsmith.operators.quality import GateError
 from chartsmith.plans import responses as R
 from chartsmith.session import fresh_dir
 from chartsmith.sinks.clustered import write_clustered
 from chartsmith.sinks.csv import export_bulk_csv, read_bulk_csv
-from chartsmith.sinks.targets import (append_rows, ensure_target, overwrite_partitions,
-                                      read_target, replace_partitions, replace_table, stage)
+from chartsmith.sinks.targets import (append_rows, ensure_target, read_target, replace_partitions,
+                                      replace_table, replace_whole_partitions, stage)
 from chartsmith.sources.tables import read_table
 
 QUARANTINE_DDL = ("process_date DATE, response_id BIGINT, track_pos INT, reason STRING, "
@@ -72,7 +74,9 @@ def check_snapshot(snapshot: DataFrame, allow_empty: bool = False) -> list[dt.da
     Raises ``GateError`` when there is nothing to load (unless ``allow_empty``), when
     a key repeats within a date, or when a column breaks the warehouse rules.
     """
-    rules = [(n, m, nullable) for n, _, m, nullable in WAREHOUSE_COLUMNS if n not in ("timestamp_",)]
+    # A market is loaded as requested; the column report tells codes of odd length.
+    free = ("timestamp_", "country_code", "alternate_key")
+    rules = [(n, m, nullable) for n, _, m, nullable in WAREHOUSE_COLUMNS if n not in free]
     required = [n for n, _, _, nullable in WAREHOUSE_COLUMNS if not nullable]
     per_date = snapshot.groupBy("process_date").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -100,7 +104,8 @@ def load_snapshot(spark: SparkSession, responses: DataFrame, target: str,
 
     Returns the process dates written.  Nothing reaches the target unless all
     checks pass.  With ``allow_empty`` a batch without loadable rows only updates
-    the quarantine instead of failing (incremental runs see such batches).
+    the quarantine instead of failing (incremental runs see such batches), and a date
+    left without rows is emptied in the target too.
     """
     staging = staging or fresh_dir(spark, "snapshot-staging")
     staged = stage(spark, staged_rows(R.parse_track_responses(responses)), f"{staging}/rows")
@@ -111,11 +116,11 @@ def load_snapshot(spark: SparkSession, responses: DataFrame, target: str,
     quarantine = staged.where(F.col("reason").isNotNull()).select(
         "process_date", "response_id", "track_pos", "reason", "artist_id", "country_code",
         "fetched_at")
-    overwrite_partitions(quarantine, quarantine_path(target), ["process_date"])
-    if dates:
-        overwrite_partitions(snapshot.select(*SNAPSHOT_NAMES), target, ["process_date"])
-    else:
-        ensure_target(spark, target, SNAPSHOT_DDL, ["process_date"])
+    processed = [r[0] for r in responses.select(utc_date(F.col("fetched_at"))).distinct().collect()]
+    replace_whole_partitions(quarantine, quarantine_path(target), "process_date", processed)
+    ensure_target(spark, target, SNAPSHOT_DDL, ["process_date"])
+    replace_whole_partitions(snapshot.select(*SNAPSHOT_NAMES), target, "process_date",
+                             processed if allow_empty else dates)
     return dates
 
 
@@ -144,7 +149,7 @@ def backfill_snapshot(spark: SparkSession, responses: DataFrame, target: str,
     Late-landed rows count because the whole landing is read; dates outside the
     range are filtered at the scan and never rewritten.
     """
-    return load_snapshot(spark, fetched_between(responses, first, last), target)
+    return load_snapshot(spark, fetched_between(responses, first, last), target, allow_empty=True)
 
 
 BACKFILL_FIRST = dt.date(2024, 1, 1)
@@ -174,8 +179,10 @@ def history_accumulate(spark: SparkSession, data_dir: str, target: str | None =
     """
     target = target or fresh_dir(spark, "history")
     history = read_table(spark, data_dir, "song_history")
-    ensure_target(spark, target, WAREHOUSE_DDL)
-    append_rows(history, target, WAREHOUSE_NAMES)
+    try:
+        spark.read.parquet(target)
+    except AnalysisException:  # a new target starts with the stored history
+        append_rows(history, target, WAREHOUSE_NAMES)
     append_rows(day_snapshot(spark, data_dir, day), target, WAREHOUSE_NAMES)
     return read_target(spark, target, WAREHOUSE_DDL).select(*WAREHOUSE_NAMES)
 

@@ -24,30 +24,14 @@ def _entries(spark: SparkSession, data_dir: str, distinct: bool) -> DataFrame:
     return R.response_entries(read_table(spark, data_dir, "track_responses"), distinct=distinct)
 
 
-EXACT_BELOW = 200
-APPROX_RSD = 0.01
+def approx_distinct_tracks_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct track ids per market, counted exactly.
 
-
-def approx_distinct_tracks_per_market(spark: SparkSession, data_dir: str,
-                                      exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Distinct track ids per market: a HyperLogLog++ estimate (1% standard error),
-    replaced by an exact count for markets whose estimate is below ``exact_below``.
-
-    The sketch pass ships one small register array per market and task.  The exact
-    pass reads only the small markets, whose codes are pushed into the scan as a
-    filter; with a 1% error no market of 100 or fewer ids can be estimated anywhere
-    near the threshold.
+    Bodies are decoded once; pairs of market and track are made distinct within each task
+    before they are shuffled, so a popular track costs one small row per task.
     """
-    entries = _entries(spark, data_dir, distinct=False).where(F.col("id_song").isNotNull())
-    estimates = entries.groupBy("country_code").agg(
-        F.approx_count_distinct("id_song", APPROX_RSD).alias("approx"))
-    small = [r["country_code"] for r in
-             estimates.where(F.col("approx") < exact_below).select("country_code").collect()]
-    responses = read_table(spark, data_dir, "track_responses").where(F.col("country_code").isin(small))
-    exact = (R.response_entries(responses, distinct=False).where(F.col("id_song").isNotNull())
-             .groupBy("country_code").agg(F.count_distinct("id_song").alias("exact")))
-    out = estimates.join(exact, "country_code", "left")
-    return out.select("country_code", F.coalesce("exact", "approx").cast("bigint").alias("tracks"))
+    pairs = _entries(spark, data_dir, distinct=False).select("country_code", "id_song").distinct()
+    return pairs.groupBy("country_code").agg(F.count("id_song").alias("tracks")).where("tracks > 0")
 
 
 QUANTILE_ACCURACY = 10_000

@@ -18,6 +18,7 @@ from chartsmith.operators.nested import parse_json, with_decoded
 from chartsmith.operators.quality import GateError
 from chartsmith.plans.catalog import latest_versions
 from chartsmith.plans.seeds import VALID_MARKET
+from chartsmith.session import fresh_dir
 from chartsmith.sources.tables import read_table
 
 
@@ -75,20 +76,32 @@ def resolve_seed_names(seeds: DataFrame, searches: DataFrame) -> DataFrame:
                       F.col("artist_id").isNotNull().alias("resolved"))
 
 
-def artist_id_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve every seed name to a catalog id through the landed searches."""
-    return resolve_seed_names(read_table(spark, data_dir, "seed_artists"), _searches(spark, data_dir))
+def artist_id_resolution(spark: SparkSession, data_dir: str, side_table: str | None = None,
+                         strict: bool = False) -> DataFrame:
+    """Resolve every seed name to a catalog id through the landed searches.
 
-
-def require_resolved(spark: SparkSession, resolution: DataFrame, side_table: str,
-                     sample: int = 50) -> None:
-    """Write the resolved names to ``side_table`` (a folder), then fail naming the
-    unresolved ones, if any."""
+    The resolved names are written to ``side_table``; with ``strict`` the job then fails if
+    any name is unresolved.
+    """
+    found = resolve_seed_names(read_table(spark, data_dir, "seed_artists"), _searches(spark, data_dir))
+    side_table = side_table or fresh_dir(spark, "resolved-artists")
+    if strict:
+        require_resolved(spark, found, side_table)
+    else:
+        found.where("resolved").write.mode("overwrite").parquet(side_table)
+    return found
+
+
+def require_resolved(spark: SparkSession, resolution: DataFrame, side_table: str) -> None:
+    """Write the resolved names to ``side_table`` (a folder); if any are unresolved, write
+    those beside it and fail with their number and place."""
     resolution.where("resolved").write.mode("overwrite").parquet(side_table)
-    missing = (resolution.where(~F.col("resolved")).select("name").distinct()
-               .orderBy("name").limit(sample).collect())
-    if missing:
-        raise GateError("unresolved artist names: " + ", ".join(repr(r["name"]) for r in missing))
+    missing = f"{side_table.rstrip('/')}_unresolved"
+    resolution.where(~F.col("resolved")).select("name").distinct().write.mode("overwrite").parquet(missing)
+    listed = spark.read.parquet(missing)
+    if n := listed.count():
+        some = ", ".join(repr(r["name"]) for r in listed.orderBy("name").limit(20).collect())
+        raise GateError(f"{n} unresolved artist names, all listed in {missing}: {some}")
 
 
 def unresolved_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def seed_artist_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(F.col("artist_pos") > F.col("first_pos"), F.lit(False)).alias("is_repeat"))
 
 
-VALID_MARKET = "^[A-Z]{2}$"
+VALID_MARKET = r"^[A-Z]{2}\z"
 
 
 def clean_market_code(code) -> F.Column:

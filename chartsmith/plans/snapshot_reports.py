@@ -19,6 +19,7 @@ from chartsmith.operators.quality import column_violations
 from chartsmith.plans import responses as R
 from chartsmith.plans.loads import fetched_between, staged_rows
 from chartsmith.session import fresh_dir
+from chartsmith.sinks.targets import overwrite_partitions
 from chartsmith.sources.tables import read_table
 
 INVALID = ("null", "type", "length")
@@ -120,8 +121,7 @@ def record_quarantine(spark: SparkSession, data_dir: str, path: str | None = Non
     """Write the quarantine of the snapshot job partitioned by date; read it back."""
     path = path or fresh_dir(spark, "snapshot-target") + "_quarantine"
     rows = quarantine_rows(_parsed(spark, data_dir))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("process_date").parquet(path)
+    overwrite_partitions(rows, path, ["process_date"])
     return spark.read.parquet(path).select("response_id", "track_pos", "reason")
 
 

@@ -3,12 +3,11 @@
 Jobs never invent machine-local scratch space.  Intermediate tables (staging areas,
 checkpoints, iteration state) live under the folder the session names in
 ``spark.checkpoint.dir``, which on a cluster is shared storage.  Only a local-mode
-session without that setting gets a fresh folder under the system temp directory.
+session without that setting works in a folder of its warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,7 +48,7 @@ def make_session(master: str | None = None, app_name: str = "chartsmith",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate data: the session's checkpoint directory.
 
-    A local-mode session without one gets a fresh temporary folder; a cluster session
+    A local-mode session without one uses its warehouse folder; a cluster session
     without one is a configuration error, because executors need shared storage.
     """
     current = spark.sparkContext.getCheckpointDir()
@@ -60,7 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="chartsmith-"))
+        spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/_work")
         return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
 

@@ -14,7 +14,8 @@ def write_clustered(spark: SparkSession, df: DataFrame, table: str, path: str,
     Later joins and aggregations on ``dist_key`` read the buckets without a shuffle.
     Choose ``buckets`` so one bucket file stays near 128-512 MB.
     """
-    (df.write.mode("errorifexists").format("parquet")
+    # Rows are dealt out as the buckets are, so each bucket is one sorted file.
+    (df.repartition(buckets, dist_key).write.mode("errorifexists").format("parquet")
      .bucketBy(buckets, dist_key).sortBy(*sort_keys)
      .option("path", path).saveAsTable(table))
     return spark.table(table)

@@ -8,6 +8,7 @@ Timestamps keep microseconds.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,8 @@ CSV_WRITE_OPTIONS = {
 }
 
 # Reading: the parser reports an unquoted empty field as ``nullValue`` and a quoted
-# empty field as ``emptyValue``.  A control character that text never holds serves
-# as ``nullValue`` so only unquoted empty fields become NULL.
-NULL_SENTINEL = "\u0001"
+# empty field as ``emptyValue``.  Each read draws a fresh random ``nullValue``, which no
+# field can equal, so only unquoted empty fields become NULL.
 
 CSV_READ_OPTIONS = {
     "header": "false",
@@ -38,8 +38,8 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": NULL_SENTINEL,
     "emptyValue": "",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -55,4 +55,4 @@ def export_bulk_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
 
 def read_bulk_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     """Read files written by ``export_bulk_csv`` back with their schema."""
-    return spark.read.schema(ddl).options(**CSV_READ_OPTIONS).csv(path)
+    return spark.read.schema(ddl).options(**CSV_READ_OPTIONS, nullValue=uuid.uuid4().hex).csv(path)

@@ -39,7 +39,7 @@ def ensure_jdbc_table(df: DataFrame, url: str, table: str, properties: dict[str,
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
                 num_partitions: int = 8, batch_size: int = 10_000) -> None:
     """Append ``df`` to ``table`` with at most ``num_partitions`` open connections."""
-    (df.coalesce(num_partitions).write.format("jdbc").mode("append")
+    (df.repartition(num_partitions).write.format("jdbc").mode("append")
      .option("url", url).option("dbtable", table)
      .option("numPartitions", str(num_partitions))
      .option("batchsize", str(batch_size))

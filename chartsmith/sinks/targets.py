@@ -40,6 +40,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
      .partitionBy(*partition_by).parquet(path))
 
 
+def replace_whole_partitions(df: DataFrame, path: str, partition_by: str, values: Sequence) -> None:
+    """Replace the partitions named in ``values``, also those that ``df`` has no rows for."""
+    overwrite_partitions(df, path, [partition_by])
+    now = {r[0] for r in df.select(partition_by).distinct().collect()}
+    if not set(values) - now:
+        return
+    try:
+        stored = df.sparkSession.read.schema(df.schema).parquet(path).select(partition_by).distinct().collect()
+    except AnalysisException:  # nothing has ever been written
+        return
+    for value in sorted({r[0] for r in stored}.intersection(values) - now):
+        df.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
+
+
 def append_rows(df: DataFrame, path: str, columns: Sequence[str],
                 partition_by: Sequence[str] = ()) -> None:
     """Append rows, matching columns by name and never touching stored files."""
@@ -68,7 +82,8 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, root: str,
     fresh folder, and only the catalog pointer changes at the end.
     """
     version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(version)
     if table_exists(spark, table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
         spark.sql(f"REFRESH TABLE {table}")

@@ -12,6 +12,7 @@ downstream by their request id.
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -37,7 +38,7 @@ def http_transport(headers: dict[str, str] | None = None, timeout: float = 10.0)
                 return reply.status, reply.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
-        except (TimeoutError, urllib.error.URLError):
+        except (OSError, http.client.HTTPException):  # also a connection dropped half-way
             return None, None
 
     return get

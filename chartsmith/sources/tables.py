@@ -11,21 +11,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when a scan yields fewer partitions than cores.
-
-    Decoding JSON is the costly step; a landing of few large row groups would
-    otherwise decode on a handful of tasks.  A wide scan (the normal case for a large
-    landing area) is returned unchanged, without any shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table under ``data_dir`` with its declared schema.
 

@@ -14,23 +14,21 @@ from pyspark.sql import functions as F
 
 from chartsmith.plans.loads import load_snapshot, read_snapshot
 from chartsmith.session import fresh_dir
-
-RESPONSES_FILE = "track_responses.parquet"
+from chartsmith.sources.tables import table_path
 from chartsmith.streaming.landing import (RESPONSE_NAMES, read_landing, response_stream,
                                           run_landing_stream)
 
 
-def ingest_responses(spark: SparkSession, source: str, landing: str, checkpoint: str,
-                     file_glob: str = "*.parquet") -> None:
+def ingest_responses(spark: SparkSession, source: str, landing: str, checkpoint: str) -> None:
     """Land every response available under ``source`` once, then stop."""
-    query = run_landing_stream(spark, response_stream(spark, source, file_glob), landing, checkpoint)
+    query = run_landing_stream(spark, response_stream(spark, source), landing, checkpoint)
     query.awaitTermination()
 
 
 def response_stream_ingest(spark: SparkSession, data_dir: str, landing: str | None = None) -> DataFrame:
     """Land the responses as a stream; return the landing table (each response once)."""
     landing = landing or fresh_dir(spark, "landing")
-    ingest_responses(spark, data_dir, landing, landing + "_checkpoint", RESPONSES_FILE)
+    ingest_responses(spark, table_path(data_dir, "track_responses"), landing, landing + "_checkpoint")
     return read_landing(spark, landing).select(*RESPONSE_NAMES, "process_date")
 
 
@@ -47,7 +45,7 @@ def snapshot_incremental_stream(spark: SparkSession, data_dir: str, target: str
     """Keep the snapshot target current from the response stream; return the target."""
     target = target or fresh_dir(spark, "snapshot-target")
     landing = target.rstrip("/") + "_landing"
-    query = run_landing_stream(spark, response_stream(spark, data_dir, RESPONSES_FILE),
+    query = run_landing_stream(spark, response_stream(spark, table_path(data_dir, "track_responses")),
                                landing, target.rstrip("/") + "_checkpoint",
                                after_batch=rebuild_touched_dates(spark, landing, target))
     query.awaitTermination()
@@ -59,8 +57,11 @@ WINDOW = "1 hour"
 
 
 def windowed_fetch_counts(stream: DataFrame, watermark: str = WATERMARK, window: str = WINDOW) -> DataFrame:
-    """Responses per market in event-time windows; rows later than the watermark are dropped."""
-    return (stream.withWatermark("fetched_at", watermark)
+    """Responses per market in event-time windows; rows later than the watermark are dropped.
+
+    A response that lands again within the watermark counts once.
+    """
+    return (stream.withWatermark("fetched_at", watermark).dropDuplicatesWithinWatermark(["response_id"])
             .groupBy(F.window("fetched_at", window).alias("w"), "country_code")
             .agg(F.count(F.lit(1)).alias("responses"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -74,7 +75,7 @@ def watermarked_fetch_counts(spark: SparkSession, data_dir: str, sink: str | Non
     within the last day of event time stay open until newer responses arrive.
     """
     sink = sink or fresh_dir(spark, "fetch-counts")
-    counts = windowed_fetch_counts(response_stream(spark, data_dir, RESPONSES_FILE))
+    counts = windowed_fetch_counts(response_stream(spark, table_path(data_dir, "track_responses")))
     query = (counts.writeStream.outputMode("append").format("parquet")
              .option("path", sink).option("checkpointLocation", sink + "_checkpoint")
              .trigger(availableNow=True).start())

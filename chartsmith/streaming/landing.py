@@ -26,15 +26,17 @@ RESPONSE_NAMES = ["response_id", "artist_id", "country_code", "fetched_at", "lan
 LANDING_DDL = TABLE_DDL["track_responses"] + ", process_date DATE, batch_id BIGINT"
 
 
-def response_stream(spark: SparkSession, source: str, file_glob: str = "*.parquet",
-                    files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landed responses from the Parquet files in folder ``source`` whose
-    names match ``file_glob``, read with the declared schema."""
-    reader = (spark.readStream.schema(TABLE_DDL["track_responses"])
-              .option("pathGlobFilter", file_glob))
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(source)
+FILES_PER_TRIGGER = 1000
+
+
+def response_stream(spark: SparkSession, source: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """A stream of landed responses from ``source``, read with the declared schema.
+
+    ``source`` is a Parquet file, a folder of part files or a pattern; a micro-batch takes
+    at most ``files_per_trigger`` files.
+    """
+    return (spark.readStream.schema(TABLE_DDL["track_responses"])
+            .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
 
 
 def read_landing(spark: SparkSession, landing: str) -> DataFrame:
