@@ -35,6 +35,9 @@ def response_stream(spark: SparkSession, source: str, files_per_trigger: int = F
     ``source`` is a Parquet file, a folder of part files or a pattern; a micro-batch takes
     at most ``files_per_trigger`` files.
     """
+    # The file source takes a single file only as the match of a pattern.
+    source = source.rstrip("/")
+    source = f"{source[:-1]}[{source[-1]}]" if source[-1].isalnum() else source
     return (spark.readStream.schema(TABLE_DDL["track_responses"])
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source))
 
