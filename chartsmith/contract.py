@@ -66,10 +66,6 @@ TRACK_ENTRY = T.StructType([
     T.StructField("external_urls", T.StructType([T.StructField("web", T.StringType())])),
 ])
 CORRUPT_FIELD = "_corrupt"
-TRACK_BODY = T.StructType([
-    T.StructField("tracks", T.ArrayType(TRACK_ENTRY)),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
-])
 
 # The parts of a name-search response the jobs read.
 SEARCH_ITEM = T.StructType([

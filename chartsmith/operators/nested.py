@@ -32,29 +32,59 @@ def with_decoded(df: DataFrame, decoded: Column, name: str) -> DataFrame:
     return df.select("*", F.explode(F.array(decoded)).alias(name))
 
 
-def is_valid_json(body: Column) -> Column:
-    """True when the text is a syntactically valid JSON object or array."""
-    return F.json_object_keys(body).isNotNull() | F.json_array_length(body).isNotNull()
+DOCUMENT = "document"
 
 
-def payload_outcome(body: Column, parsed: Column, array_field: Column) -> Column:
-    """Classify a decoded payload.
+def parse_document(text: Column, schema: T.DataType) -> Column:
+    """Decode one whole JSON text into a struct with the fields ``document`` and ``_corrupt``.
+
+    The text is read as the value of an enclosing object, so that anything after its end
+    makes it invalid instead of being ignored, and a bare number or list is told from an
+    object.  ``_corrupt`` is filled when the text is invalid or some value does not fit.
+    """
+    enclosing = T.StructType([T.StructField(DOCUMENT, schema),
+                              T.StructField(CORRUPT_FIELD, T.StringType())])
+    whole = F.concat(F.lit(f'{{"{DOCUMENT}":'), text, F.lit("}"))
+    return F.from_json(whole, enclosing, {"columnNameOfCorruptRecord": CORRUPT_FIELD,
+                                          "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+
+
+def with_elements(df: DataFrame, text: str, array_field: str, element: T.StructType,
+                  elements_col: str, outcome_col: str) -> DataFrame:
+    """Decode the array ``array_field`` of the JSON object in column ``text``.
+
+    Adds the typed elements (NULL without a readable array) and the outcome:
 
     * ``malformed`` - NULL or not valid JSON;
     * ``no_array``  - valid JSON without the expected array;
     * ``bad_value`` - the array is there but some value has the wrong type or overflows;
     * ``ok``        - everything fits the schema.
 
-    The second, schema-free validity check only runs for the rare rows whose typed
-    decode failed, so a healthy payload is parsed once.
+    A text that fits is decoded once.  An element that is no object makes the typed array
+    unreadable as a whole; only then is the text read again, each element on its own, so
+    that the odd one becomes an element of NULLs and its neighbours are kept.
     """
-    corrupt = parsed.getField(CORRUPT_FIELD)
-    return (F.when(parsed.isNull(), "malformed")
-            .when(array_field.isNotNull() & corrupt.isNull(), "ok")
-            .when(array_field.isNotNull(), "bad_value")
-            .when(corrupt.isNull(), "no_array")
-            .when(is_valid_json(body), "no_array")
-            .otherwise("malformed"))
+    def holding(kind: T.DataType) -> T.StructType:
+        return T.StructType([T.StructField(array_field, T.ArrayType(kind))])
+
+    def array_of(parsed: Column) -> Column:
+        return parsed.getField(DOCUMENT).getField(array_field)
+
+    typed, single = F.col("_typed"), F.col("_single")
+    df = with_decoded(df, parse_document(F.col(text), holding(element)), "_typed")
+    unread = array_of(typed).isNull() & typed.getField(CORRUPT_FIELD).isNotNull()
+    one_by_one = F.transform(array_of(parse_document(F.col(text), holding(T.StringType()))),
+                             lambda e: F.from_json(e, element))
+    df = with_decoded(df, F.when(unread, one_by_one), "_single")
+    is_json = parse_document(F.col(text), T.StringType()).getField(DOCUMENT).isNotNull()
+    outcome = (F.when(typed.isNull(), "malformed")
+               .when(single.isNotNull(), "bad_value")
+               .when(unread, F.when(is_json, "no_array").otherwise("malformed"))
+               .when(array_of(typed).isNull(), "no_array")
+               .when(typed.getField(CORRUPT_FIELD).isNotNull(), "bad_value")
+               .otherwise("ok"))
+    return (df.withColumn(outcome_col, outcome)
+            .withColumn(elements_col, F.coalesce(array_of(typed), single)).drop("_typed", "_single"))
 
 
 def flatten_records(df: DataFrame, array_col: str | Column, pos_col: str = "pos",

@@ -94,6 +94,22 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
+def competition_rank(df: DataFrame, keys: Sequence[str], value: str, rank_col: str = "rank") -> DataFrame:
+    """1 + the number of rows of the key group with a greater ``value``; equal values share it.
+
+    Rows are counted per value first, so only the distinct values of a group are sorted.
+    NULL keys form a group, and a NULL value ranks last.
+    """
+    group = [*keys, value]
+    above = (Window.partitionBy(*keys).orderBy(F.col(value).desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(c).alias(f"_{c}") for c in group],
+        (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int").alias(rank_col))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    return df.join(ranks, same).select(*df.columns, rank_col)
+
+
 def preview(df: DataFrame, order: Sequence[Column], n: int = 20,
             position_col: str = "position") -> DataFrame:
     """The first ``n`` rows in a fixed order, numbered from 1.

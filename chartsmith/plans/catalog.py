@@ -54,16 +54,22 @@ def catalog_artist_latest(spark: SparkSession, data_dir: str, table: str | None
     return merge_dimension(spark, latest, table, root).select(*DIMENSION_NAMES)
 
 
+def version_intervals(catalog: DataFrame) -> DataFrame:
+    """Each distinct version with ``valid_from`` and ``valid_to`` (NULL for the current one)
+    and ``previous_name``; the intervals of an artist do not overlap."""
+    w = Window.partitionBy("artist_id").orderBy("updated_at")
+    return (catalog.dropDuplicates(["artist_id", "updated_at"])
+            .withColumn("valid_to", F.lead("updated_at").over(w))
+            .withColumn("previous_name", F.lag("name").over(w))
+            .withColumnRenamed("updated_at", "valid_from"))
+
+
 def catalog_artist_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slowly changing history: each version with its validity interval and name change."""
-    versions = read_table(spark, data_dir, "catalog_artists").dropDuplicates(["artist_id", "updated_at"])
-    w = Window.partitionBy("artist_id").orderBy("updated_at")
-    valid_to = F.lead("updated_at").over(w)
-    prev_name = F.lag("name").over(w)
-    return versions.select(
-        "artist_id", F.col("updated_at").alias("valid_from"), valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"), "name", "followers", "popularity",
-        F.coalesce(prev_name != F.col("name"), F.lit(False)).alias("name_changed"))
+    return version_intervals(read_table(spark, data_dir, "catalog_artists")).select(
+        "artist_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+        "name", "followers", "popularity",
+        F.coalesce(F.col("previous_name") != F.col("name"), F.lit(False)).alias("name_changed"))
 
 
 def artist_follower_growth(spark: SparkSession, data_dir: str) -> DataFrame:

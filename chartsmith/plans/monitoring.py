@@ -74,7 +74,7 @@ def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = distinct_calls(spark, data_dir).withColumn("_t", F.unix_micros("fetched_at"))
     ok = F.when(F.col("status") == 200, F.struct(F.col("_t").alias("t"), F.col("response_id").alias("id")))
     later = (Window.partitionBy("artist_id", "country_code", utc_date(F.col("fetched_at")))
-             .orderBy("_t").rangeBetween(1, Window.unboundedFollowing))
+             .orderBy(F.col("_t").desc()).rangeBetween(Window.unboundedPreceding, -1))
     nxt = calls.withColumn("_next", F.min(ok).over(later))
     failed = nxt.where(F.col("status").isNull() | (F.col("status") != 200))
     delay = F.floor((F.col("_next.t") - F.col("_t")) / 1_000_000).cast("bigint")
@@ -123,8 +123,9 @@ def snapshot_freshness(spark: SparkSession, data_dir: str,
     The newest call is a scalar subquery planned once; pairs that never had a usable
     response report a NULL lag and count as stale.
     """
-    parsed = parse_track_responses(read_table(spark, data_dir, "track_responses"))
-    newest = parsed.select(F.max("fetched_at")).scalar()
+    responses = read_table(spark, data_dir, "track_responses")
+    parsed = parse_track_responses(responses)
+    newest = responses.select(F.max("fetched_at")).scalar()
     usable_at = F.when(F.col("outcome").isin(*USABLE), F.col("fetched_at"))
     per_pair = parsed.groupBy("artist_id", "country_code").agg(
         F.max("fetched_at").alias("last_call"), F.max(usable_at).alias("last_usable"))

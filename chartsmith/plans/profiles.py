@@ -8,20 +8,28 @@ distinct values do not need to.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartsmith.contract import CORRUPT_FIELD
-from chartsmith.operators.nested import parse_json
+from chartsmith.operators.nested import parse_document, with_decoded
 from chartsmith.operators.ordering import top_k_per_group
 from chartsmith.plans import responses as R
 from chartsmith.plans.catalog import latest_versions
 from chartsmith.sources.tables import read_table
 
 
-def _entries(spark: SparkSession, data_dir: str, distinct: bool) -> DataFrame:
-    return R.response_entries(read_table(spark, data_dir, "track_responses"), distinct=distinct)
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of every usable response; those of a response landed twice appear twice."""
+    return R.response_entries(read_table(spark, data_dir, "track_responses"), distinct=False)
+
+
+def _distinct_calls(spark: SparkSession, data_dir: str, reduced: Column, name: str) -> DataFrame:
+    """Usable responses, each once, with only ``reduced`` of what their track list holds, so
+    that removing the copies does not shuffle the lists."""
+    calls = R.usable(R.parse_track_responses(read_table(spark, data_dir, "track_responses")))
+    return calls.select("response_id", "artist_id", "country_code", reduced.alias(name)).dropDuplicates(
+        ["response_id"])
 
 
 def approx_distinct_tracks_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +38,7 @@ def approx_distinct_tracks_per_market(spark: SparkSession, data_dir: str) -> Dat
     Bodies are decoded once; pairs of market and track are made distinct within each task
     before they are shuffled, so a popular track costs one small row per task.
     """
-    pairs = _entries(spark, data_dir, distinct=False).select("country_code", "id_song").distinct()
+    pairs = _entries(spark, data_dir).select("country_code", "id_song").distinct()
     return pairs.groupBy("country_code").agg(F.count("id_song").alias("tracks")).where("tracks > 0")
 
 
@@ -43,7 +51,10 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     ``percentile_approx`` keeps a mergeable quantile summary per task (rank error
     at most n / accuracy) and returns values that occur in the data.
     """
-    durations = _entries(spark, data_dir, distinct=True).where(F.col("duration_ms").isNotNull())
+    calls = _distinct_calls(spark, data_dir, F.transform("tracks", lambda t: t.getField("duration_ms")),
+                            "durations")
+    durations = calls.select("country_code", F.explode("durations").alias("duration_ms")).where(
+        F.col("duration_ms").isNotNull())
     agg = durations.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("duration_ms", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"))
@@ -53,7 +64,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each track first appeared, in which market, and how widely since."""
-    entries = _entries(spark, data_dir, distinct=False).where(F.col("id_song").isNotNull())
+    entries = _entries(spark, data_dir).where(F.col("id_song").isNotNull())
     agg = entries.groupBy("id_song").agg(
         F.min(F.struct("fetched_at", "country_code")).alias("first"),
         F.count_distinct("response_id").alias("responses"),
@@ -62,22 +73,25 @@ def first_seen_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("first.country_code").alias("first_market"), "responses", "markets")
 
 
-RAW_TRACKS = T.StructType([T.StructField("tracks", T.ArrayType(T.StringType())),
-                           T.StructField(CORRUPT_FIELD, T.StringType())])
+RAW_TRACKS = T.StructType([T.StructField("tracks", T.ArrayType(T.StringType()))])
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of each set of top-level field names among landed track objects."""
-    parsed = R.usable(R.parse_track_responses(read_table(spark, data_dir, "track_responses")))
-    raw = (parsed.dropDuplicates(["response_id"])
-           .select("fetched_at", F.explode(parse_json(F.col("body"), RAW_TRACKS).getField("tracks"))
-                   .alias("entry")))
-    keys = F.json_object_keys("entry")
-    shaped = raw.where(keys.isNotNull()).select(
-        "fetched_at", F.array_sort(F.array_distinct(keys)).alias("fields"))
-    return shaped.groupBy("fields").agg(F.count(F.lit(1)).alias("entries"),
-                                        F.min("fetched_at").alias("first_seen"),
-                                        F.max("fetched_at").alias("last_seen"))
+    """Counts of each set of top-level field names among landed track objects.
+
+    Each response is reduced to the field names of its tracks before copies are removed.
+    """
+    calls = read_table(spark, data_dir, "track_responses").where("status = 200")
+    calls = with_decoded(calls, parse_document(F.col("body"), RAW_TRACKS), "_p")
+    entries = F.col("_p.document.tracks")
+    names = F.transform(entries, lambda e: F.array_sort(F.array_distinct(F.json_object_keys(e))))
+    shapes = (calls.select("response_id", "fetched_at", names.alias("shapes"))
+              .dropDuplicates(["response_id"])
+              .select("fetched_at", F.explode("shapes").alias("fields")))
+    return shapes.where(F.col("fields").isNotNull()).groupBy("fields").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.min("fetched_at").alias("first_seen"),
+        F.max("fetched_at").alias("last_seen"))
 
 
 def genre_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +100,8 @@ def genre_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     Entries are first counted per (artist, market), so the join with the artist
     dimension sees one row per pair instead of one per entry.
     """
-    per_pair = (_entries(spark, data_dir, distinct=True)
-                .groupBy("artist_id", "country_code").agg(F.count(F.lit(1)).alias("n")))
+    per_pair = (_distinct_calls(spark, data_dir, F.size("tracks"), "n_tracks").where("n_tracks > 0")
+                .groupBy("artist_id", "country_code").agg(F.sum("n_tracks").alias("n")))
     genres = latest_versions(read_table(spark, data_dir, "catalog_artists")).select("artist_id", "genres")
     tagged = per_pair.join(genres, "artist_id", "left")
     listed = F.when(F.size(F.coalesce("genres", F.array())) > 0, F.array_distinct("genres"))
@@ -104,7 +118,7 @@ TOP_K = 10
 
 def top_k_tracks_per_artist_market(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Each (artist, market)'s top ``k`` tracks by their latest popularity, from the entries."""
-    valid = _entries(spark, data_dir, distinct=False).where(
+    valid = _entries(spark, data_dir).where(
         F.col("id_song").isNotNull() & F.col("song_name").isNotNull() & F.col("popularity").isNotNull())
     latest = valid.groupBy("artist_id", "country_code", "id_song").agg(
         F.max_by("popularity", F.struct("fetched_at", "response_id")).alias("popularity"))

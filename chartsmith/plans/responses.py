@@ -23,12 +23,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartsmith.contract import TRACK_BODY, TRACK_LENGTH_LIMITS
+from chartsmith.contract import TRACK_ENTRY, TRACK_LENGTH_LIMITS
 from chartsmith.functions.keys import composite_key
 from chartsmith.functions.text import first_element
 from chartsmith.functions.time import utc_date, utc_wall_clock
 from chartsmith.operators.dedupe import latest_per_key
-from chartsmith.operators.nested import parse_json, payload_outcome, with_decoded
+from chartsmith.operators.nested import flatten_records, project_paths, with_elements
 
 USABLE = ("ok", "bad_value")
 REQUEST_COLS = ["response_id", "artist_id", "country_code", "fetched_at"]
@@ -41,20 +41,17 @@ def parse_track_responses(responses: DataFrame) -> DataFrame:
     Non-200 responses get outcome ``status`` and are not parsed.  ``mistyped`` only
     re-reads the raw text of ``bad_value`` bodies, and only when a job asks for it.
     """
-    parsed = F.when(F.col("status") == 200, parse_json(F.col("body"), TRACK_BODY))
-    df = with_decoded(responses, parsed, "_p")
-    tracks = F.col("_p.tracks")
-    outcome = (F.when(F.col("status").isNull() | (F.col("status") != 200), "status")
-               .otherwise(payload_outcome(F.col("body"), F.col("_p"), tracks)))
-    df = (df.withColumn("outcome", outcome)
-          .withColumn("tracks", F.when(F.col("outcome").isin(*USABLE), tracks))
+    answered = responses.withColumn("_body", F.when(F.col("status") == 200, F.col("body")))
+    df = with_elements(answered, "_body", "tracks", TRACK_ENTRY, "tracks", "outcome")
+    accepted = F.coalesce(F.col("status") == 200, F.lit(False))
+    df = (df.withColumn("outcome", F.when(accepted, F.col("outcome")).otherwise("status"))
           .withColumn("process_date", utc_date(F.col("fetched_at"))))
     mistyped = F.when(F.col("outcome") == "bad_value", F.transform(
         F.col("tracks"),
         lambda t, i: t.getField("popularity").isNull() & F.call_function(
             "get_json_object", F.col("body"),
             F.concat(F.lit("$.tracks["), i.cast("string"), F.lit("].popularity"))).isNotNull()))
-    return df.withColumn("mistyped", mistyped).drop("_p")
+    return df.withColumn("mistyped", mistyped).drop("_body")
 
 
 def usable(parsed: DataFrame) -> DataFrame:
@@ -96,22 +93,21 @@ def track_entries(responses: DataFrame, keep: list[str] | None = None) -> DataFr
     (popularity present but not an INT)."""
     keep = list(keep or [c for c in REQUEST_COLS + ["process_date"] if c in responses.columns])
     t = F.col("_t")
-    return responses.select(*keep, "mistyped",
-                            F.posexplode("tracks").alias("track_pos", "_t")).select(
-        *keep,
-        F.col("track_pos").cast("int").alias("track_pos"),
-        t.getField("id").alias("id_song"),
-        t.getField("name").alias("song_name"),
-        first_element(t.getField("artists"), "name").alias("artist"),
-        t.getField("album").getField("name").alias("album"),
-        t.getField("album").getField("release_date").alias("release_date"),
-        t.getField("popularity").alias("popularity"),
-        t.getField("duration_ms").alias("duration_ms"),
-        t.getField("external_urls").getField("web").alias("song_link"),
-        F.transform(t.getField("artists"), lambda a: a.getField("id")).alias("artist_ids"),
-        F.coalesce(F.get(F.col("mistyped"), F.col("track_pos").cast("int")), F.lit(False))
-        .alias("mistyped"),
-    )
+    flat = flatten_records(responses.select(*keep, "mistyped", "tracks"), "tracks", "_pos", "_t")
+    mistyped = F.coalesce(F.get(F.col("mistyped"), F.col("_pos")), F.lit(False))
+    return project_paths(flat, {
+        "track_pos": F.col("_pos").cast("int"),
+        "id_song": t.getField("id"),
+        "song_name": t.getField("name"),
+        "artist": first_element(t.getField("artists"), "name"),
+        "album": t.getField("album").getField("name"),
+        "release_date": t.getField("album").getField("release_date"),
+        "popularity": t.getField("popularity"),
+        "duration_ms": t.getField("duration_ms"),
+        "song_link": t.getField("external_urls").getField("web"),
+        "artist_ids": F.transform(t.getField("artists"), lambda a: a.getField("id")),
+        "mistyped": mistyped,
+    }, keep)
 
 
 def invalid_reason() -> Column:

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chartsmith.functions.keys import composite_key
 from chartsmith.functions.time import utc_hour
 from chartsmith.operators.dedupe import latest_per_key
 from chartsmith.operators.ordering import with_row_index
@@ -19,7 +20,7 @@ from chartsmith.operators.quality import column_violations
 from chartsmith.plans import responses as R
 from chartsmith.plans.loads import fetched_between, staged_rows
 from chartsmith.session import fresh_dir
-from chartsmith.sinks.targets import overwrite_partitions
+from chartsmith.sinks.targets import overwrite_partitions, stage
 from chartsmith.sources.tables import read_table
 
 INVALID = ("null", "type", "length")
@@ -29,17 +30,24 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.parse_track_responses(read_table(spark, data_dir, "track_responses"))
 
 
+def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parsed responses without their bodies, written once for jobs that read them more
+    than once, so that each body is decoded once."""
+    parsed = _parsed(spark, data_dir).select(*R.REQUEST_COLS, "process_date", "outcome", "tracks", "mistyped")
+    return stage(spark, parsed, fresh_dir(spark, "parsed-responses"))
+
+
 def _chosen_entries(parsed: DataFrame) -> DataFrame:
     return R.classify_entries(R.track_entries(R.choose_responses(parsed)))
 
 
 def track_payload_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome of decoding each status-200 body: ok, bad_value, no_tracks or malformed."""
-    parsed = _parsed(spark, data_dir).where(F.col("status") == 200).dropDuplicates(["response_id"])
+    parsed = _parsed(spark, data_dir).where(F.col("status") == 200)
     outcome = F.when(F.col("outcome") == "no_array", "no_tracks").otherwise(F.col("outcome"))
     return parsed.select("response_id", outcome.alias("outcome"),
                          F.when(F.col("outcome").isin(*R.USABLE), F.size("tracks")).cast("int")
-                         .alias("n_tracks"))
+                         .alias("n_tracks")).dropDuplicates(["response_id"])
 
 
 def flatten_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +65,9 @@ def flattened_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     UTC hour and hour offsets across hours, so no task sees more than one instant's
     entries or one hour's instants.
     """
-    entries = R.response_entries(read_table(spark, data_dir, "track_responses"))
+    entries = R.response_entries(read_table(spark, data_dir, "track_responses")).select(
+        "fetched_at", "response_id", "track_pos", "id_song")
+    entries = stage(spark, entries, fresh_dir(spark, "numbered-entries"))
     order = [F.col("fetched_at"), F.col("response_id"), F.col("track_pos")]
     numbered = with_row_index(entries, order, utc_hour(F.col("fetched_at")),
                               sub_bucket=F.col("fetched_at"))
@@ -89,16 +99,18 @@ def snapshot_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each process date would pass the all-or-nothing load gates, with counts."""
-    parsed = _parsed(spark, data_dir)
+    parsed = _staged(spark, data_dir)
     latest = latest_per_key(parsed, ["artist_id", "country_code", "process_date"],
                             [F.col("fetched_at").desc(), F.col("response_id").desc()])
     per_date = latest.groupBy("process_date").agg(
         F.count_if(F.col("outcome") == "status").alias("bad_status"),
         F.count_if(F.col("outcome").isin("no_array", "malformed")).alias("bad_body"))
-    entries = R.classify_entries(R.track_entries(R.usable(latest)))
+    entries = R.track_entries(R.usable(latest)).select(
+        "process_date", R.invalid_reason().alias("reason"),
+        composite_key(F.col("id_song"), F.col("country_code")).alias("alternate_key"))
     entry_counts = entries.groupBy("process_date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("reason").isin(*INVALID)).alias("bad_rows"))
+        F.count("reason").alias("bad_rows"))
     dups = (entries.where(F.col("alternate_key").isNotNull())
             .groupBy("process_date", "alternate_key").agg(F.count(F.lit(1)).alias("n"))
             .where("n > 1").groupBy("process_date").agg(F.count(F.lit(1)).alias("dup_keys")))
@@ -127,8 +139,8 @@ def record_quarantine(spark: SparkSession, data_dir: str, path: str | None = Non
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per process date: landed, usable and chosen responses, entries, valid, collided, loaded."""
-    parsed = _parsed(spark, data_dir)
-    calls = parsed.dropDuplicates(["response_id"]).groupBy("process_date").agg(
+    parsed = _staged(spark, data_dir)
+    calls = parsed.select("response_id", "process_date", "outcome").dropDuplicates(["response_id"]).groupBy("process_date").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("outcome").isin(*R.USABLE)).alias("usable"))
     chosen = R.choose_responses(parsed)

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from chartsmith.operators.fuzzy import edit_distance_join
 from chartsmith.operators.graph import connected_components, pagerank
-from chartsmith.operators.nested import payload_outcome, parse_json
-from chartsmith.operators.ordering import (position_block, repeat_rows, top_k_per_group,
+from chartsmith.operators.nested import with_elements
+from chartsmith.operators.ordering import (competition_rank, position_block, repeat_rows, top_k_per_group,
                                            with_row_index, zip_by_position)
-from chartsmith.operators.quality import (GateError, column_violations, require_non_empty,
-                                          require_unique)
+from chartsmith.operators.quality import (GateError, column_violations, distinct_count, key_conflicts,
+                                          require_non_empty, require_unique, row_count)
 from chartsmith.operators.runs import consecutive_day_runs, sessionize
-from chartsmith.contract import TRACK_BODY
+from chartsmith.contract import TRACK_ENTRY
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -178,15 +178,41 @@ BODIES = {
     '{"error":{"status":429}}': "no_array",
     '{"tracks":"none"}': "no_array",
     '[1, 2]': "no_array",
+    '42': "no_array",
+    'null': "no_array",
+    '{"tracks":["x"]}': "bad_value",
+    '{"tracks":[]} and more': "malformed",
+    "{'tracks':[]}": "malformed",
+    '': "malformed",
 }
 
 
 def test_payload_outcomes(spark):
     df = spark.createDataFrame([(b,) for b in BODIES] + [(None,)], "body string")
-    parsed = df.withColumn("p", parse_json(F.col("body"), TRACK_BODY))
-    got = {r.body: r.o for r in parsed.select(
-        "body", payload_outcome(F.col("body"), F.col("p"), F.col("p.tracks")).alias("o")).collect()}
-    assert got == {**BODIES, None: "malformed"}
+    read = with_elements(df, "body", "tracks", TRACK_ENTRY, "tracks", "outcome")
+    assert {r.body: r.outcome for r in read.collect()} == {**BODIES, None: "malformed"}
+
+
+def test_an_odd_element_costs_only_itself(spark):
+    text = '{"tracks":["x", {"id":"a","popularity":5}, [1], {"id":"b","popularity":5.0}, null]}'  # made up
+    df = spark.createDataFrame([(text,)], "body string")
+    row = with_elements(df, "body", "tracks", TRACK_ENTRY, "tracks", "outcome").first()
+    assert row.outcome == "bad_value"
+    assert [(t and t.id, t and t.popularity) for t in row.tracks] == [
+        (None, None), ("a", 5), (None, None), ("b", None), (None, None)]
+
+
+def test_competition_rank_shares_places_and_keeps_nulls(spark):
+    df = spark.createDataFrame([("m", 5), ("m", 9), ("m", 9), ("m", None), (None, 1), (None, 1)], "k string, v int")
+    got = sorted((str(r.k), str(r.v), r["rank"]) for r in competition_rank(df, ["k"], "v").collect())
+    assert got == [("None", "1", 1), ("None", "1", 1), ("m", "5", 3), ("m", "9", 1), ("m", "9", 1), ("m", "None", 4)]
+
+
+def test_row_and_key_counts(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 1), (None, 1), (None, None)], "k string, n int")
+    assert row_count(df) == 4 and distinct_count(df, ["k"]) == 2 and distinct_count(df, ["k", "n"]) == 3
+    batch = spark.createDataFrame([("a",), ("b",)], "k string")
+    assert [r.k for r in key_conflicts(batch, df, ["k"]).collect()] == ["a"]
 
 
 def test_schema_conforming_and_status_split(spark):

@@ -41,4 +41,5 @@ def test_latest_choices_limit_groups_before_the_shuffle(spark, sf001):
 
 def test_snapshot_decodes_each_body_once(spark, sf001):
     plan = _plan(R.build_snapshot(read_table(spark, sf001, "track_responses")))
-    assert plan.count("from_json(") == 1
+    # The readings of single elements stand in a CASE that only odd bodies enter.
+    assert plan.count("explode(array(from_json(") == 1
