@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chartsmith.operators.graph import connected_components, pagerank
 from chartsmith.plans import responses as R
+from chartsmith.plans.catalog import latest_versions
 from chartsmith.sources.tables import read_table
 
 
@@ -33,6 +34,29 @@ def collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploded.groupBy("artist_a", "artist_b").agg(F.count(F.lit(1)).alias("tracks"))
 
 
+def watchlist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists credited on fetched tracks that were never requested themselves, with their
+    distinct tracks, and the markets and requested artists they appeared under.
+
+    Credits are made distinct within each task before the counts, so an artist credited on a
+    very popular track costs few rows.
+    """
+    responses = read_table(spark, data_dir, "track_responses")
+    credits = (R.response_entries(responses, distinct=False)
+               .select(F.explode("artist_ids").alias("credited"), "id_song", "country_code",
+                       F.col("artist_id").alias("watched"))
+               .where(F.col("credited").isNotNull()).distinct())
+    requested = responses.select(F.col("artist_id").alias("credited")).distinct()
+    found = credits.join(requested, "credited", "left_anti").groupBy("credited").agg(
+        F.count_distinct("id_song").alias("tracks"),
+        F.count_distinct("country_code").alias("markets"),
+        F.count_distinct("watched").alias("watched_artists"))
+    names = latest_versions(read_table(spark, data_dir, "catalog_artists")).select(
+        F.col("artist_id").alias("credited"), "name")
+    return found.join(names, "credited", "left").select(
+        F.col("credited").alias("artist_id"), "name", "tracks", "markets", "watched_artists")
+
+
 def collaboration_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected communities of artists linked by shared credits, with their sizes.
 

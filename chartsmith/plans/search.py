@@ -15,7 +15,7 @@ from chartsmith.functions.text import collapse_spaces, first_element, trim_lower
 from chartsmith.operators.dedupe import latest_per_key
 from chartsmith.operators.fuzzy import edit_distance_join
 from chartsmith.operators.nested import parse_json, with_decoded
-from chartsmith.operators.quality import GateError
+from chartsmith.operators.quality import GateError, row_count
 from chartsmith.plans.catalog import latest_versions
 from chartsmith.plans.seeds import VALID_MARKET
 from chartsmith.session import fresh_dir
@@ -85,23 +85,25 @@ def artist_id_resolution(spark: SparkSession, data_dir: str, side_table: str | N
     """
     found = resolve_seed_names(read_table(spark, data_dir, "seed_artists"), _searches(spark, data_dir))
     side_table = side_table or fresh_dir(spark, "resolved-artists")
-    if strict:
-        require_resolved(spark, found, side_table)
-    else:
-        found.where("resolved").write.mode("overwrite").parquet(side_table)
+    (require_resolved if strict else write_resolution)(spark, found, side_table)
     return found
 
 
-def require_resolved(spark: SparkSession, resolution: DataFrame, side_table: str) -> None:
-    """Write the resolved names to ``side_table`` (a folder); if any are unresolved, write
-    those beside it and fail with their number and place."""
+def write_resolution(spark: SparkSession, resolution: DataFrame, side_table: str) -> DataFrame:
+    """Write the resolved names to ``side_table`` (a folder) and the distinct unresolved ones
+    beside it, to ``<side_table>_unresolved``; return the latter."""
     resolution.where("resolved").write.mode("overwrite").parquet(side_table)
     missing = f"{side_table.rstrip('/')}_unresolved"
     resolution.where(~F.col("resolved")).select("name").distinct().write.mode("overwrite").parquet(missing)
-    listed = spark.read.parquet(missing)
-    if n := listed.count():
+    return spark.read.parquet(missing)
+
+
+def require_resolved(spark: SparkSession, resolution: DataFrame, side_table: str) -> None:
+    """Write both lists, then fail with the number and place of the unresolved names, if any."""
+    listed = write_resolution(spark, resolution, side_table)
+    if n := row_count(listed):
         some = ", ".join(repr(r["name"]) for r in listed.orderBy("name").limit(20).collect())
-        raise GateError(f"{n} unresolved artist names, all listed in {missing}: {some}")
+        raise GateError(f"{n} unresolved artist names, all listed in {side_table}_unresolved: {some}")
 
 
 def unresolved_artist_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ import pytest
 
 import compare
 from conftest import data_root
-from chartsmith.plans import catalog, charts, loads, monitoring, network, profiles, search, seeds
+from chartsmith.plans import catalog, charts, loads, monitoring, network, profiles, publishing
+from chartsmith.plans import refresh, search, seeds
 from chartsmith.plans import snapshot_reports as reports
 from chartsmith.plans import sql
 from chartsmith.streaming import jobs as streams
@@ -82,6 +83,11 @@ CASES = [
     (catalog.artist_genre_drift, "artist_genre_drift"),
     (network.track_credit_changes, "track_credit_changes"),
     (charts.artist_chart_share, "artist_chart_share"),
+    (publishing.weekday_popularity, "weekday_popularity"),
+    (publishing.weekly_market_chart, "weekly_market_chart"),
+    (publishing.chart_reporting_table, "chart_reporting_table"),
+    (network.watchlist_candidates, "watchlist_candidates"),
+    (refresh.seeds_to_snapshot_load, "seeds_to_snapshot_load"),
 ]
 
 # The odd copy of the tables holds NULLs, repeated rows and repeated keys.
@@ -89,7 +95,9 @@ ODD_CASES = [c for c in CASES if c[1] in {
     "daily_snapshot", "record_quarantine", "snapshot_gate_report", "load_reconciliation",
     "chart_rows", "rank_movement", "seed_artist_normalization", "market_code_validation",
     "unresolved_artist_names", "artist_id_resolution", "track_payload_parse", "retry_recovery",
-    "collaboration_pairs", "catalog_artist_latest", "history_merge_upsert"}]
+    "collaboration_pairs", "catalog_artist_latest", "history_merge_upsert",
+    "weekday_popularity", "weekly_market_chart", "chart_reporting_table", "watchlist_candidates",
+    "seeds_to_snapshot_load", "landing_schema_drift", "genre_market_share"}]
 
 
 def _check(spark, data_dir, job, sql_name):
