@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -71,6 +71,33 @@ def land_calls(spark: SparkSession, requests: DataFrame, caller: Caller, path: s
     return spark.read.parquet(path)
 
 
+def _call_id(run_time: dt.datetime) -> Column:
+    return F.xxhash64(F.lit(run_time.isoformat()), F.col("url")).alias("call_id")
+
+
+def search_artists(spark: SparkSession, seeds: DataFrame, caller: Caller, path: str,
+                   run_time: dt.datetime) -> DataFrame:
+    """Search each distinct seed name once; the answers as landed at ``path``."""
+    names = seeds.where(F.col("name").isNotNull()).select(F.col("name").alias("query_name")).distinct()
+    requests = names.withColumn("url", search_url(F.col("query_name"))).select("*", _call_id(run_time))
+    return land_calls(spark, requests, caller, path)
+
+
+def found_artists(searches: DataFrame) -> DataFrame:
+    """Landed answers to searches in the form of the search table, with their artists read."""
+    return parse_searches(searches.select(
+        "query_name", "status", "body", F.col("call_id").alias("search_id"),
+        F.col("landed_at").alias("requested_at")))
+
+
+def call_top_tracks(spark: SparkSession, artists: DataFrame, markets: DataFrame, caller: Caller,
+                    path: str, run_time: dt.datetime) -> DataFrame:
+    """Ask for the top tracks of each artist in each valid market; the answers as landed."""
+    known = artists.where(F.col("artist_id").isNotNull())
+    requests = request_grid(known, valid_markets(markets)).select("*", _call_id(run_time))
+    return land_calls(spark, requests, caller, path)
+
+
 def refresh_snapshot(spark: SparkSession, seeds: DataFrame, markets: DataFrame, search: Caller,
                      top_tracks: Caller, folder: str, run_time: dt.datetime, strict: bool = False,
                      allow_empty: bool = False) -> DataFrame:
@@ -81,19 +108,12 @@ def refresh_snapshot(spark: SparkSession, seeds: DataFrame, markets: DataFrame,
     its quarantine.  With ``strict`` an unresolved name stops the run before any track call.
     """
     run = f"{folder.rstrip('/')}/runs/{run_time:%Y%m%dT%H%M%S%f}"
-    call_id = F.xxhash64(F.lit(run_time.isoformat()), F.col("url")).alias("call_id")
-
-    names = seeds.where(F.col("name").isNotNull()).select(F.col("name").alias("query_name")).distinct()
-    searches = names.withColumn("url", search_url(F.col("query_name"))).select("*", call_id)
-    found = land_calls(spark, searches, search, f"{run}/searches").select(
-        "query_name", "status", "body", F.col("call_id").alias("search_id"),
-        F.col("landed_at").alias("requested_at"))
-    resolved = resolve_seed_names(seeds, parse_searches(found))
+    searches = search_artists(spark, seeds, search, f"{run}/searches", run_time)
+    resolved = resolve_seed_names(seeds, found_artists(searches))
     (require_resolved if strict else write_resolution)(spark, resolved, f"{run}/artists")
 
     artists = spark.read.parquet(f"{run}/artists").select("artist_id").distinct()
-    grid = request_grid(artists, valid_markets(markets)).select("*", call_id)
-    answers = land_calls(spark, grid, top_tracks, f"{run}/tracks")
+    answers = call_top_tracks(spark, artists, markets, top_tracks, f"{run}/tracks", run_time)
     responses = answers.select(
         F.col("call_id").alias("response_id"), "artist_id", "country_code",
         F.lit(run_time.replace(tzinfo=dt.timezone.utc)).alias("fetched_at"), "landed_at", "status", "body")

@@ -6,8 +6,8 @@ number of concurrent connections to the API.  Responses are returned as
 ``status`` (NULL on timeout), ``body`` and ``fetched_at`` next to the request
 columns.  Land them right away with ``land_responses``: every later action would
 otherwise call the API again, and validation and loading must see the same
-answers.  A retried task repeats its calls, so landed rows are deduplicated
-downstream by their request id.
+answers.  A retried task repeats its calls, but only the rows of its successful attempt land.
+``chartsmith.plans.refresh`` does both for a whole run and gives every call an id.
 """
 
 from __future__ import annotations
