@@ -44,7 +44,7 @@ def quarantine_path(target: str) -> str:
 
 
 STAGED_COLS = ["process_date", "response_id", "track_pos", "reason", "artist_id", "country_code",
-               "fetched_at", "alternate_key", "id_song", "song_name", "artist", "album",
+               "fetched_at", "alternate_key", "key_rows", "id_song", "song_name", "artist", "album",
                "popularity", "duration_ms", "song_link"]
 
 
@@ -67,20 +67,20 @@ def staged_rows(parsed: DataFrame) -> DataFrame:
     return classified.select(*STAGED_COLS)
 
 
-def check_snapshot(snapshot: DataFrame, allow_empty: bool = False) -> list[dt.date]:
-    """Run the load checks on the snapshot rows in one aggregate; return the process
-    dates to write.
+def check_snapshot(staged: DataFrame, allow_empty: bool = False) -> list[dt.date]:
+    """Run the load checks on the loadable staged rows in one aggregate; return the process
+    dates to write.  The rows per key were counted for staging, so no key is shuffled again.
 
     Raises ``GateError`` when there is nothing to load (unless ``allow_empty``), when
     a key repeats within a date, or when a column breaks the warehouse rules.
     """
     # A market is loaded as requested; the column report tells codes of odd length.
-    free = ("timestamp_", "country_code", "alternate_key")
+    free = ("country_code", "alternate_key")
     rules = [(n, m, nullable) for n, _, m, nullable in WAREHOUSE_COLUMNS if n not in free]
     required = [n for n, _, _, nullable in WAREHOUSE_COLUMNS if not nullable]
-    per_date = snapshot.groupBy("process_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("alternate_key").alias("keys"),
+    loadable = staged.where(F.col("track_pos").isNotNull() & F.col("reason").isNull())
+    per_date = loadable.withColumnRenamed("fetched_at", "timestamp_").groupBy("process_date").agg(
+        F.count_if(F.col("key_rows") > 1).alias("repeated_keys"),
         *[F.count_if(F.col(n).isNull()).alias(f"null_{n}") for n in required],
         *[F.count_if(F.length(n) > m).alias(f"long_{n}") for n, m, _ in rules if m],
     ).collect()
@@ -91,8 +91,8 @@ def check_snapshot(snapshot: DataFrame, allow_empty: bool = False) -> list[dt.da
     bad = []
     for row in per_date:
         d = row.asDict()
-        if d["rows"] != d["keys"] or any(v for k, v in d.items() if k.startswith(("null_", "long_"))):
-            bad.append((d["process_date"], {k: v for k, v in d.items() if v and k != "process_date"}))
+        if found := {k: v for k, v in d.items() if v and k != "process_date"}:
+            bad.append((d["process_date"], found))
     if bad:
         raise GateError(f"snapshot checks failed for {len(bad)} process dates, e.g. {bad[:5]}")
     return sorted(r["process_date"] for r in per_date)
@@ -111,7 +111,7 @@ def load_snapshot(spark: SparkSession, responses: DataFrame, target: str,
     staged = stage(spark, staged_rows(R.parse_track_responses(responses)), f"{staging}/rows")
 
     snapshot = R.snapshot_rows(staged.where(F.col("track_pos").isNotNull()))
-    dates = check_snapshot(snapshot, allow_empty)
+    dates = check_snapshot(staged, allow_empty)
 
     quarantine = staged.where(F.col("reason").isNotNull()).select(
         "process_date", "response_id", "track_pos", "reason", "artist_id", "country_code",

@@ -130,8 +130,10 @@ def invalid_reason() -> Column:
 
 def classify_entries(entries: DataFrame, rejected: Column | None = None,
                      rejection: Column | None = None) -> DataFrame:
-    """Add ``alternate_key`` and ``reason``; valid entries whose key repeats within
-    a process date get ``duplicate`` (all of them, since the load cannot pick one).
+    """Add ``alternate_key``, ``reason`` and ``key_rows`` (valid entries of that key and date).
+
+    Valid entries whose key repeats within a process date get ``duplicate``, all of them,
+    since the load cannot pick one.
 
     Rows flagged by ``rejected`` take the ``rejection`` reason instead.  Rows without
     a key are windowed under a key of their own, so NULL keys never gather in one task.
@@ -144,8 +146,8 @@ def classify_entries(entries: DataFrame, rejected: Column | None = None,
     own_key = F.concat_ws("/", F.lit("\u0000"), F.col("response_id").cast("string"),
                           F.col("track_pos").cast("string"))
     per_key = Window.partitionBy("process_date", F.coalesce(F.col("alternate_key"), own_key))
-    valid_copies = F.count_if(F.col("reason").isNull()).over(per_key)
-    return df.withColumn("reason", F.when(F.col("reason").isNull() & (valid_copies > 1), "duplicate")
+    df = df.withColumn("key_rows", F.count_if(F.col("reason").isNull()).over(per_key))
+    return df.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("key_rows") > 1), "duplicate")
                          .otherwise(F.col("reason")))
 
 
