@@ -5,6 +5,10 @@ occurred before.  A sketch keeps the shingles with the smallest hashes in the or
 text, so texts share it if they share the shingles and their order.  In each group of
 documents with a sketch in common, every document is compared with a few hubs, among them
 the most typical one, by a banded alignment of shingles; linked documents form a class.
+
+That finds most classes cheaply, but not every link.  The links between different classes
+are then found exactly: two similar texts always share one of their rarest shingles, so all
+texts of different classes that do are aligned as well.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartsmith.llm.text_arrays import chunked, encode_all, flat, runs_of, scrambled, word_hashes
@@ -27,6 +31,7 @@ SKETCHES = 12
 KEPT = 2  # shingles in a sketch
 LEVELS = (1, 2, 3, 5)  # sketches in a row that make up one key
 DRAWN_HUBS = 2
+COUNTED_TEXTS = 5000  # texts in which the frequency of shingles is estimated
 
 _WORD_BYTE = np.zeros(256, bool)
 for _first, _last in (b"09", b"az"):
@@ -112,6 +117,18 @@ def aligned_similarity(one: np.ndarray, other: np.ndarray, least: float = SIMILA
     return matched / (shorter + longer - matched)
 
 
+def _whole(value: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of all shingles in order for every text, 0 for those without any."""
+    whole = np.zeros(len(counts), np.uint64)
+    full = np.flatnonzero(counts)
+    if len(full):
+        start = (np.cumsum(counts) - counts)[full]
+        turn = np.arange(len(value)) - np.repeat(start, counts[full])
+        # 1 is added so that no text with words equals one without.
+        whole[full] = np.add.reduceat(scrambled(value + turn.astype(np.uint64)), start) | np.uint64(1)
+    return whole
+
+
 def _described(texts: DataFrame) -> DataFrame:
     """``doc_id, whole, sketches``: a hash of all shingles in order, and the sketches."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,13 +137,9 @@ def _described(texts: DataFrame) -> DataFrame:
             whole, keys = np.zeros(len(content), np.uint64), [[] for _ in content]
             for a, b in chunked(map(len, content)):
                 value, counts = shingles(content[a:b])
-                full = np.flatnonzero(counts)
-                if len(full):
-                    start = (np.cumsum(counts) - counts)[full]
-                    turn = np.arange(len(value)) - np.repeat(start, counts[full])
-                    # 1 is added so that no text with words equals one without.
-                    whole[a + full] = np.add.reduceat(scrambled(value + turn.astype(np.uint64)), start) | np.uint64(1)
-                    for at, row in zip(a + full, sketches(value, counts).view(np.int64)):
+                whole[a:b] = _whole(value, counts)
+                if len(value):
+                    for at, row in zip(a + np.flatnonzero(counts), sketches(value, counts).view(np.int64)):
                         keys[at] = row
             yield pd.DataFrame({"doc_id": batch["doc_id"], "whole": whole.view(np.int64), "sketches": keys})
 
@@ -147,29 +160,98 @@ def _candidates(distinct: DataFrame) -> DataFrame:
     keys = F.array(*[F.xxhash64(F.lit(width), F.lit(i), *[F.col("sketches")[(i + k) % SKETCHES] for k in range(width)])
                      for width in LEVELS for i in range(SKETCHES)])
     keyed = distinct.join(typical, "doc_id").select("doc_id", "_typical", F.explode(keys).alias("_key"))
-    drawn = [F.max_by("doc_id", F.struct(F.xxhash64("doc_id", F.lit(i)), "doc_id")) for i in range(DRAWN_HUBS)]
+    drawn = [F.max_by("doc_id", F.struct(F.xxhash64("_key", "doc_id", F.lit(i)), "doc_id")) for i in range(DRAWN_HUBS)]
     hubs = (keyed.groupBy("_key").agg(F.array_distinct(F.array(F.max_by("doc_id", F.struct("_typical", "doc_id")), *drawn))
                                       .alias("_hubs"), F.count("*").alias("_n")).where(F.col("_n") > 1).drop("_n"))
     return (keyed.join(hubs, "_key").select("doc_id", F.explode("_hubs").alias("hub")).where("doc_id != hub")
             .select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct())
 
 
-def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                    similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, class_id``: the smallest id among each document's near-duplicates.
+def _frequent(texts: DataFrame, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of about ``COUNTED_TEXTS`` texts hold, sorted, and in how many.
 
-    Two texts are linked if their five-word shingles align to ``similarity`` or more; case
-    and punctuation don't count.  Texts with the same words are always in one class, null
-    and empty ones included.  Rows without an id are left out; repeated rows are answered
-    alike.
+    They only decide which shingles count as rare, so an estimate costs time, not links.
     """
-    shared_dir(docs.sparkSession)
-    texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    described = _described(texts).checkpoint()
-    distinct = described.groupBy("whole").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"))
-    distinct = distinct.checkpoint()
-    pairs = _candidates(distinct.where(F.size("sketches") > 0)).checkpoint()
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            content = encode_all(t.lower() for t in batch["text"])
+            for a, b in chunked(map(len, content)):
+                yield pd.DataFrame({"shingle": shingles(content[a:b])[0].view(np.int64)})
+
+    share = F.lit(max(distinct // COUNTED_TEXTS, 1))
+    counted = texts.where(F.pmod(F.xxhash64("text"), share) == 0).select("text").distinct().mapInPandas(cut, "shingle long")
+    found = counted.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").toPandas()
+    shingle, n = found["shingle"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.uint64)
+    order = np.argsort(shingle)
+    return shingle[order], n[order]
 
+
+def rarest(value: np.ndarray, counts: np.ndarray, frequent: tuple[np.ndarray, np.ndarray],
+           similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rarest shingles of every text, one of which any similar text holds too.
+
+    Returns the text, the shingle with its frequency in the upper bits, and how many
+    shingles of the text are as frequent or more so, itself included.
+    """
+    known, n = frequent
+    often = np.zeros(len(value), np.uint64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, value), len(known) - 1)
+        often = np.where(known[at] == value, np.minimum(n[at], np.uint64(0xFFFF)), np.uint64(0))
+    # All texts sort by the same number, and shingles that share it count as one.
+    token = often << np.uint64(48) | value >> np.uint64(16)
+    doc = np.repeat(np.arange(len(counts)), counts)
+    token = token[np.lexsort((token, doc))]
+    rest = np.repeat(np.cumsum(counts), counts) - np.arange(len(value))
+    kept = rest >= similarity * counts[doc] - 1e-6
+    return doc[kept], token[kept], rest[kept]
+
+
+def _between_classes(texts: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """``doc_id, hub``: all pairs of texts in different classes that may be similar.
+
+    ``classes(whole, id, label)`` has a row for every distinct text.  Of texts sorted by
+    rarity, the first shingle two have in common leaves at most the rest of either to be
+    shared; pairs for which that is too little are left out.
+    """
+    frequent = _frequent(texts.where(F.col("text").isNotNull()), classes.count())
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()  # copies give their shingles once a task
+        for batch in batches:
+            content = encode_all(t.lower() if t else t for t in batch["text"])
+            for a, b in chunked(map(len, content)):
+                value, counts = shingles(content[a:b])
+                whole = _whole(value, counts)
+                new = np.zeros(len(whole), bool)
+                for i, text in enumerate(whole.tolist()):
+                    new[i] = text not in seen
+                    seen.add(text)
+                value, counts = value[np.repeat(new, counts)], counts[new]
+                doc, token, rest = rarest(value, counts, frequent, similarity)
+                yield pd.DataFrame({"token": token.view(np.int64), "whole": whole[new][doc].view(np.int64),
+                                    "rest": rest.astype(np.int32), "size": counts[doc].astype(np.int32)})
+
+    same = Window.partitionBy("token")
+    shared = (texts.mapInPandas(cut, "token long, whole long, rest int, size int")
+              .withColumn("_low", F.min("whole").over(same)).withColumn("_high", F.max("whole").over(same))
+              .where("_low != _high").groupBy("token", "whole").agg(F.max("rest").alias("rest"), F.first("size").alias("size"))
+              .join(classes, "whole").select("token", "id", "label", "rest", "size").checkpoint())
+    # Only texts outside a shingle's largest class look for partners, so that class is never paired with itself.
+    largest = (shared.groupBy("token", "label").agg(F.count("*").alias("_n")).groupBy("token")
+               .agg(F.max_by("label", F.struct("_n", "label")).alias("_largest"), F.count("*").alias("_classes"))
+               .where("_classes > 1").drop("_classes"))
+    all_texts = shared.join(largest, "token").withColumn("_in", F.col("label") == F.col("_largest")).drop("_largest")
+    one, other = all_texts.where("not _in").alias("one"), all_texts.alias("other")
+    enough = (F.least("one.rest", "other.rest") * (1 + similarity)
+              >= similarity * (F.col("one.size") + F.col("other.size")) - 1e-6)
+    pairs = one.join(other, (F.col("one.token") == F.col("other.token")) & (F.col("one.label") != F.col("other.label"))
+                     & (F.col("other._in") | (F.col("one.id") < F.col("other.id"))) & enough)
+    return pairs.select(F.greatest("one.id", "other.id").alias("doc_id"), F.least("one.id", "other.id").alias("hub")).distinct()
+
+
+def _links(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """``src, dst``: the pairs ``(doc_id, hub)`` whose texts align to ``similarity`` or more."""
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             keep = [aligned_similarity(np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8"), similarity) >= similarity
@@ -184,14 +266,38 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 parts = np.split(value, np.cumsum(counts)[:-1])
                 yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "shingles": [p.tobytes() for p in parts]})
 
-    kind = docs.schema[doc_id].dataType.simpleString()
+    kind = texts.schema["doc_id"].dataType.simpleString()
     wanted = pairs.select("doc_id").union(pairs.select("hub")).distinct()
     cut_texts = (texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                  .mapInPandas(cut, f"doc_id {kind}, shingles binary").checkpoint())
     one = cut_texts.select(F.col("doc_id").alias("src"), F.col("shingles").alias("one"))
     other = cut_texts.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("other"))
-    links = (pairs.select(F.col("doc_id").alias("src"), F.col("hub").alias("dst")).join(one, "src").join(other, "dst")
-             .mapInPandas(measure, f"src {kind}, dst {kind}"))
-    classes = connected_components(distinct.select(F.col("doc_id").alias("id")), links)
-    named = distinct.select("whole", F.col("doc_id").alias("id")).join(classes, "id").select("whole", F.col("label").alias("class_id"))
+    return (pairs.select(F.col("doc_id").alias("src"), F.col("hub").alias("dst")).join(one, "src").join(other, "dst")
+            .mapInPandas(measure, f"src {kind}, dst {kind}"))
+
+
+def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                    similarity: float = SIMILARITY) -> DataFrame:
+    """``doc_id, class_id``: the smallest id among each document's near-duplicates.
+
+    Two texts are linked if their five-word shingles align to ``similarity`` or more; case
+    and punctuation don't count.  Texts with the same words are always in one class, null
+    and empty ones included.  Rows without an id are left out; repeated rows are answered
+    alike.
+    """
+    shared_dir(docs.sparkSession)
+    texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    described = _described(texts).checkpoint()
+    distinct = described.groupBy("whole").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"))
+    distinct = distinct.checkpoint()
+    nodes = distinct.select("whole", F.col("doc_id").alias("id"))
+    pairs = _candidates(distinct.where(F.size("sketches") > 0)).checkpoint()
+    classes = nodes.join(connected_components(nodes, _links(texts, pairs, similarity)), "id").checkpoint()
+    pairs = _between_classes(texts, classes, similarity).checkpoint()
+    label = [classes.select(F.col("id").alias(end), F.col("label").alias(f"_{end}")) for end in ("src", "dst")]
+    links = (_links(texts, pairs, similarity).join(label[0], "src").join(label[1], "dst")
+             .select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))
+    merged = connected_components(classes.select(F.col("label").alias("id")), links)
+    named = (classes.select("whole", F.col("label").alias("id")).join(merged, "id")
+             .select("whole", F.col("label").alias("class_id")))
     return described.select("doc_id", "whole").join(named, "whole").select("doc_id", "class_id")

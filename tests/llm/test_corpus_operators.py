@@ -14,7 +14,7 @@ from chartsmith.llm.exact_search import exact_top_k
 from chartsmith.llm.language_mix import fit_language_model, identify_languages
 from chartsmith.llm.licenses import scan_licenses
 from chartsmith.llm.main_text import main_text
-from chartsmith.llm.order_minhash import aligned_similarity, near_duplicates
+from chartsmith.llm.order_minhash import aligned_similarity, near_duplicates, shingles
 from chartsmith.llm.packing import pack_pieces, plan_sequences, tokenize_pieces
 from chartsmith.llm.prefix_hashes import PrefixHashes, fingerprint_neighbours
 from chartsmith.llm.quality import fit_quality_model, score_quality
@@ -78,6 +78,27 @@ def test_near_duplicates(spark, docs, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_no_link_is_lost_in_a_large_group_of_near_copies(spark):
+    """Most pairs of these made-up copies are just too different, so that few links join them."""
+    rng = random.Random(12)
+    base, rows = _words(rng, 150).split(), []
+    for i in range(500):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(2, 4)):
+            words[at] = f"w{rng.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    value, counts = shingles([text.encode() for _, text in rows])
+    parts = np.split(value, np.cumsum(counts)[:-1])
+    label = list(range(len(rows)))
+    for i in label[:]:
+        for j in range(i):
+            if label[i] != label[j] and aligned_similarity(parts[i], parts[j]) >= 0.8:
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(enumerate(label))
+
+
 def test_alignment_respects_order():
     one = np.arange(100, dtype=np.uint64)
     assert aligned_similarity(one, one) == 1
