@@ -54,6 +54,7 @@ BLOCK = frozenset("""
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 MAX_LINK_DENSITY = 0.2
+ALL_LINKED = 0.9  # share from which a block of an article is nothing but links
 SHORT_CHARS, LONG_CHARS = 70, 200
 LOW_STOP_WORDS, HIGH_STOP_WORDS = 0.12, 0.2
 
@@ -138,13 +139,15 @@ def _decide(block: Block, has_article: bool) -> bool | None:
     if block.outside or has_article and not block.inside:
         return False
     size = len(block.text)
-    if block.linked > MAX_LINK_DENSITY * size and not (block.inside and size > LONG_CHARS and block.linked < size / 2):
+    if block.inside:
+        return False if block.linked > ALL_LINKED * size else True if size - block.linked >= SHORT_CHARS else None
+    if block.linked > MAX_LINK_DENSITY * size:
         return False if block.linked > size / 2 or size > SHORT_CHARS else None
     if size < SHORT_CHARS:
         return None
     words = _WORD.findall(block.text.lower())
     density = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
-    if density >= HIGH_STOP_WORDS or block.inside:
+    if density >= HIGH_STOP_WORDS:
         return True
     if density < LOW_STOP_WORDS:
         return False
@@ -154,9 +157,9 @@ def _decide(block: Block, has_article: bool) -> bool | None:
 def classify(blocks: list[Block]) -> None:
     """Label every block; open ones take the label of the nearest decided neighbours.
 
-    Neighbours in the same article count first.  If those before and after are equally near
-    and differ, the block is kept inside an article and dropped elsewhere; an article
-    without any decided block is kept.
+    Only neighbours in the same article count.  Inside an article an open block is dropped
+    only if it stands between two dropped ones; elsewhere also if those before and after are
+    equally near and differ.
     """
     has_article = any(b.inside and not b.outside for b in blocks)
     for block in blocks:
@@ -171,8 +174,10 @@ def classify(blocks: list[Block]) -> None:
                     j += step
                 if 0 <= j < len(blocks) and blocks[j].inside == block.inside:
                     found.append((abs(j - i), decided[j]))
-            near = {good for distance, good in found if distance == min(found)[0]}
-            block.good = near.pop() if len(near) == 1 else block.inside > 0
+            if block.inside:
+                block.good = len(found) < 2 or any(good for _, good in found)
+            else:
+                block.good = bool(found) and all(good for distance, good in found if distance == min(found)[0])
 
 
 def main_text(html: str | None) -> str:

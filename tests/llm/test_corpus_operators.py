@@ -228,3 +228,11 @@ def test_main_text_of_pages():
     bare = f"<div><a href=1>One</a> <a href=2>Two</a></div><p>{story}</p><p>{story}</p><ul><li><a href=3>Next page</a></ul>"
     assert main_text(bare) == f"{story}\n{story}"
     assert main_text(None) == main_text("") == main_text("<p> </p>") == ""
+
+
+def test_article_keeps_sentences_with_links():
+    """The page is made up for the test."""
+    linked = "The town council met <a href=/c>the builders of the new bridge</a> on Monday and asked for a later date for it."
+    page = f"<article><h1>Bridge</h1><p><a href=/a>By A. Writer</a></p><p>{linked}</p><p>See <a href=/b>the plans</a>.</p></article>"
+    plain = "The town council met the builders of the new bridge on Monday and asked for a later date for it."
+    assert main_text(page) == f"Bridge\n{plain}\nSee the plans."
