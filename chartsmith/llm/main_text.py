@@ -55,6 +55,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 
 MAX_LINK_DENSITY = 0.2
 ALL_LINKED = 0.9  # share from which a block of an article is nothing but links
+WRAPPED = 10  # times the prose elsewhere that a wrapper of the main text holds
 SHORT_CHARS, LONG_CHARS = 70, 200
 LOW_STOP_WORDS, HIGH_STOP_WORDS = 0.12, 0.2
 
@@ -72,21 +73,54 @@ class Block:
     text: str
     linked: int
     inside: int  # number of the article it stands in, 0 for none
-    outside: bool
+    marks: tuple[int, ...]  # elements around it that hold something other than the article
+    above: int  # how many of them stand around its article
     good: bool | None = field(default=None)
 
+    @property
+    def outside(self) -> bool:
+        return bool(self.marks)
+
+    @property
+    def prose(self) -> bool:
+        return len(self.text) >= SHORT_CHARS and self.linked <= MAX_LINK_DENSITY * len(self.text)
+
 
 def _names(attributes: str) -> set[str]:
     return {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
 
 
+def _unwrap(blocks: list[Block]) -> None:
+    """Take back marks of elements that wrap the main text itself, such as a form around the page.
+
+    That is so if hardly any prose would be left without what they hold.
+    """
+    def is_main(held: list[Block]) -> bool:
+        left = sum(len(b.text) for b in blocks if b.prose and not b.outside)
+        return sum(len(b.text) for b in held if b.prose) > WRAPPED * left
+
+    articles = [b for b in blocks if b.inside and len(b.marks) == b.above]
+    if not any(b.inside and not b.outside for b in blocks) and is_main(articles):
+        for block in blocks:
+            if block.inside:
+                block.marks = block.marks[block.above:]
+    total = sum(len(b.text) for b in blocks)
+    for mark in sorted({m for b in blocks for m in b.marks}):
+        held = [b for b in blocks if mark in b.marks]
+        if sum(len(b.text) for b in held) > total / 2 and is_main(held):
+            for block in held:
+                block.marks = tuple(m for m in block.marks if m != mark)
+
+
 def blocks_of(html: str) -> list[Block]:
     """All blocks with text, in page order.  Unclosed and stray tags are tolerated."""
     blocks: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    open_tags: list[tuple[str, bool, int]] = []  # name, outside the article, article number
-    outside, inside, articles, links, at = False, 0, 0, 0, 0
+    # Name, marks of what is not the article, article number, marks around the article.
+    open_tags: list[tuple[str, tuple[int, ...], int, int]] = []
+    nowhere = ("", (), 0, 0)
+    place, articles, links, at = nowhere, 0, 0, 0
     page = _HIDDEN.sub(" ", html)
 
     def close_block() -> None:
@@ -94,7 +128,7 @@ def blocks_of(html: str) -> list[Block]:
             text = " ".join(unescape("".join(parts)).split())
             if text:
                 link = len(" ".join(unescape(" ".join(linked)).split()))
-                blocks.append(Block(text, link, inside, outside))
+                blocks.append(Block(text, link, place[2], place[1], place[3]))
             parts.clear()
             linked.clear()
 
@@ -119,18 +153,20 @@ def blocks_of(html: str) -> list[Block]:
             elif name not in VOID:
                 if name in ("p", "li", "dt", "dd", "option") and open_tags and open_tags[-1][0] == name:
                     open_tags.pop()
-                off = outside_now = bool(open_tags) and open_tags[-1][1]
-                number = open_tags[-1][2] if open_tags else 0
+                _, marks, number, above = open_tags[-1] if open_tags else nowhere
                 if name in ARTICLE and not number:
                     articles += 1
-                    number = articles
-                elif name not in ("html", "body"):
-                    off = outside_now or name in OUTSIDE or name == "header" and not number \
-                        or bool(tag[3]) and not OUTSIDE_NAMES.isdisjoint(_names(tag[3]))
-                open_tags.append((name, off, number))
-            outside, inside = (open_tags[-1][1], open_tags[-1][2]) if open_tags else (False, 0)
+                    number, marks = articles, () if name == "main" else marks
+                    above = len(marks)
+                elif name not in ("html", "body") and (
+                        name in OUTSIDE or name == "header" and not number
+                        or tag[3] and not OUTSIDE_NAMES.isdisjoint(_names(tag[3]))):
+                    marks += (tag.start(),)
+                open_tags.append((name, marks, number, above))
+            place = open_tags[-1] if open_tags else nowhere
     parts.append(page[at:])
     close_block()
+    _unwrap(blocks)
     return blocks
 
 

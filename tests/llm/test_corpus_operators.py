@@ -236,3 +236,15 @@ def test_article_keeps_sentences_with_links():
     page = f"<article><h1>Bridge</h1><p><a href=/a>By A. Writer</a></p><p>{linked}</p><p>See <a href=/b>the plans</a>.</p></article>"
     plain = "The town council met the builders of the new bridge on Monday and asked for a later date for it."
     assert main_text(page) == f"Bridge\n{plain}\nSee the plans."
+
+
+def test_wrappers_around_the_page_hide_nothing():
+    """The pages are made up for the test."""
+    story = "It was the best of times and it was the worst of times, as they say in the book of the city."
+    comments = f"<section class=comments><article><p>{story} No!</p></article></section>"
+    for inner in (f"<article><p>{story}</p></article>", f"<main><p>{story}</p></main>", f"<div><p>{story}</p></div>"):
+        for page in (f"<form>{inner}</form>", f'<div class="content has-sidebar">{inner}</div>',
+                     f'<form><div class="has-sidebar"><nav><a href=/>Home</a></nav>{inner}</div></form>'):
+            assert main_text(f"<body>{page}<footer>Imprint</footer></body>") == story
+    assert main_text(f"<article><p>{story}</p></article>{comments}") == story
+    assert main_text(f"<div><p>{story}</p></div>{comments}") == story
