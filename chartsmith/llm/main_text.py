@@ -170,8 +170,17 @@ def blocks_of(html: str) -> list[Block]:
     return blocks
 
 
-def _decide(block: Block, has_article: bool) -> bool | None:
-    """First pass: a block's label, or None while only its neighbours can tell."""
+def _stop_words(blocks: list[Block]) -> float:
+    """Share of stop words among all words of the blocks."""
+    words = [w for b in blocks for w in _WORD.findall(b.text.lower())]
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+
+
+def _decide(block: Block, has_article: bool, known_language: bool) -> bool | None:
+    """First pass: a block's label, or None while only its neighbours can tell.
+
+    In languages the stop words do not cover, length and links alone decide.
+    """
     if block.outside or has_article and not block.inside:
         return False
     size = len(block.text)
@@ -181,9 +190,8 @@ def _decide(block: Block, has_article: bool) -> bool | None:
         return False if block.linked > size / 2 or size > SHORT_CHARS else None
     if size < SHORT_CHARS:
         return None
-    words = _WORD.findall(block.text.lower())
-    density = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
-    if density >= HIGH_STOP_WORDS:
+    density = _stop_words([block])
+    if density >= HIGH_STOP_WORDS or not known_language:
         return True
     if density < LOW_STOP_WORDS:
         return False
@@ -198,8 +206,9 @@ def classify(blocks: list[Block]) -> None:
     equally near and differ.
     """
     has_article = any(b.inside and not b.outside for b in blocks)
+    known_language = has_article or _stop_words([b for b in blocks if b.prose and not b.outside]) >= LOW_STOP_WORDS
     for block in blocks:
-        block.good = _decide(block, has_article)
+        block.good = _decide(block, has_article, known_language)
     decided = [b.good for b in blocks]
     for i, block in enumerate(blocks):
         if decided[i] is None:

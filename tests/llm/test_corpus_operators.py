@@ -248,3 +248,13 @@ def test_wrappers_around_the_page_hide_nothing():
             assert main_text(f"<body>{page}<footer>Imprint</footer></body>") == story
     assert main_text(f"<article><p>{story}</p></article>{comments}") == story
     assert main_text(f"<div><p>{story}</p></div>{comments}") == story
+
+
+@pytest.mark.parametrize("story", [
+    "Городской совет встретился в понедельник со строителями нового моста и попросил их перенести открытие на весну.",
+    "Το δημοτικό συμβούλιο συναντήθηκε τη Δευτέρα με τους κατασκευαστές της νέας γέφυρας και ζήτησε νέα ημερομηνία.",
+    "市议会星期一会见了新桥的建设者，并要求他们把开放日期推迟到春天。" * 3,
+])
+def test_main_text_in_any_language(story):
+    """The pages are made up for the test."""
+    assert main_text(f"<div><a href=1>1</a> <a href=2>2</a></div><div><p>{story}</p><p>{story}</p></div>") == f"{story}\n{story}"
