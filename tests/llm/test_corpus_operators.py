@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from chartsmith.llm.exact_search import exact_top_k
 from chartsmith.llm.language_mix import fit_language_model, identify_languages
-from chartsmith.llm.licenses import scan_licenses
+from chartsmith.llm.licenses import scan_licenses, whole_texts
 from chartsmith.llm.main_text import main_text
 from chartsmith.llm.order_minhash import aligned_similarity, near_duplicates, shingles
 from chartsmith.llm.packing import pack_pieces, plan_sequences, tokenize_pieces
@@ -258,3 +258,17 @@ def test_wrappers_around_the_page_hide_nothing():
 def test_main_text_in_any_language(story):
     """The pages are made up for the test."""
     assert main_text(f"<div><a href=1>1</a> <a href=2>2</a></div><div><p>{story}</p><p>{story}</p></div>") == f"{story}\n{story}"
+
+
+def test_whole_licenses_and_their_versions(spark):
+    """The documents around the licence texts are made up for the test."""
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+              "Public License as published by the Free Software Foundation; either version {} of the License")
+    rows = {"GPL-2.0": notice.format(2), "GPL-3.0": notice.format(3)}
+    whole = {f"{name} whole": f"Copyright 2020 A. Writer\n\n{text}\nThe end." for name, (text,) in whole_texts().items()}
+    found = scan_licenses(spark.createDataFrame([*rows.items(), *whole.items()], "doc_id string, text string")).collect()
+    assert {r.doc_id for r in found} == {*rows, *whole} and len(found) == len(rows) + len(whole)
+    for r in found:
+        assert r.license == r.doc_id.removesuffix(" whole") and r.coverage > 0.97
+        if r.doc_id in whole:
+            assert r.end - r.start > 0.97 * len(whole_texts()[r.license][0].strip())
