@@ -1,11 +1,10 @@
 """Row numbering, positional pairing, block repetition, per-group top-k and previews.
 
 A gap-free global row number needs a total order, and a window ordered over the
-whole table would send every row to one task.  ``with_row_index`` instead numbers
-rows inside buckets and adds each bucket's offset, where a bucket is a
-non-decreasing function of the leading ordering column (an hour of a timestamp,
-a block of positions).  Rows of one bucket are sorted by one task, and only the
-small table of bucket sizes is ordered globally.
+whole table would send every row to one task.  ``with_row_index`` instead splits the
+rows into ranges of about equal size, at splitters that Spark samples from the whole
+ordering key.  Each range is sorted and numbered by one task, and only the sizes of the
+ranges are summed up in order.
 """
 
 from __future__ import annotations
@@ -15,62 +14,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartsmith.session import fresh_dir
 
-def with_row_index(df: DataFrame, order: Sequence[Column], bucket: Column,
-                   idx_col: str = "row_idx", sub_bucket: Column | None = None) -> DataFrame:
+# ``monotonically_increasing_id`` holds the partition above these bits, the row in it below.
+_ROW_BITS = 33
+
+
+def with_row_index(df: DataFrame, order: Sequence[str | Column], idx_col: str = "row_idx") -> DataFrame:
     """Add a 1-based, gap-free row number following ``order``.
 
-    ``order`` must identify each row (a total order) and ``bucket`` must never
-    decrease along it; both are the caller's promise.  With ``sub_bucket`` (also
-    non-decreasing along ``order`` within a bucket) rows are numbered inside
-    sub-buckets, sub-bucket offsets are summed inside each bucket, and only the
-    per-bucket totals are ordered globally, so even a bucket holding a large share
-    of the rows is numbered by many tasks.
+    ``order`` must tell rows apart: rows equal in all of it are numbered in any order, and
+    all by one task.  A value of the leading column that many rows share is split by the
+    columns after it.  The numbered rows are written to the shared folder once, so that all
+    later reads see the same numbers; an empty frame stays empty.
     """
-    keys = ["_bucket"] + (["_sub"] if sub_bucket is not None else [])
-    b = df.withColumn("_bucket", bucket)
-    if sub_bucket is not None:
-        b = b.withColumn("_sub", sub_bucket)
-    sizes = b.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    totals = sizes.groupBy("_bucket").agg(F.sum("_n").alias("_bucket_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", F.coalesce(F.sum("_bucket_n").over(before), F.lit(0))
-                            .alias("_offset"))
-    if sub_bucket is not None:
-        inner = Window.partitionBy("_bucket").orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = (sizes.withColumn("_inner", F.coalesce(F.sum("_n").over(inner), F.lit(0)))
-                   .join(offsets, "_bucket")
-                   .select(*keys, (F.col("_offset") + F.col("_inner")).alias("_offset")))
-    local = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    numbered = b.withColumn("_local", local)
-    return (numbered.join(offsets, keys)
-            .withColumn(idx_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop(*keys, "_offset", "_local"))
-
-
-def position_block(position: Column, block: int = 1 << 20) -> Column:
-    """Bucket for ordering by a unique integer position: blocks of ``block`` positions."""
-    return F.floor(position / block)
-
-
-def zip_by_position(left: DataFrame, right: DataFrame,
-                    left_order: Sequence[Column], right_order: Sequence[Column],
-                    left_bucket: Column, right_bucket: Column,
-                    idx_col: str = "idx") -> DataFrame:
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "row-index")
+    (df.repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("_at", F.monotonically_increasing_id()).write.parquet(path))
+    placed = spark.read.parquet(path).withColumn("_range", F.shiftright("_at", _ROW_BITS))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range, of which there are at most as many as shuffle partitions.
+    offsets = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.col("_at").bitwiseAND((1 << _ROW_BITS) - 1)
+    return (placed.join(F.broadcast(offsets), "_range")
+            .withColumn(idx_col, F.col("_offset") + within + 1).select(*df.columns, idx_col))
+
+
+def zip_by_position(left: DataFrame, right: DataFrame, left_order: Sequence[str | Column],
+                    right_order: Sequence[str | Column], idx_col: str = "idx") -> DataFrame:
     """Pair the i-th row of each side; the longer side is cut to the shorter length."""
-    a = with_row_index(left, left_order, left_bucket, idx_col)
-    b = with_row_index(right, right_order, right_bucket, idx_col)
-    return a.join(b, idx_col, "inner")
+    a = with_row_index(left, left_order, idx_col)
+    return a.join(with_row_index(right, right_order, idx_col), idx_col, "inner")
 
 
-def repeat_rows(df: DataFrame, order: Sequence[Column], bucket: Column, n: int,
-                ordinal_col: str = "ordinal") -> DataFrame:
+def repeat_rows(df: DataFrame, order: Sequence[str | Column], n: int, ordinal_col: str = "ordinal") -> DataFrame:
     """Repeat each row ``n`` times in blocks (A, B -> A x n, B x n).
 
     ``ordinal`` = position_in_list * n + copy + 1 with a 0-based position in ``order``.
     ``n`` of 0 or less gives no rows.
     """
-    numbered = with_row_index(df, order, bucket, "_pos")
+    numbered = with_row_index(df, order, "_pos")
     copies = F.array_repeat(F.lit(0), F.lit(max(n, 0)))
     return (numbered.select("*", F.posexplode(copies).alias("_copy", "_zero"))
             .withColumn(ordinal_col, ((F.col("_pos") - 1) * n + F.col("_copy") + 1).cast("bigint"))

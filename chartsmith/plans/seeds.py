@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chartsmith.contract import SEARCH_URL_PREFIX, SEARCH_URL_SUFFIX
 from chartsmith.functions.text import collapse_spaces, percent_encode, trim_spaces
-from chartsmith.operators.ordering import position_block, repeat_rows, zip_by_position
+from chartsmith.operators.ordering import repeat_rows, zip_by_position
 from chartsmith.sources.tables import read_table
 
 
@@ -69,8 +69,7 @@ def zip_seeds_with_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the i-th seed artist with the i-th market code, cutting the longer list."""
     seeds = read_table(spark, data_dir, "seed_artists").select("artist_pos", "name")
     markets = read_table(spark, data_dir, "market_codes").select("market_pos", "country_code")
-    zipped = zip_by_position(seeds, markets, [F.col("artist_pos")], [F.col("market_pos")],
-                             position_block(F.col("artist_pos")), position_block(F.col("market_pos")))
+    zipped = zip_by_position(seeds, markets, ["artist_pos"], ["market_pos"])
     return zipped.select("idx", "artist_pos", "name", "country_code")
 
 
@@ -80,5 +79,5 @@ MARKET_REPEATS = 50
 def repeat_market_codes(spark: SparkSession, data_dir: str, n: int = MARKET_REPEATS) -> DataFrame:
     """Market codes in list order, each repeated ``n`` times in a block."""
     markets = read_table(spark, data_dir, "market_codes")
-    out = repeat_rows(markets, [F.col("market_pos")], position_block(F.col("market_pos")), n)
+    out = repeat_rows(markets, ["market_pos"], n)
     return out.select("ordinal", "market_pos", "country_code")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartsmith.functions.keys import composite_key
-from chartsmith.functions.time import utc_hour
 from chartsmith.operators.dedupe import latest_per_key
 from chartsmith.operators.ordering import with_row_index
 from chartsmith.operators.quality import column_violations
@@ -61,16 +60,12 @@ def flatten_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def flattened_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free index over all entries ordered by fetch time, call id and position.
 
-    Entries are numbered per fetch instant; instant offsets are summed within each
-    UTC hour and hour offsets across hours, so no task sees more than one instant's
-    entries or one hour's instants.
+    The entries are staged first, because the order is sampled before they are sorted.
     """
     entries = R.response_entries(read_table(spark, data_dir, "track_responses")).select(
         "fetched_at", "response_id", "track_pos", "id_song")
     entries = stage(spark, entries, fresh_dir(spark, "numbered-entries"))
-    order = [F.col("fetched_at"), F.col("response_id"), F.col("track_pos")]
-    numbered = with_row_index(entries, order, utc_hour(F.col("fetched_at")),
-                              sub_bucket=F.col("fetched_at"))
+    numbered = with_row_index(entries, ["fetched_at", "response_id", "track_pos"])
     return numbered.select("row_idx", "response_id", "track_pos", "id_song")
 
 
@@ -191,8 +186,7 @@ def positional_market_labels(spark: SparkSession, data_dir: str,
     n_artists = chosen.select(F.count_distinct("artist_id")).scalar()
 
     entries = R.track_entries(chosen).join(markets.select("country_code", "m_idx"), "country_code")
-    numbered = with_row_index(entries, [F.col("m_idx"), F.col("artist_id"), F.col("track_pos")],
-                              F.col("m_idx"))
+    numbered = with_row_index(entries, ["m_idx", "artist_id", "track_pos"])
     slot = F.floor((F.col("row_idx") - 1) / (n_artists * TRACKS_PER_RESPONSE))
     labelled = numbered.withColumn("_slot", slot).join(
         markets.select(F.col("m_idx").alias("_slot"), F.col("country_code").alias("positional_code")),

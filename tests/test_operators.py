@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from chartsmith.operators.fuzzy import edit_distance_join
 from chartsmith.operators.graph import connected_components, pagerank
 from chartsmith.operators.nested import with_elements
-from chartsmith.operators.ordering import (competition_rank, position_block, repeat_rows, top_k_per_group,
-                                           with_row_index, zip_by_position)
+from chartsmith.operators.ordering import (competition_rank, repeat_rows, top_k_per_group, with_row_index,
+                                           zip_by_position)
 from chartsmith.operators.quality import (GateError, column_violations, distinct_count, key_conflicts,
                                           require_non_empty, require_unique, row_count)
 from chartsmith.operators.runs import consecutive_day_runs, sessionize
@@ -36,24 +36,37 @@ def levenshtein(a: str, b: str) -> int:
 @given(st.lists(st.integers(0, 40), min_size=0, max_size=60, unique=True), st.integers(1, 7))
 def test_row_index_is_gap_free_in_order(spark, keys, partitions):
     df = spark.createDataFrame([(k, k % 5) for k in keys], "k int, g int").repartition(partitions)
-    rows = with_row_index(df, [F.col("k")], F.floor(F.col("k") / 7)).collect()
+    rows = with_row_index(df, ["k"]).collect()
     assert sorted((r.row_idx, r.k) for r in rows) == list(enumerate(sorted(keys), 1))
-    two_level = with_row_index(df, [F.col("k")], F.floor(F.col("k") / 20), sub_bucket=F.floor(F.col("k") / 3))
-    assert sorted((r.row_idx, r.k) for r in two_level.collect()) == list(enumerate(sorted(keys), 1))
+
+
+def test_row_index_splits_a_value_that_most_rows_share(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(77).alias("hot"),
+                                    F.hash("id").alias("tie"), "id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small ranges would be joined
+    try:
+        numbered = with_row_index(df, ["hot", F.col("tie").desc(), "id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = numbered.select("row_idx", "hot", "tie", "id").collect()
+    expected = sorted(rows, key=lambda r: (r.hot, -r.tie, r.id))
+    assert [r.row_idx for r in expected] == list(range(1, 20_001))
+    # The hot value alone would fill one range; sampled splitters keep the ranges alike.
+    sizes = [spark.read.parquet(path).count() for path in set(numbered.inputFiles())]
+    assert len(sizes) > 1 and max(sizes) < 10_000
 
 
 def test_zip_cuts_the_longer_side(spark):
     left = spark.createDataFrame([(p, f"a{p}") for p in [5, 1, 9, 3]], "p long, name string")
     right = spark.createDataFrame([(0, "AR"), (1, "BR")], "q int, cc string")
-    out = zip_by_position(left, right, [F.col("p")], [F.col("q")], position_block(F.col("p")),
-                          position_block(F.col("q"))).orderBy("idx").collect()
+    out = zip_by_position(left, right, ["p"], ["q"]).orderBy("idx").collect()
     assert [(r.idx, r.p, r.cc) for r in out] == [(1, 1, "AR"), (2, 3, "BR")]
 
 
 @pytest.mark.parametrize("n", [-1, 0, 1, 3])
 def test_repeat_rows_blocks(spark, n):
     df = spark.createDataFrame([(2, "BR"), (0, "AR")], "pos int, cc string")
-    out = repeat_rows(df, [F.col("pos")], position_block(F.col("pos")), n).orderBy("ordinal").collect()
+    out = repeat_rows(df, ["pos"], n).orderBy("ordinal").collect()
     expected = [(i + 1, c) for i, c in enumerate(["AR"] * max(n, 0) + ["BR"] * max(n, 0))]
     assert [(r.ordinal, r.cc) for r in out] == expected
 

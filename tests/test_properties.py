@@ -59,13 +59,9 @@ def test_positional_labels_agree_only_on_full_responses(spark, scratch):
     assert (labels[39].carried_code, labels[39].positional_code) == ("GB", "US")
 
 
-def test_row_index_never_orders_the_whole_table_in_one_task(spark):
-    df = spark.range(1000).withColumn("t", F.col("id") * 7)
+def test_row_index_only_orders_the_sizes_of_ranges_in_one_task(spark):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        with_row_index(df, [F.col("t")], F.floor(F.col("t") / 500)).explain()
+        with_row_index(spark.range(1000), ["id"]).explain()
     plan = out.getvalue()
-    # Only the per-bucket totals are ordered in a single partition; rows are
-    # exchanged by bucket.
-    assert plan.count("SinglePartition") == 1
-    assert "hashpartitioning(_bucket" in plan
+    assert plan.count("SinglePartition") == 1 and plan.count("hashpartitioning(_range") == 1
