@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 
 from chartsmith.llm.exact_search import exact_top_k
 from chartsmith.llm.language_mix import fit_language_model, identify_languages
+from chartsmith.llm.lexical_search import rank_documents
 from chartsmith.llm.licenses import scan_licenses
 from chartsmith.llm.main_text import extract_main_text
 from chartsmith.llm.order_minhash import near_duplicates
 from chartsmith.llm.packing import pack_pieces, tokenize_pieces
+from chartsmith.llm.personal_data import BASE_KINDS, find_personal_data, span_list, spans_of
 from chartsmith.llm.prefix_hashes import fingerprint_neighbours
 from chartsmith.llm.quality import fit_quality_model, score_quality
 from chartsmith.llm.repeated_text import remove_repeats
 from chartsmith.llm.source_mix import mix_sources, word_count
+from chartsmith.llm.spelling import spelling_variants
 
 QUALITY_THRESHOLD = 0.3
 
@@ -92,3 +95,21 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near-duplicates of every document."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+    counts = [F.size(spans_of("spans", kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list("spans", BASE_KINDS), 256).alias("base_sha256"),
+                        span_list("spans").alias("spans"))
+
+
+def word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word of the documents with its usual spelling."""
+    return spelling_variants(_table(spark, data_dir, "documents"))
