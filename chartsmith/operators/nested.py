@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,29 +35,59 @@ def with_decoded(df: DataFrame, decoded: Column, name: str) -> DataFrame:
 
 
 DOCUMENT = "document"
+CHECKSUM = "checksum of the whole text"
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
 
-def parse_document(text: Column, schema: T.DataType) -> Column:
-    """Decode one whole JSON text into a struct with the fields ``document`` and ``_corrupt``.
+def _closed_by_checksum(text: Column, schema: T.StructType | T.StringType) -> Column:
+    """The text and a checksum of it, decoded as the two elements of an array in an object.
 
-    The text is read as the value of an enclosing object, so that anything after its end
-    makes it invalid instead of being ignored, and a bare number or list is told from an
-    object.  ``_corrupt`` is filled when the text is invalid or some value does not fit.
+    Anything but one whole JSON value moves the checksum from the second place or makes the
+    text invalid: a text cannot hold its own checksum.
     """
-    enclosing = T.StructType([T.StructField(DOCUMENT, schema),
-                              T.StructField(CORRUPT_FIELD, T.StringType())])
-    whole = F.concat(F.lit(f'{{"{DOCUMENT}":'), text, F.lit("}"))
+    checksum = F.xxhash64(text).cast("string")
+    if isinstance(schema, T.StructType):
+        schema = T.StructType([*schema.fields, T.StructField(CHECKSUM, T.StringType())])
+        checksum = F.concat(F.lit(f'{{"{CHECKSUM}":"'), checksum, F.lit('"}'))
+    else:
+        checksum = F.concat(F.lit('"'), checksum, F.lit('"'))
+    enclosing = T.StructType([T.StructField(DOCUMENT, T.ArrayType(schema)), T.StructField(CORRUPT_FIELD, T.StringType())])
+    whole = F.concat(F.lit(f'{{"{DOCUMENT}":['), text, F.lit(","), checksum, F.lit("]}"))
     return F.from_json(whole, enclosing, {"columnNameOfCorruptRecord": CORRUPT_FIELD,
                                           "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
 
 
+def _is_whole(parsed: Column, text: Column, schema: T.StructType | T.StringType) -> Column:
+    """Whether ``_closed_by_checksum`` found exactly one valid value."""
+    last = F.get(parsed.getField(DOCUMENT), F.lit(1))
+    checksum = last.getField(CHECKSUM) if isinstance(schema, T.StructType) else last
+    return (F.size(parsed.getField(DOCUMENT)) == 2) & (checksum == F.xxhash64(text).cast("string"))
+
+
+def with_document(df: DataFrame, text: str, schema: T.StructType, document_col: str) -> DataFrame:
+    """Decode the JSON text in column ``text`` once as column ``document_col``.
+
+    The document is NULL when the text is not exactly one valid JSON value: trailing text,
+    surplus brackets and further values are not ignored.  Values that do not fit ``schema``
+    are NULL, and then the new column ``_misfit`` is true.
+    """
+    df = with_decoded(df, _closed_by_checksum(F.col(text), schema), "_parsed")
+    document = F.get(F.col("_parsed").getField(DOCUMENT), F.lit(0))
+    return (df.withColumn(document_col, F.when(_is_whole(F.col("_parsed"), F.col(text), schema), document))
+            .withColumn("_misfit", F.col("_parsed").getField(CORRUPT_FIELD).isNotNull()).drop("_parsed"))
+
+
 def with_elements(df: DataFrame, text: str, array_field: str, element: T.StructType,
                   elements_col: str, outcome_col: str) -> DataFrame:
     """Decode the array ``array_field`` of the JSON object in column ``text``.
 
     Adds the typed elements (NULL without a readable array) and the outcome:
 
-    * ``malformed`` - NULL or not valid JSON;
+    * ``malformed`` - NULL or not exactly one valid JSON value;
     * ``no_array``  - valid JSON without the expected array;
     * ``bad_value`` - the array is there but some value has the wrong type or overflows;
     * ``ok``        - everything fits the schema.
@@ -67,24 +99,22 @@ def with_elements(df: DataFrame, text: str, array_field: str, element: T.StructT
     def holding(kind: T.DataType) -> T.StructType:
         return T.StructType([T.StructField(array_field, T.ArrayType(kind))])
 
-    def array_of(parsed: Column) -> Column:
-        return parsed.getField(DOCUMENT).getField(array_field)
-
-    typed, single = F.col("_typed"), F.col("_single")
-    df = with_decoded(df, parse_document(F.col(text), holding(element)), "_typed")
-    unread = array_of(typed).isNull() & typed.getField(CORRUPT_FIELD).isNotNull()
-    one_by_one = F.transform(array_of(parse_document(F.col(text), holding(T.StringType()))),
-                             lambda e: F.from_json(e, element))
-    df = with_decoded(df, F.when(unread, one_by_one), "_single")
-    is_json = parse_document(F.col(text), T.StringType()).getField(DOCUMENT).isNotNull()
-    outcome = (F.when(typed.isNull(), "malformed")
+    def again(kind: T.StructType | T.StringType, use: Callable[[Column], Column]) -> Column:
+        return bound(_closed_by_checksum(F.col(text), kind), lambda parsed: F.when(_is_whole(parsed, F.col(text), kind), use(parsed)))
+
+    df = with_document(df, text, holding(element), "_document")
+    typed = F.col("_document").getField(array_field)
+    # NULL for all texts that fit, so only odd ones are read again.
+    single = F.when(typed.isNull() & F.col("_misfit"), again(holding(T.StringType()), lambda parsed: F.transform(
+        parsed.getField(DOCUMENT)[0].getField(array_field), lambda e: F.from_json(e, element))))
+    is_json = again(T.StringType(), lambda _: F.lit(True))
+    outcome = (F.when(F.col(text).isNull(), "malformed")
+               .when(typed.isNotNull(), F.when(F.col("_misfit"), "bad_value").otherwise("ok"))
                .when(single.isNotNull(), "bad_value")
-               .when(unread, F.when(is_json, "no_array").otherwise("malformed"))
-               .when(array_of(typed).isNull(), "no_array")
-               .when(typed.getField(CORRUPT_FIELD).isNotNull(), "bad_value")
-               .otherwise("ok"))
-    return (df.withColumn(outcome_col, outcome)
-            .withColumn(elements_col, F.coalesce(array_of(typed), single)).drop("_typed", "_single"))
+               .when(F.col("_document").isNotNull() | is_json, "no_array")
+               .otherwise("malformed"))
+    return (df.withColumn(outcome_col, outcome).withColumn(elements_col, F.coalesce(typed, single))
+            .drop("_document", "_misfit"))
 
 
 def flatten_records(df: DataFrame, array_col: str | Column, pos_col: str = "pos",

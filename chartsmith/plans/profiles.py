@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartsmith.operators.nested import parse_document, with_decoded
+from chartsmith.operators.nested import with_document
 from chartsmith.operators.ordering import top_k_per_group
 from chartsmith.plans import responses as R
 from chartsmith.plans.catalog import latest_versions
@@ -32,16 +32,6 @@ def _distinct_calls(spark: SparkSession, data_dir: str, reduced: Column, name: s
         ["response_id"])
 
 
-def approx_distinct_tracks_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct track ids per market, counted exactly.
-
-    Bodies are decoded once; pairs of market and track are made distinct within each task
-    before they are shuffled, so a popular track costs one small row per task.
-    """
-    pairs = _entries(spark, data_dir).select("country_code", "id_song").distinct()
-    return pairs.groupBy("country_code").agg(F.count("id_song").alias("tracks")).where("tracks > 0")
-
-
 QUANTILE_ACCURACY = 10_000
 
 
@@ -73,22 +63,28 @@ def first_seen_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.col("first.country_code").alias("first_market"), "responses", "markets")
 
 
-RAW_TRACKS = T.StructType([T.StructField("tracks", T.ArrayType(T.StringType()))])
+def _tracks_of(element: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("tracks", T.ArrayType(element))])
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each set of top-level field names among landed track objects.
 
     Each response is reduced to the field names of its tracks before copies are removed.
+    Lists with an entry that is no object are read again as variants, which tell an object
+    from a string that looks like one.
     """
     calls = read_table(spark, data_dir, "track_responses").where("status = 200")
-    calls = with_decoded(calls, parse_document(F.col("body"), RAW_TRACKS), "_p")
-    entries = F.col("_p.document.tracks")
-    names = F.transform(entries, lambda e: F.array_sort(F.array_distinct(F.json_object_keys(e))))
+    objects = T.MapType(T.StringType(), T.StringType())
+    calls = with_document(calls, "body", _tracks_of(objects), "_document")
+    calls = calls.withColumn("_odd", F.when(F.col("_misfit") & F.col("_document.tracks").isNull(), F.col("body")))
+    calls = with_document(calls, "_odd", _tracks_of(T.VariantType()), "_variants")
+    single = F.transform("_variants.tracks", lambda e: F.map_keys(F.try_variant_get(e, "$", "map<string, variant>")))
+    names = F.coalesce(F.transform("_document.tracks", F.map_keys), single)
     shapes = (calls.select("response_id", "fetched_at", names.alias("shapes"))
               .dropDuplicates(["response_id"])
-              .select("fetched_at", F.explode("shapes").alias("fields")))
-    return shapes.where(F.col("fields").isNotNull()).groupBy("fields").agg(
+              .select("fetched_at", F.explode("shapes").alias("fields")).where(F.col("fields").isNotNull()))
+    return shapes.groupBy(F.array_sort(F.array_distinct("fields")).alias("fields")).agg(
         F.count(F.lit(1)).alias("entries"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"))

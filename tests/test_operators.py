@@ -195,6 +195,14 @@ BODIES = {
     'null': "no_array",
     '{"tracks":["x"]}': "bad_value",
     '{"tracks":[]} and more': "malformed",
+    '{"tracks":[]}} x': "malformed",
+    '{"tracks":[]},"x":1': "malformed",
+    '{"tracks":[]}]': "malformed",
+    '{"tracks":[]}]}': "malformed",
+    '{"tracks":[]}],"x":[1': "malformed",
+    '{"tracks":[]},{"tracks":[]}': "malformed",
+    '{"tracks":[]}, ': "malformed",
+    '"tracks"] x': "malformed",
     "{'tracks':[]}": "malformed",
     '': "malformed",
 }

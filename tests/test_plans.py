@@ -41,5 +41,5 @@ def test_latest_choices_limit_groups_before_the_shuffle(spark, sf001):
 
 def test_snapshot_decodes_each_body_once(spark, sf001):
     plan = _plan(R.build_snapshot(read_table(spark, sf001, "track_responses")))
-    # The readings of single elements stand in a CASE that only odd bodies enter.
+    # Odd bodies are read again in a CASE that others never enter.
     assert plan.count("explode(array(from_json(") == 1

@@ -8,7 +8,7 @@ import pytest
 
 import compare
 from conftest import data_root
-from chartsmith.plans import catalog, charts, loads, monitoring, network, profiles, publishing
+from chartsmith.plans import catalog, charts, loads, monitoring, network, profiles, reach, publishing
 from chartsmith.plans import refresh, search, seeds
 from chartsmith.plans import snapshot_reports as reports
 from chartsmith.plans import sql
@@ -121,13 +121,14 @@ def test_matches_reference_sql_on_odd_rows(spark, job, sql_name):
 
 
 def test_every_reference_file_is_used():
-    assert set(sql.available()) == {c[1] for c in CASES} | {"exact_distinct_tracks_per_market"}
+    assert set(sql.available()) == {c[1] for c in CASES} | {"exact_distinct_tracks_per_market",
+                                                          "exact_rolling_distinct_tracks"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_distinct_estimates_within_tolerance(spark, scale):
     data_dir = os.path.join(data_root(), scale)
-    got = {r.country_code: r.tracks for r in profiles.approx_distinct_tracks_per_market(spark, data_dir).collect()}
+    got = {r.country_code: r.tracks for r in reach.approx_distinct_tracks_per_market(spark, data_dir).collect()}
     exact = dict(compare.duck_rows(data_dir, sql.load("exact_distinct_tracks_per_market"),
                                    ["country_code", "tracks"]))
     assert got.keys() == exact.keys()
