@@ -12,14 +12,16 @@ with the same run time finds its answers there, calls nothing twice and loads th
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from chartsmith.contract import WAREHOUSE_NAMES
+from chartsmith.functions.time import utc_date
 from chartsmith.operators.dedupe import latest_per_key
+from chartsmith.operators.ordering import top_k_per_group
 from chartsmith.plans.loads import load_snapshot, read_snapshot
 from chartsmith.plans.responses import parse_track_responses, usable
 from chartsmith.plans.search import (latest_search_per_name, parse_searches, request_grid,
@@ -28,6 +30,7 @@ from chartsmith.plans.search import (latest_search_per_name, parse_searches, req
 from chartsmith.plans.seeds import search_url
 from chartsmith.session import fresh_dir
 from chartsmith.sources.fetch import Transport, fetch_responses, land_responses
+from chartsmith.sources.retries import RetryPolicy, fetch_with_retries
 from chartsmith.sources.tables import read_table
 
 Caller = Callable[[DataFrame], DataFrame]
@@ -56,14 +59,15 @@ def replay_tracks(responses: DataFrame) -> Caller:
     return call
 
 
-def land_calls(spark: SparkSession, requests: DataFrame, caller: Caller, path: str) -> DataFrame:
+def land_calls(spark: SparkSession, requests: DataFrame, caller: Caller, path: str,
+               key: Sequence[str] = ("call_id",), answer: Sequence[str] = ("status", "body")) -> DataFrame:
     """Land the answer to every request that ``path`` does not hold yet; read them all back.
 
-    ``call_id`` tells requests apart; each answer also gets its landing time.
+    ``key`` tells requests apart; each answer also gets its landing time.
     """
-    columns = [*requests.columns, "status", "body"]
+    columns = [*requests.columns, *answer]
     try:
-        requests = requests.join(spark.read.parquet(path).select("call_id"), "call_id", "left_anti")
+        requests = requests.join(spark.read.parquet(path).select(*key), [*key], "left_anti")
     except AnalysisException:  # the first attempt of this run
         pass
     answers = caller(requests).select(*columns, F.current_timestamp().alias("landed_at"))
@@ -134,3 +138,43 @@ def seeds_to_snapshot_load(spark: SparkSession, data_dir: str, folder: str | Non
         replay_tracks(read_table(spark, data_dir, "track_responses")),
         folder or fresh_dir(spark, "refresh"), run_time, allow_empty=True)
     return loaded.select(*WAREHOUSE_NAMES)
+
+
+REQUEST_KEY = ["process_date", "artist_id", "country_code"]
+
+
+def recorded_calls(responses: DataFrame, max_calls: int) -> DataFrame:
+    """Each request of the landed ``responses`` with the answers it got that day, in order.
+
+    Only as many answers are kept as a request may be called.
+    """
+    calls = responses.withColumn("process_date", utc_date(F.col("fetched_at"))).dropDuplicates(["response_id"])
+    first = top_k_per_group(calls, REQUEST_KEY, [F.col("fetched_at"), F.col("response_id")], max_calls, "nth")
+    answers = F.array_sort(F.collect_list(F.struct("nth", "response_id", "status", "body")))
+    return first.groupBy(*REQUEST_KEY).agg(answers.alias("recorded"))
+
+
+def answer_as_recorded(request: dict, calls: int) -> tuple:
+    """The answer the request got at this call, or its last one when it was called less often."""
+    recorded = request["recorded"]
+    answer = recorded[min(calls, len(recorded) - 1)]
+    return answer["status"], answer["response_id"], answer["body"]
+
+
+def top_tracks_fetch_with_retries(spark: SparkSession, data_dir: str, path: str | None = None, parallelism: int = 8,
+                                  policy: RetryPolicy = RetryPolicy(first_wait=0)) -> DataFrame:
+    """Fetch every artist's top tracks per market and day through rejections and timeouts.
+
+    The landed responses answer in place of the API, so that retries can be rehearsed on real
+    rejections.  Answers land at ``path`` once; a run repeated after a crash calls only for
+    those still missing.
+    """
+    requests = recorded_calls(read_table(spark, data_dir, "track_responses"), policy.max_calls)
+
+    def caller(missing: DataFrame) -> DataFrame:
+        return fetch_with_retries(missing, answer_as_recorded, parallelism, policy,
+                                  "status INT, response_id BIGINT, body STRING")
+
+    answers = ["attempts", "response_id", "status", "body"]
+    landed = land_calls(spark, requests, caller, path or fresh_dir(spark, "retried-tracks"), REQUEST_KEY, answers)
+    return landed.select(*REQUEST_KEY, *answers)

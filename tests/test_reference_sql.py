@@ -88,6 +88,7 @@ CASES = [
     (publishing.chart_reporting_table, "chart_reporting_table"),
     (network.watchlist_candidates, "watchlist_candidates"),
     (refresh.seeds_to_snapshot_load, "seeds_to_snapshot_load"),
+    (refresh.top_tracks_fetch_with_retries, "top_tracks_fetch_with_retries"),
 ]
 
 # The odd copy of the tables holds NULLs, repeated rows and repeated keys.
@@ -97,7 +98,7 @@ ODD_CASES = [c for c in CASES if c[1] in {
     "unresolved_artist_names", "artist_id_resolution", "track_payload_parse", "retry_recovery",
     "collaboration_pairs", "catalog_artist_latest", "history_merge_upsert",
     "weekday_popularity", "weekly_market_chart", "chart_reporting_table", "watchlist_candidates",
-    "seeds_to_snapshot_load", "landing_schema_drift", "genre_market_share"}]
+    "seeds_to_snapshot_load", "top_tracks_fetch_with_retries", "landing_schema_drift", "genre_market_share"}]
 
 
 def _check(spark, data_dir, job, sql_name):
