@@ -225,14 +225,12 @@ def history_merge_upsert(spark: SparkSession, data_dir: str, table: str | None =
     return merge_day_into(spark, table, root, batch).select(*MERGED_NAMES)
 
 
-def history_clustered_write(spark: SparkSession, data_dir: str, table: str | None = None,
-                            buckets: int = 8) -> DataFrame:
+def history_clustered_write(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Store the history bucketed by artist and sorted by load time and market."""
     path = fresh_dir(spark, "history-clustered")
     table = table or "history_clustered_" + path.rsplit("-", 1)[-1]
     history = read_table(spark, data_dir, "song_history")
-    return write_clustered(spark, history, table, path, "artist", ["timestamp_", "country_code"],
-                           buckets).select(*WAREHOUSE_NAMES)
+    return write_clustered(spark, history, table, path, "artist", ["timestamp_", "country_code"]).select(*WAREHOUSE_NAMES)
 
 
 def bulk_csv_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:

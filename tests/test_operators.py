@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from chartsmith.operators.fuzzy import edit_distance_join
+from chartsmith.operators.fuzzy import edit_distance_join, rare_segments
 from chartsmith.operators.graph import connected_components, pagerank
 from chartsmith.operators.nested import with_elements
 from chartsmith.operators.ordering import (competition_rank, repeat_rows, top_k_per_group, with_row_index,
@@ -116,8 +116,16 @@ def test_consecutive_day_runs(spark):
 def test_edit_distance_join_finds_every_close_pair(spark):
     rng = random.Random(3)
     alphabet = "abcé "
-    words = ["", "a", "ab", "ba", "abc"] + ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9)))
-                                          for _ in range(60)]
+    words = ["", "a", "ab", "ba", "abc", "abc"] + ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9)))
+                                                 for _ in range(60)]
+    # Longer texts, each with a few edits of another one.
+    for base in ["".join(rng.choice(alphabet) for _ in range(rng.randint(9, 30))) for _ in range(12)]:
+        for edits in (0, 1, 2, 3):
+            word = list(base)
+            for _ in range(edits):
+                at = rng.randrange(len(word))
+                word[at:at + rng.randint(0, 1)] = rng.choices(alphabet, k=rng.randint(0, 1))
+            words.append("".join(word))
     left = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "li int, l string")
     right = spark.createDataFrame([(i, w) for i, w in enumerate(words)], "ri int, r string")
     got = {(r.li, r.ri, r.distance) for r in edit_distance_join(left, right, "l", "r", 2).collect()}
@@ -126,6 +134,18 @@ def test_edit_distance_join_finds_every_close_pair(spark):
     assert got == expected
 
 
+def test_texts_that_begin_alike_do_not_meet_in_one_key(spark):
+    rng = random.Random(6)
+    ends = {"".join(rng.choices("abcdefghijklmnop", k=9)) for _ in range(3000)}
+    names = [f"various artists - {e}" for e in ends]
+    keys = rare_segments(spark.createDataFrame([(n,) for n in names], "r string"), "r", 2)
+    assert keys.groupBy("_l", "_i", "_seg").count().agg(F.max("count")).first()[0] < 30
+    typed = [n[:5] + "x" + n[6:-1] for n in names[:40]]
+    found = edit_distance_join(spark.createDataFrame([(n,) for n in typed], "l string"),
+                               spark.createDataFrame([(n,) for n in names], "r string"), "l", "r", 2)
+    assert {(r.l, r.r) for r in found.collect()} == {(t, n) for t in typed for n in names if n[-9:-7] in t and levenshtein(t, n) <= 2}
+
+
 def test_connected_components_match_union_find(spark):
     rng = random.Random(11)
     nodes = [f"n{i:02d}" for i in range(40)]

@@ -45,6 +45,25 @@ def test_clustered_table_keeps_rows_and_layout(spark, scratch):
     assert info["Sort Columns"] == "[`timestamp_`, `country_code`]"
 
 
+def test_a_popular_key_is_written_as_several_sorted_files(spark, scratch):
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, 'hot', concat('a', id % 50)) as artist", "(id * 7919) % 6000 as at")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small ranges would be joined
+    try:
+        back = write_clustered(spark, rows, "hot_test", scratch, "artist", ["at"], rows_per_bucket=500)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
+    info = {r.col_name: r.data_type for r in spark.sql("DESCRIBE TABLE EXTENDED hot_test").collect()}
+    assert info["Num Buckets"] == "12"
+    spans = []
+    for path in glob.glob(scratch.removeprefix("file:") + "/part-*"):
+        read = [tuple(r) for r in spark.read.parquet(path).collect()]
+        assert [at for _, at in read] == sorted(at for _, at in read)
+        spans += [(min(own), max(own), len(own)) for own in [[at for name, at in read if name == "hot"]] if own]
+    assert len(spans) > 1 and max(n for *_, n in spans) < 2000
+    assert all(a[1] < b[0] for a, b in zip(sorted(spans), sorted(spans)[1:]))
+
+
 def test_replace_table_swaps_versions(spark, scratch):
     one = spark.createDataFrame([(1, "a")], "k int, v string")
     two = spark.createDataFrame([(1, "b"), (2, "c")], "k int, v string")
