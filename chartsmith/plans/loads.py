@@ -107,8 +107,15 @@ def load_snapshot(spark: SparkSession, responses: DataFrame, target: str,
     the quarantine instead of failing (incremental runs see such batches), and a date
     left without rows is emptied in the target too.
     """
+    processed = [r[0] for r in responses.select(utc_date(F.col("fetched_at"))).distinct().collect()]
+    return load_parsed(spark, R.parse_track_responses(responses), target, processed, staging, allow_empty)
+
+
+def load_parsed(spark: SparkSession, parsed: DataFrame, target: str, processed: list[dt.date],
+                staging: str | None = None, allow_empty: bool = False) -> list[dt.date]:
+    """``load_snapshot`` for responses that are decoded already; ``processed`` are their dates."""
     staging = staging or fresh_dir(spark, "snapshot-staging")
-    staged = stage(spark, staged_rows(R.parse_track_responses(responses)), f"{staging}/rows")
+    staged = stage(spark, staged_rows(parsed), f"{staging}/rows")
 
     snapshot = R.snapshot_rows(staged.where(F.col("track_pos").isNotNull()))
     dates = check_snapshot(staged, allow_empty)
@@ -116,7 +123,6 @@ def load_snapshot(spark: SparkSession, responses: DataFrame, target: str,
     quarantine = staged.where(F.col("reason").isNotNull()).select(
         "process_date", "response_id", "track_pos", "reason", "artist_id", "country_code",
         "fetched_at")
-    processed = [r[0] for r in responses.select(utc_date(F.col("fetched_at"))).distinct().collect()]
     replace_whole_partitions(quarantine, quarantine_path(target), "process_date", processed)
     ensure_target(spark, target, SNAPSHOT_DDL, ["process_date"])
     replace_whole_partitions(snapshot.select(*SNAPSHOT_NAMES), target, "process_date",

@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartsmith.plans.loads import load_snapshot, read_snapshot
+from chartsmith.plans.loads import read_snapshot
 from chartsmith.session import fresh_dir
 from chartsmith.sources.tables import table_path
-from chartsmith.streaming.landing import (RESPONSE_NAMES, read_landing, response_stream,
-                                          run_landing_stream)
+from chartsmith.streaming.landing import RESPONSE_NAMES, read_landing, response_stream, run_landing_stream
+from chartsmith.streaming.snapshots import run_snapshot_stream
 
 
 def ingest_responses(spark: SparkSession, source: str, landing: str, checkpoint: str) -> None:
@@ -32,23 +32,11 @@ def response_stream_ingest(spark: SparkSession, data_dir: str, landing: str | No
     return read_landing(spark, landing).select(*RESPONSE_NAMES, "process_date")
 
 
-def rebuild_touched_dates(spark: SparkSession, landing: str, target: str):
-    """The per-batch step: rebuild and overwrite each process date the batch touched
-    from everything landed for that date, checks first, quarantine alongside."""
-    def rebuild(dates: list, batch_id: int) -> None:
-        rows = read_landing(spark, landing).where(F.col("process_date").isin(dates))
-        load_snapshot(spark, rows.select(*RESPONSE_NAMES), target, allow_empty=True)
-    return rebuild
-
-
 def snapshot_incremental_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the snapshot target current from the response stream; return the target."""
     target = target or fresh_dir(spark, "snapshot-target")
-    landing = target.rstrip("/") + "_landing"
-    query = run_landing_stream(spark, response_stream(spark, table_path(data_dir, "track_responses")),
-                               landing, target.rstrip("/") + "_checkpoint",
-                               after_batch=rebuild_touched_dates(spark, landing, target))
-    query.awaitTermination()
+    stream = response_stream(spark, table_path(data_dir, "track_responses"))
+    run_snapshot_stream(spark, stream, target).awaitTermination()
     return read_snapshot(spark, target)
 
 

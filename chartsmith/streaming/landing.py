@@ -11,8 +11,6 @@ exact without holding every id in streaming state.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,8 +44,8 @@ def read_landing(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.schema(LANDING_DDL).parquet(landing)
 
 
-def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: str) -> list:
-    """Write one micro-batch's new responses; return the process dates it touched."""
+def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: str) -> None:
+    """Write one micro-batch's new responses."""
     # The batch is used twice (its dates, then the write); a micro-batch is bounded by
     # the trigger settings, so it is kept for the duration of this step.
     rows = (batch.dropDuplicates(["response_id"])
@@ -57,29 +55,21 @@ def land_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landing: st
     try:
         dates = [r["process_date"] for r in rows.select("process_date").distinct().collect()]
         if not dates:
-            return []
+            return
         earlier = (read_landing(spark, landing)
                    .where(F.col("process_date").isin(dates) & (F.col("batch_id") != batch_id))
                    .select("response_id"))
         fresh = rows.join(earlier, "response_id", "left_anti")
         overwrite_partitions(fresh.select(*RESPONSE_NAMES, "process_date", "batch_id"), landing,
                              ["process_date", "batch_id"])
-        return dates
     finally:
         rows.unpersist()
 
 
 def run_landing_stream(spark: SparkSession, stream: DataFrame, landing: str, checkpoint: str,
-                       after_batch: Callable[[list, int], None] | None = None,
                        available_now: bool = True):
-    """Start the landing query; ``after_batch(dates, batch_id)`` runs after each batch lands."""
+    """Start the query that lands the stream's responses."""
     ensure_target(spark, landing, LANDING_DDL, ["process_date", "batch_id"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        dates = land_batch(spark, batch, batch_id, landing)
-        if after_batch and dates:
-            after_batch(dates, batch_id)
-
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    writer = (stream.writeStream.foreachBatch(lambda batch, batch_id: land_batch(spark, batch, batch_id, landing))
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from chartsmith.contract import TABLE_DDL
-from chartsmith.plans.loads import read_snapshot
-from chartsmith.streaming.jobs import ingest_responses, rebuild_touched_dates
-from chartsmith.streaming.landing import read_landing, response_stream, run_landing_stream
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from chartsmith.plans.loads import quarantine_path, read_snapshot
+from chartsmith.streaming import snapshots
+from chartsmith.streaming.jobs import ingest_responses
+from chartsmith.streaming.landing import read_landing, response_stream
+from chartsmith.streaming.snapshots import run_snapshot_stream
 from responses_fixture import body, frame, response, track
 
 DAY = dt.datetime(2024, 2, 1, 3, 0)
@@ -29,24 +33,35 @@ def test_ingest_resumes_without_duplicates(spark, scratch):
     assert ids == [0, 1, 2, 3, 9]
 
 
-def test_incremental_rebuild_follows_late_rows(spark, scratch):
+def test_incremental_rebuild_follows_late_rows(spark, scratch, monkeypatch):
     source, target = scratch + "/source", scratch + "/target"
-    landing = target + "_landing"
-    _drop(spark, [response(1, "A", "AR", DAY, body([track("early")]))], source, "a")
 
     def run():
-        query = run_landing_stream(spark, response_stream(spark, source + "/*"), landing,
-                                   target + "_checkpoint",
-                                   after_batch=rebuild_touched_dates(spark, landing, target))
-        query.awaitTermination()
-    run()
-    assert [r.id_song for r in read_snapshot(spark, target).collect()] == ["early"]
-    # A response fetched later the same day lands late and replaces the day's snapshot.
-    _drop(spark, [response(2, "A", "AR", DAY + dt.timedelta(hours=3), body([track("later")]),
-                           landed=DAY + dt.timedelta(days=2))], source, "b")
-    run()
-    assert [r.id_song for r in read_snapshot(spark, target).collect()] == ["later"]
-    assert TABLE_DDL["track_responses"].startswith("response_id")
+        run_snapshot_stream(spark, response_stream(spark, source + "/*"), target).awaitTermination()
+        return sorted((r.id_song, r.country_code) for r in read_snapshot(spark, target).collect())
+
+    _drop(spark, [response(1, "A", "AR", DAY, body([track("early")])), response(2, "A", "BR", DAY, body([track("other")])),
+                  response(3, "A", "US", DAY, body([track("next day")]), landed=DAY)], source, "a")
+    assert run() == [("early", "AR"), ("next day", "US"), ("other", "BR")]
+    # A response fetched later the same day lands late and replaces its request's tracks; one
+    # fetched before it, a rejected one and a copy change nothing.
+    late = [response(5, "A", "AR", DAY + dt.timedelta(hours=3), body([track("later"), track("more")])),
+            response(4, "A", "AR", DAY + dt.timedelta(hours=1), body([track("between")])),
+            response(6, "A", "BR", DAY + dt.timedelta(hours=4), None, status=429),
+            response(2, "A", "BR", DAY, body([track("other")]))]
+    _drop(spark, late, source, "b")
+    # The run stops after the state was written, before the date is loaded.
+    with monkeypatch.context() as broken:
+        broken.setattr(snapshots, "load_parsed", lambda *args, **options: 1 / 0)
+        with pytest.raises(StreamingQueryException):
+            run()
+    expected = [("later", "AR"), ("more", "AR"), ("next day", "US"), ("other", "BR")]
+    assert run() == expected == run()
+    rejected = spark.read.parquet(quarantine_path(target)).collect()
+    assert [(r.response_id, r.reason) for r in rejected] == [(6, "status")]
+    # An empty answer takes a request's tracks away.
+    _drop(spark, [response(7, "A", "AR", DAY + dt.timedelta(hours=9), body([]))], source, "c")
+    assert run() == expected[2:]
 
 
 def test_watermark_drops_rows_later_than_a_day(spark, scratch):
