@@ -9,6 +9,7 @@ its nearest decided neighbours.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -35,16 +36,26 @@ STOP_WORDS = frozenset("""
 """.split())
 
 # Elements whose content is never shown as text.
-HIDDEN = "script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|title"
+HIDDEN = frozenset("script style noscript template svg math iframe object canvas textarea select title".split())
 # Elements that hold something other than the article.
 OUTSIDE = frozenset("nav footer aside form menu dialog button fieldset".split())
-# Words in a class, id or role that say the same.
+# Classes, ids and roles that say the same, as whole names.
 OUTSIDE_NAMES = frozenset("""
-    ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments commentlist consent cookie
-    cookies disqus footer header login masthead menu modal nav navbar navigation newsletter notice notices
-    outbrain pagination popup promo promoted promotion related replies respond share sharing sidebar signup
+    ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments commentlist consent cookie
+    cookies disqus footer login masthead menu modal nav navbar navigation newsletter
+    outbrain pagination popup promo promoted promotion replies respond share sharing sidebar signup
     skip social sponsor sponsored subscribe taboola toolbar widget
 """.split())
+# These stand for a part of the page around an article, but for a part of the text within one.
+AROUND_ARTICLE = frozenset("banner header notice notices related".split())
+OUTSIDE_PATTERNS = re.compile(r"""
+    (?:site|page|global|main|top|sticky|mobile)[-_]?(?:header|footer|nav|menu|banner)
+    | (?:ads?|adverts?|advertisement|breadcrumbs?|comments?|consent|cookies?|gdpr|login|menu|modal|nav|newsletter|pagination
+        |popup|promo|share|sharing|sidebar|signup|social|sponsored|subscribe)
+      [-_](?:area|banner|bar|block|bottom|box|buttons?|container|content|form|icons?|inner|item|left|links?|list|media|menu
+        |notice|panel|right|section|slot|top|unit|widget|wrapper)
+    | (?:more|popular|recommended|related)[-_](?:articles?|content|links?|news|posts?|reading|stories)
+    """, re.X)
 ARTICLE = frozenset(("article", "main"))
 BLOCK = frozenset("""
     address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure
@@ -59,9 +70,13 @@ WRAPPED = 10  # times the prose elsewhere that a wrapper of the main text holds
 SHORT_CHARS, LONG_CHARS = 70, 200
 LOW_STOP_WORDS, HIGH_STOP_WORDS = 0.12, 0.2
 
-_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<({HIDDEN})\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>",
-                     re.S | re.I)
-_TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+ARTICLE_SHARE = 1 / 3  # least share of a page's prose that its articles hold if they are its main text
+MAX_DEPTH = 512  # elements nested deeper count as siblings, as in browsers
+MAX_MARKS = 16
+
+_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)")
+_ATTRIBUTES = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
+_HIDDEN_END = {name: re.compile(rf"</{name}\s*+>", re.I) for name in HIDDEN}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -86,8 +101,56 @@ class Block:
         return len(self.text) >= SHORT_CHARS and self.linked <= MAX_LINK_DENSITY * len(self.text)
 
 
-def _names(attributes: str) -> set[str]:
-    return {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
+def _is_outside(attributes: str, in_article: bool) -> bool:
+    names = {n for found in _NAMES.findall(attributes) for n in "".join(found).lower().split()}
+    return (not OUTSIDE_NAMES.isdisjoint(names) or not in_article and not AROUND_ARTICLE.isdisjoint(names)
+            or any(map(OUTSIDE_PATTERNS.fullmatch, names)))
+
+
+class _Tags:
+    """The tags of a page in one pass that never goes back, however malformed the page is."""
+
+    def __init__(self, page: str):
+        self.page, self.missing, self.quotes = page, set(), True
+
+    def _after(self, mark: str, at: int) -> int:
+        """The place after the next ``mark``, 0 if there is none; then it is not looked for again."""
+        found = -1 if mark in self.missing else self.page.find(mark, at)
+        if found < 0:
+            self.missing.add(mark)
+            return 0
+        return found + len(mark)
+
+    def _tag_end(self, at: int) -> int:
+        if self.quotes:
+            attributes = _ATTRIBUTES.match(self.page, at)
+            if attributes:
+                return attributes.end()
+            self.quotes = False  # a quote is never closed: from here on quotes mean nothing
+        return self._after(">", at)
+
+    def __iter__(self) -> Iterator[tuple[int, int, bool, str, str]]:
+        """Start, end, whether it closes, name and attributes; no name for what is never shown."""
+        page, at = self.page, 0
+        while (at := page.find("<", at)) >= 0:
+            tag, end = _TAG.match(page, at), 0
+            if page.startswith("<!--", at):
+                end = self._after("-->", at + 4) or len(page)
+            elif page.startswith("<![CDATA[", at):
+                end = self._after("]]>", at)
+            if not end and page[at + 1:at + 2] in ("!", "?"):
+                end = self._after(">", at)
+            if end:
+                yield at, end, False, "", ""
+            elif tag and (end := self._tag_end(tag.end())):
+                name, attributes = tag[2].lower(), page[tag.end():end - 1]
+                if name in HIDDEN and not tag[1] and not attributes.endswith("/"):
+                    close = _HIDDEN_END[name].search(page, end)
+                    end = close.end() if close else len(page)
+                    yield at, end, False, "", ""
+                else:
+                    yield at, end, bool(tag[1]), name, attributes
+            at = end or (tag.end() if tag else at + 1)
 
 
 def _unwrap(blocks: list[Block]) -> None:
@@ -104,10 +167,14 @@ def _unwrap(blocks: list[Block]) -> None:
         for block in blocks:
             if block.inside:
                 block.marks = block.marks[block.above:]
+    sizes = Counter()
+    for block in blocks:
+        for mark in block.marks:
+            sizes[mark] += len(block.text)
     total = sum(len(b.text) for b in blocks)
-    for mark in sorted({m for b in blocks for m in b.marks}):
+    for mark in sorted(m for m, size in sizes.items() if size > total / 2):
         held = [b for b in blocks if mark in b.marks]
-        if sum(len(b.text) for b in held) > total / 2 and is_main(held):
+        if is_main(held):
             for block in held:
                 block.marks = tuple(m for m in block.marks if m != mark)
 
@@ -121,7 +188,7 @@ def blocks_of(html: str) -> list[Block]:
     open_tags: list[tuple[str, tuple[int, ...], int, int]] = []
     nowhere = ("", (), 0, 0)
     place, articles, links, at = nowhere, 0, 0, 0
-    page = _HIDDEN.sub(" ", html)
+    depth = Counter()  # open elements by name
 
     def close_block() -> None:
         if parts:
@@ -132,39 +199,42 @@ def blocks_of(html: str) -> list[Block]:
             parts.clear()
             linked.clear()
 
-    for tag in _TAG.finditer(page):
-        if tag.start() > at:
-            parts.append(page[at:tag.start()])
+    for start, end, closes, name, attributes in _Tags(html):
+        if start > at:
+            parts.append(html[at:start])
             if links:
                 linked.append(parts[-1])
-        at = tag.end()
-        name = tag[2].lower()
+        at = end
         if name == "a":
-            links = 0 if tag[1] else 1
-        elif name == "br":
+            links = 0 if closes else 1
+        elif name in ("", "br"):
             parts.append(" ")
         elif name in BLOCK or name in OUTSIDE:
             close_block()
             links = 0
-            if tag[1]:
-                if any(o[0] == name for o in open_tags):
-                    while open_tags.pop()[0] != name:
-                        pass
+            if closes:
+                while depth[name]:
+                    last = open_tags.pop()[0]
+                    depth[last] -= 1
+                    if last == name:
+                        break
             elif name not in VOID:
                 if name in ("p", "li", "dt", "dd", "option") and open_tags and open_tags[-1][0] == name:
-                    open_tags.pop()
+                    depth[open_tags.pop()[0]] -= 1
                 _, marks, number, above = open_tags[-1] if open_tags else nowhere
                 if name in ARTICLE and not number:
                     articles += 1
                     number, marks = articles, () if name == "main" else marks
                     above = len(marks)
-                elif name not in ("html", "body") and (
+                elif len(marks) < MAX_MARKS and name not in ("html", "body") and (
                         name in OUTSIDE or name == "header" and not number
-                        or tag[3] and not OUTSIDE_NAMES.isdisjoint(_names(tag[3]))):
-                    marks += (tag.start(),)
-                open_tags.append((name, marks, number, above))
+                        or attributes and _is_outside(attributes, number > 0)):
+                    marks += (start,)
+                if len(open_tags) < MAX_DEPTH:
+                    open_tags.append((name, marks, number, above))
+                    depth[name] += 1
             place = open_tags[-1] if open_tags else nowhere
-    parts.append(page[at:])
+    parts.append(html[at:])
     close_block()
     _unwrap(blocks)
     return blocks
@@ -205,24 +275,28 @@ def classify(blocks: list[Block]) -> None:
     only if it stands between two dropped ones; elsewhere also if those before and after are
     equally near and differ.
     """
+    shown = [b for b in blocks if b.prose and not b.outside]
+    if sum(len(b.text) for b in shown if b.inside) < ARTICLE_SHARE * sum(len(b.text) for b in shown):
+        for block in blocks:  # teasers and the like, beside the main text
+            block.inside = 0
     has_article = any(b.inside and not b.outside for b in blocks)
-    known_language = has_article or _stop_words([b for b in blocks if b.prose and not b.outside]) >= LOW_STOP_WORDS
-    for block in blocks:
-        block.good = _decide(block, has_article, known_language)
-    decided = [b.good for b in blocks]
-    for i, block in enumerate(blocks):
-        if decided[i] is None:
-            found = []
-            for step in (-1, 1):
-                j = i + step
-                while 0 <= j < len(blocks) and (decided[j] is None or blocks[j].outside):
-                    j += step
-                if 0 <= j < len(blocks) and blocks[j].inside == block.inside:
-                    found.append((abs(j - i), decided[j]))
-            if block.inside:
-                block.good = len(found) < 2 or any(good for _, good in found)
-            else:
-                block.good = bool(found) and all(good for distance, good in found if distance == min(found)[0])
+    known_language = has_article or _stop_words(shown) >= LOW_STOP_WORDS
+    decided = [_decide(b, has_article, known_language) for b in blocks]
+    near: list[list[tuple[int, bool]]] = [[] for _ in blocks]
+    for order in (range(len(blocks)), reversed(range(len(blocks)))):
+        last = None
+        for i in order:
+            if decided[i] is None and last is not None and blocks[last].inside == blocks[i].inside:
+                near[i].append((abs(last - i), bool(decided[last])))
+            if decided[i] is not None and not blocks[i].outside:
+                last = i
+    for block, label, found in zip(blocks, decided, near):
+        if label is not None:
+            block.good = label
+        elif block.inside:
+            block.good = len(found) < 2 or any(good for _, good in found)
+        else:
+            block.good = bool(found) and all(good for distance, good in found if distance == min(found)[0])
 
 
 def main_text(html: str | None) -> str:
