@@ -31,6 +31,7 @@ SKETCHES = 12
 KEPT = 2  # shingles in a sketch
 LEVELS = (1, 2, 3, 5)  # sketches in a row that make up one key
 DRAWN_HUBS = 2
+BROADCAST_PAIRS = 1_000_000  # pairs up to which the ids of their texts, twice as many at most, go to every task
 COUNTED_TEXTS = 5000  # texts in which the frequency of shingles is estimated
 
 _WORD_BYTE = np.zeros(256, bool)
@@ -268,6 +269,8 @@ def _links(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     wanted = pairs.select("doc_id").union(pairs.select("hub")).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:  # most texts have no partner and need not be shuffled to find that out
+        wanted = F.broadcast(wanted)
     cut_texts = (texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                  .mapInPandas(cut, f"doc_id {kind}, shingles binary").checkpoint())
     one = cut_texts.select(F.col("doc_id").alias("src"), F.col("shingles").alias("one"))
