@@ -213,7 +213,7 @@ def _between_classes(texts: DataFrame, classes: DataFrame, similarity: float) ->
 
     ``classes(whole, id, label)`` has a row for every distinct text.  Of texts sorted by
     rarity, the first shingle two have in common leaves at most the rest of either to be
-    shared; pairs for which that is too little are left out.
+    shared, and similar texts have many of their rarest in common; other pairs are left out.
     """
     frequent = _frequent(texts.where(F.col("text").isNotNull()), classes.count())
 
@@ -244,37 +244,40 @@ def _between_classes(texts: DataFrame, classes: DataFrame, similarity: float) ->
                .where("_classes > 1").drop("_classes"))
     all_texts = shared.join(largest, "token").withColumn("_in", F.col("label") == F.col("_largest")).drop("_largest")
     one, other = all_texts.where("not _in").alias("one"), all_texts.alias("other")
-    enough = (F.least("one.rest", "other.rest") * (1 + similarity)
-              >= similarity * (F.col("one.size") + F.col("other.size")) - 1e-6)
-    pairs = one.join(other, (F.col("one.token") == F.col("other.token")) & (F.col("one.label") != F.col("other.label"))
-                     & (F.col("other._in") | (F.col("one.id") < F.col("other.id"))) & enough)
-    return pairs.select(F.greatest("one.id", "other.id").alias("doc_id"), F.least("one.id", "other.id").alias("hub")).distinct()
+    met = one.join(other, (F.col("one.token") == F.col("other.token")) & (F.col("one.label") != F.col("other.label"))
+                   & (F.col("other._in") | (F.col("one.id") < F.col("other.id"))))
+    pairs = (met.select(F.greatest("one.id", "other.id").alias("doc_id"), F.least("one.id", "other.id").alias("hub"),
+                        F.least("one.rest", "other.rest").alias("rest"), F.greatest("one.size", "other.size").alias("larger"),
+                        (F.col("one.size") + F.col("other.size")).alias("total"))
+             .groupBy("doc_id", "hub").agg(F.count("*").alias("met"), F.max("rest").alias("rest"),
+                                           F.first("larger").alias("larger"), F.first("total").alias("total")))
+    # Besides the rare shingles they met by, texts share at most those not among the rarest of
+    # one of them; one more is allowed for shingles that count as one.
+    most = F.least("rest", F.col("met") + F.ceil(similarity * F.col("larger")) + 1)
+    return pairs.where(most * (1 + similarity) >= similarity * F.col("total") - 1e-6).select("doc_id", "hub")
 
 
 def _links(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """``src, dst``: the pairs ``(doc_id, hub)`` whose texts align to ``similarity`` or more."""
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keep = [aligned_similarity(np.frombuffer(a, "<u8"), np.frombuffer(b, "<u8"), similarity) >= similarity
-                    for a, b in zip(batch["one"], batch["other"])]
-            yield batch.loc[keep, ["src", "dst"]]
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            content = encode_all(t.lower() for t in batch["text"])
+            # A hub stands in many rows; each text is cut once.
+            place, distinct = pd.factorize(pd.concat([batch["one"], batch["other"]]))
+            content, parts = encode_all(t.lower() for t in distinct), []
             for a, b in chunked(map(len, content)):
                 value, counts = shingles(content[a:b])
-                parts = np.split(value, np.cumsum(counts)[:-1])
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[a:b], "shingles": [p.tobytes() for p in parts]})
+                parts += np.split(value, np.cumsum(counts)[:-1])
+            keep = [aligned_similarity(parts[i], parts[j], similarity) >= similarity
+                    for i, j in zip(place[:len(batch)], place[len(batch):])]
+            yield batch.loc[keep, ["src", "dst"]]
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     wanted = pairs.select("doc_id").union(pairs.select("hub")).distinct()
     if pairs.count() <= BROADCAST_PAIRS:  # most texts have no partner and need not be shuffled to find that out
         wanted = F.broadcast(wanted)
-    cut_texts = (texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                 .mapInPandas(cut, f"doc_id {kind}, shingles binary").checkpoint())
-    one = cut_texts.select(F.col("doc_id").alias("src"), F.col("shingles").alias("one"))
-    other = cut_texts.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("other"))
+    # Texts travel as they are: compressed they take half the room of their shingles.
+    found = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    one, other = (found.select(F.col("doc_id").alias(end), F.col("text").alias(name)) for end, name in (("src", "one"), ("dst", "other")))
     return (pairs.select(F.col("doc_id").alias("src"), F.col("hub").alias("dst")).join(one, "src").join(other, "dst")
             .mapInPandas(measure, f"src {kind}, dst {kind}"))
 
