@@ -2,9 +2,10 @@
 
 A document is the sequence of its five-word shingles, each labelled with how often it has
 occurred before.  A sketch keeps the shingles with the smallest hashes in the order of the
-text, so texts share it if they share the shingles and their order.  In each group of
-documents with a sketch in common, every document is compared with a few hubs, among them
-the most typical one, by a banded alignment of shingles; linked documents form a class.
+text, so texts share it if they share the shingles and their order.  Every document is
+compared with the most typical of those it has a sketch in common with, by a banded
+alignment of shingles; linked documents form a class.  Those still apart are then compared
+with a few hubs of each group of documents with a sketch in common.
 
 That finds most classes cheaply, but not every link.  The links between different classes
 are then found exactly: two similar texts always share one of their rarest shingles, so all
@@ -29,8 +30,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 KEPT = 2  # shingles in a sketch
-LEVELS = (1, 2, 3, 5)  # sketches in a row that make up one key
-DRAWN_HUBS = 2
+LEVELS = (2, 3, 5)  # sketches in a row that make up one key
+DRAWN_HUBS = 1
 BROADCAST_PAIRS = 1_000_000  # pairs up to which the ids of their texts, twice as many at most, go to every task
 COUNTED_TEXTS = 5000  # texts in which the frequency of shingles is estimated
 
@@ -148,24 +149,45 @@ def _described(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(describe, f"doc_id {kind}, whole long, sketches array<long>")
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """``doc_id, hub``: every text with a few hubs of each group it is in.
-
-    One hub is the most typical text, with which most others share sketches; the rest are
-    drawn by hash.  Keys of several sketches in a row split large groups finer, so that a
-    text also meets others closer to it than the centre.
-    """
+def _grouped(distinct: DataFrame) -> DataFrame:
+    """Texts that share a sketch with others, and how ``typical`` each is: how many texts it meets that way."""
     single = distinct.select("doc_id", F.posexplode("sketches").alias("_at", "_key"))
     common = single.groupBy("_at", "_key").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
-    typical = single.join(common, ["_at", "_key"]).groupBy("doc_id").agg(F.sum("_n").alias("_typical"))
+    typical = single.join(common, ["_at", "_key"]).groupBy("doc_id").agg(F.sum("_n").alias("typical"))
+    return distinct.select("doc_id", "sketches").join(typical, "doc_id")
+
+
+def _keyed(grouped: DataFrame, levels: tuple[int, ...]) -> DataFrame:
+    """A row for every run of sketches, as many in a row as ``levels`` say, in place of ``sketches``."""
     keys = F.array(*[F.xxhash64(F.lit(width), F.lit(i), *[F.col("sketches")[(i + k) % SKETCHES] for k in range(width)])
-                     for width in LEVELS for i in range(SKETCHES)])
-    keyed = distinct.join(typical, "doc_id").select("doc_id", "_typical", F.explode(keys).alias("_key"))
-    drawn = [F.max_by("doc_id", F.struct(F.xxhash64("_key", "doc_id", F.lit(i)), "doc_id")) for i in range(DRAWN_HUBS)]
-    hubs = (keyed.groupBy("_key").agg(F.array_distinct(F.array(F.max_by("doc_id", F.struct("_typical", "doc_id")), *drawn))
-                                      .alias("_hubs"), F.count("*").alias("_n")).where(F.col("_n") > 1).drop("_n"))
-    return (keyed.join(hubs, "_key").select("doc_id", F.explode("_hubs").alias("hub")).where("doc_id != hub")
-            .select(F.greatest("doc_id", "hub").alias("doc_id"), F.least("doc_id", "hub").alias("hub")).distinct())
+                     for width in levels for i in range(SKETCHES)])
+    return grouped.withColumn("_key", F.explode(keys)).drop("sketches")
+
+
+def _centres(grouped: DataFrame) -> DataFrame:
+    """``doc_id, hub``: every text with the most typical one of all that share a sketch with it."""
+    keyed = _keyed(grouped, (1,))
+    rank = F.struct("typical", "doc_id")
+    centre = keyed.groupBy("_key").agg(F.max(rank).alias("_centre"), F.count("*").alias("_n")).where(F.col("_n") > 1)
+    return (keyed.join(centre, "_key").groupBy("doc_id").agg(F.max("_centre").alias("_centre"))
+            .select("doc_id", F.col("_centre.doc_id").alias("hub")).where("doc_id != hub"))
+
+
+def _candidates(grouped: DataFrame) -> DataFrame:
+    """``doc_id, hub``: every text with a few hubs of each group it is in, if their ``label`` differs.
+
+    One hub is the most typical text, with which most others share sketches; the other is
+    drawn by hash.  Groups share several sketches in a row, so that a text meets others
+    closer to it than the centre.
+    """
+    keyed = _keyed(grouped, LEVELS)
+    text = F.struct("doc_id", "label")
+    drawn = [F.max_by(text, F.struct(F.xxhash64("_key", "doc_id", F.lit(i)), "doc_id")) for i in range(DRAWN_HUBS)]
+    hubs = (keyed.groupBy("_key").agg(F.array_distinct(F.array(F.max_by(text, F.struct("typical", "doc_id")), *drawn)).alias("_hubs"),
+                                      F.min("label").alias("_low"), F.max("label").alias("_high"))
+            .where("_low != _high").select("_key", "_hubs"))
+    return (keyed.join(hubs, "_key").select("doc_id", "label", F.explode("_hubs").alias("_hub")).where("label != _hub.label")
+            .select(F.greatest("doc_id", "_hub.doc_id").alias("doc_id"), F.least("doc_id", "_hub.doc_id").alias("hub")).distinct())
 
 
 def _frequent(texts: DataFrame, distinct: int) -> tuple[np.ndarray, np.ndarray]:
@@ -291,8 +313,12 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     distinct = described.groupBy("whole").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"))
     distinct = distinct.checkpoint()
     nodes = distinct.select("whole", F.col("doc_id").alias("id"))
-    pairs = _candidates(distinct.where(F.size("sketches") > 0)).checkpoint()
-    classes = nodes.join(connected_components(nodes, _links(texts, pairs, similarity)), "id").checkpoint()
+    grouped = _grouped(distinct.where(F.size("sketches") > 0)).checkpoint()
+    # Texts that join the centre of their group need not be compared with one another.
+    around = connected_components(nodes, _links(texts, _centres(grouped).checkpoint(), similarity)).checkpoint()
+    pairs = _candidates(grouped.join(around.withColumnRenamed("id", "doc_id"), "doc_id")).checkpoint()
+    links = _links(texts, pairs, similarity).unionByName(around.select(F.col("id").alias("src"), F.col("label").alias("dst")))
+    classes = nodes.join(connected_components(nodes, links), "id").checkpoint()
     pairs = _between_classes(texts, classes, similarity).checkpoint()
     label = [classes.select(F.col("id").alias(end), F.col("label").alias(f"_{end}")) for end in ("src", "dst")]
     links = (_links(texts, pairs, similarity).join(label[0], "src").join(label[1], "dst")
