@@ -33,6 +33,7 @@ KEPT = 2  # shingles in a sketch
 LEVELS = (2, 3, 5)  # sketches in a row that make up one key
 DRAWN_HUBS = 1
 BROADCAST_PAIRS = 1_000_000  # pairs up to which the ids of their texts, twice as many at most, go to every task
+BIT_WORDS = 16  # 64-bit words of a text's bit set
 COUNTED_TEXTS = 5000  # texts in which the frequency of shingles is estimated
 
 _WORD_BYTE = np.zeros(256, bool)
@@ -131,22 +132,36 @@ def _whole(value: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return whole
 
 
+def bit_sets(value: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``BIT_WORDS`` integers for every text, with one bit set for each of its shingles.
+
+    Two texts differ in at least as many shingles as their sets differ in bits.
+    """
+    bits = np.zeros((len(counts), BIT_WORDS), np.uint64)
+    place = value % np.uint64(64 * BIT_WORDS)
+    np.bitwise_or.at(bits, (np.repeat(np.arange(len(counts)), counts), (place >> np.uint64(6)).astype(np.int64)),
+                     np.uint64(1) << (place & np.uint64(63)))
+    return bits
+
+
 def _described(texts: DataFrame) -> DataFrame:
-    """``doc_id, whole, sketches``: a hash of all shingles in order, and the sketches."""
+    """``doc_id, whole, sketches, bits, size``: a hash of all shingles in order, sketches, bit set, number of shingles."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             content = encode_all(t.lower() if t else t for t in batch["text"])
             whole, keys = np.zeros(len(content), np.uint64), [[] for _ in content]
+            bits, size = np.zeros((len(content), BIT_WORDS), np.uint64), np.zeros(len(content), np.int64)
             for a, b in chunked(map(len, content)):
                 value, counts = shingles(content[a:b])
-                whole[a:b] = _whole(value, counts)
+                whole[a:b], bits[a:b], size[a:b] = _whole(value, counts), bit_sets(value, counts), counts
                 if len(value):
                     for at, row in zip(a + np.flatnonzero(counts), sketches(value, counts).view(np.int64)):
                         keys[at] = row
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "whole": whole.view(np.int64), "sketches": keys})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "whole": whole.view(np.int64), "sketches": keys,
+                                "bits": list(bits.view(np.int64)), "size": size})
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInPandas(describe, f"doc_id {kind}, whole long, sketches array<long>")
+    return texts.mapInPandas(describe, f"doc_id {kind}, whole long, sketches array<long>, bits array<long>, size long")
 
 
 def _grouped(distinct: DataFrame) -> DataFrame:
@@ -273,6 +288,15 @@ def _between_classes(texts: DataFrame, classes: DataFrame, similarity: float) ->
     return pairs.select(F.greatest("one.id", "other.id").alias("doc_id"), F.least("one.id", "other.id").alias("hub")).distinct()
 
 
+def _close_enough(pairs: DataFrame, distinct: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``(doc_id, hub)`` whose bit sets differ no more than those of similar texts can."""
+    one, other = (distinct.select(F.col("doc_id").alias(end), F.struct("bits", "size").alias(name))
+                  for end, name in (("doc_id", "_one"), ("hub", "_other")))
+    apart = sum((F.bit_count(F.col("_one.bits")[i].bitwiseXOR(F.col("_other.bits")[i])) for i in range(BIT_WORDS)), F.lit(0))
+    most = (F.col("_one.size") + F.col("_other.size")) * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return pairs.join(one, "doc_id").join(other, "hub").where(apart <= most).select("doc_id", "hub")
+
+
 def _links(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """``src, dst``: the pairs ``(doc_id, hub)`` whose texts align to ``similarity`` or more."""
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -310,7 +334,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared_dir(docs.sparkSession)
     texts = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     described = _described(texts).checkpoint()
-    distinct = described.groupBy("whole").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"))
+    distinct = described.groupBy("whole").agg(F.min("doc_id").alias("doc_id"), F.first("sketches").alias("sketches"),
+                                              F.first("bits").alias("bits"), F.first("size").alias("size"))
     distinct = distinct.checkpoint()
     nodes = distinct.select("whole", F.col("doc_id").alias("id"))
     grouped = _grouped(distinct.where(F.size("sketches") > 0)).checkpoint()
@@ -319,7 +344,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     pairs = _candidates(grouped.join(around.withColumnRenamed("id", "doc_id"), "doc_id")).checkpoint()
     links = _links(texts, pairs, similarity).unionByName(around.select(F.col("id").alias("src"), F.col("label").alias("dst")))
     classes = nodes.join(connected_components(nodes, links), "id").checkpoint()
-    pairs = _between_classes(texts, classes, similarity).checkpoint()
+    pairs = _close_enough(_between_classes(texts, classes, similarity), distinct, similarity).checkpoint()
     label = [classes.select(F.col("id").alias(end), F.col("label").alias(f"_{end}")) for end in ("src", "dst")]
     links = (_links(texts, pairs, similarity).join(label[0], "src").join(label[1], "dst")
              .select(F.col("_src").alias("src"), F.col("_dst").alias("dst")))

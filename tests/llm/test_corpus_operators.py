@@ -14,7 +14,7 @@ from chartsmith.llm.exact_search import exact_top_k
 from chartsmith.llm.language_mix import fit_language_model, identify_languages
 from chartsmith.llm.licenses import scan_licenses, whole_texts
 from chartsmith.llm.main_text import main_text
-from chartsmith.llm.order_minhash import aligned_similarity, near_duplicates, shingles
+from chartsmith.llm.order_minhash import aligned_similarity, bit_sets, near_duplicates, shingles
 from chartsmith.llm.packing import pack_pieces, plan_sequences, tokenize_pieces
 from chartsmith.llm.prefix_hashes import PrefixHashes, fingerprint_neighbours
 from chartsmith.llm.quality import fit_quality_model, score_quality
@@ -272,3 +272,12 @@ def test_whole_licenses_and_their_versions(spark):
         assert r.license == r.doc_id.removesuffix(" whole") and r.coverage > 0.97
         if r.doc_id in whole:
             assert r.end - r.start > 0.97 * len(whole_texts()[r.license][0].strip())
+
+
+def test_bit_sets_of_near_texts_differ_no_more_than_the_texts():
+    draw = np.random.default_rng(3)
+    for size in (0, 1, 40, 3000):
+        one = draw.integers(0, 2**63, size).astype(np.uint64)
+        other = np.concatenate([one[size // 5:], draw.integers(0, 2**63, size // 7).astype(np.uint64)])
+        bits = bit_sets(np.concatenate([one, other]), np.array([len(one), len(other)]))
+        assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= len(np.setxor1d(one, other))
