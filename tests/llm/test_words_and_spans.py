@@ -77,6 +77,14 @@ def test_ranked_search_matches_brute_force(spark, docs, texts, monkeypatch):
     assert sorted(map(tuple, rank_documents(docs, table).collect())) == expected
 
 
+def test_ranked_search_tells_short_terms_apart(spark):
+    """Terms of a letter and a digit, all of them made up."""
+    terms = [a + b for a in "abcdefgxyz0123456789" for b in "abcxyz0123456789"]
+    docs, items = [(i, f"{t} same") for i, t in enumerate(terms)], [(i, t) for i, t in enumerate(terms)]
+    tables = [spark.createDataFrame(rows, f"{name} long, text string") for name, rows in (("doc_id", docs), ("item_id", items))]
+    assert sorted(map(tuple, rank_documents(*tables).collect())) == _ranking(docs, items, 20)
+
+
 def test_ranked_search_of_odd_tables(spark, docs):
     items = spark.createDataFrame([(1, "same"), (1, "words"), (None, "words")], "item_id long, text string")
     odd = spark.createDataFrame([(None, "same"), (5, "same"), (5, "same"), (9, "words")], "doc_id long, text string")
