@@ -14,14 +14,13 @@ from chartsmith.llm.exact_search import exact_top_k
 from chartsmith.llm.language_mix import fit_language_model, identify_languages
 from chartsmith.llm.licenses import scan_licenses, whole_texts
 from chartsmith.llm.main_text import main_text
-from chartsmith.llm.order_minhash import aligned_similarity, bit_sets, near_duplicates, shingles
+from chartsmith.llm.order_minhash import aligned_similarity, bit_sets, near_duplicates, shingles, smallest
 from chartsmith.llm.packing import pack_pieces, plan_sequences, tokenize_pieces
 from chartsmith.llm.prefix_hashes import PrefixHashes, fingerprint_neighbours
 from chartsmith.llm.quality import fit_quality_model, score_quality
 from chartsmith.llm.repeated_text import remove_repeats
 from chartsmith.llm.source_mix import mix_sources, word_count
 from chartsmith.llm.word_tokens import WordTokenizer
-from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, lang string, source string, _key string, part int"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -99,6 +98,16 @@ def test_no_link_is_lost_in_a_large_group_of_near_copies(spark):
     assert found == dict(enumerate(label))
 
 
+def test_similar_texts_share_enough_of_their_smallest_shingles():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        one, more = rng.integers(0, 2**63, rng.integers(1, 120), np.uint64), rng.integers(0, 2**63, 60, np.uint64)
+        other = np.concatenate([one[rng.integers(0, len(one) // 8 + 1):], more[:rng.integers(0, len(one) // 8 + 1)]])
+        if aligned_similarity(one, other) >= 0.8:
+            doc, kept, common = smallest(np.concatenate([one, other]), np.array([len(one), len(other)]), 0.8)
+            assert len(np.intersect1d(kept[doc == 0], kept[doc == 1])) >= common.max()
+
+
 def test_alignment_respects_order():
     one = np.arange(100, dtype=np.uint64)
     assert aligned_similarity(one, one) == 1
