@@ -8,13 +8,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chartsmith.llm.exact_search import exact_top_k
 from chartsmith.llm.language_mix import fit_language_model, identify_languages
 from chartsmith.llm.licenses import scan_licenses, whole_texts
 from chartsmith.llm.main_text import main_text
-from chartsmith.llm.order_minhash import aligned_similarity, bit_sets, near_duplicates, shingles, smallest
+from chartsmith.llm.order_minhash import (_between_classes, _described, aligned_similarity, bit_sets, near_duplicates,
+                                          shingles, smallest)
 from chartsmith.llm.packing import pack_pieces, plan_sequences, tokenize_pieces
 from chartsmith.llm.prefix_hashes import PrefixHashes, fingerprint_neighbours
 from chartsmith.llm.quality import fit_quality_model, score_quality
@@ -98,6 +100,16 @@ def test_no_link_is_lost_in_a_large_group_of_near_copies(spark):
     assert found == dict(enumerate(label))
 
 
+def test_texts_that_share_a_passage_are_not_paired(spark):
+    """Every four of these made-up texts hold the same passage, a fifth of each; no count of some texts only tells."""
+    rng = random.Random(4)
+    passages = [" ".join(f"p{rng.randrange(10**9)}" for _ in range(15)) for _ in range(3000)]
+    rows = [(i, " ".join(f"w{rng.randrange(10**9)}" for _ in range(40)) + " " + passages[i // 4]) for i in range(12000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string").repartition(4, "doc_id").checkpoint()
+    classes = _described(texts).select("whole", F.col("doc_id").alias("id"), F.col("doc_id").alias("label"))
+    assert _between_classes(texts, classes, 0.8).count() == 0
+
+
 def test_similar_texts_share_enough_of_their_smallest_shingles():
     rng = np.random.default_rng(3)
     for _ in range(300):
