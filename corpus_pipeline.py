@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartsmith.llm.language_mix import UNDETERMINED, fit_language_model, identify_languages
-from chartsmith.llm.order_minhash import near_duplicates
+from chartsmith.llm.order_minhash import near_duplicates, sent_if_few
 from chartsmith.llm.packing import pack_pieces, tokenize_pieces
 from chartsmith.llm.repeated_text import remove_repeats
 from chartsmith.llm.source_mix import mix_sources, word_count
@@ -43,10 +43,14 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
     """
     _few_rows_at_once(spark)
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    first = near_duplicates(keyed, doc_id="_key").where(F.col("doc_id") == F.col("class_id")).select(
-        F.col("doc_id").alias("_key")).distinct()
+    classes = near_duplicates(keyed, doc_id="_key").withColumnRenamed("doc_id", "_key").checkpoint()
+    gone = classes.where("_key != class_id").select("_key").distinct().checkpoint()
+    repeated = classes.where("_key = class_id").groupBy("_key").count().where("count > 1").select("_key").checkpoint()
+    # Only rows that repeat another are sorted; the texts of all others stay where they are.
+    once = keyed.join(sent_if_few(gone.union(repeated)), "_key", "left_anti")
     repeat = F.row_number().over(Window.partitionBy("_key", "doc_id").orderBy("source"))
-    return keyed.join(first, "_key").withColumn("_nth", repeat).where("_nth = 1").select(*COLUMNS)
+    first = keyed.join(sent_if_few(repeated), "_key", "left_semi").withColumn("_nth", repeat).where("_nth = 1")
+    return once.select(*COLUMNS).union(first.select(*COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
