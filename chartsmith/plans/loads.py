@@ -16,6 +16,7 @@ out, written to a Parquet target partitioned by process date.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,25 +49,41 @@ STAGED_COLS = ["process_date", "response_id", "track_pos", "reason", "artist_id"
                "popularity", "duration_ms", "song_link"]
 
 
-def staged_rows(parsed: DataFrame) -> DataFrame:
+def staged_rows(parsed: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Entries of chosen responses and rejected responses, classified in one pass.
 
     One window ranks all responses; chosen ones explode into their entries and
     rejected ones into a single row with a NULL ``track_pos`` and reason ``status``
     or ``body``.  Keeping it one branch means the bodies are scanned and decoded
-    once, and the only other exchange is the key-collision window.
+    once, and the only other exchange is the key-collision window.  Rows that
+    ``deal_by_market`` has dealt need neither.
     """
-    ranked = R.rank_responses(parsed).where(F.col("role").isin("chosen", "rejected"))
+    ranked = R.rank_responses(parsed, dealt_by).where(F.col("role").isin("chosen", "rejected"))
     chosen = F.col("role") == "chosen"
     placeholder = F.array(F.lit(None).cast(parsed.schema["tracks"].dataType.elementType))
     rows = ranked.withColumn("tracks", F.when(chosen, F.col("tracks")).otherwise(placeholder))
-    entries = R.track_entries(rows, keep=R.REQUEST_COLS + ["process_date", "role", "outcome"])
+    entries = R.track_entries(rows, keep=R.REQUEST_COLS + ["process_date", "role", "outcome", *dealt_by])
     entries = entries.withColumn("track_pos", F.when(chosen, F.col("track_pos")))
     rejection = F.when(F.col("outcome") == "status", "status").otherwise("body")
-    classified = R.classify_entries(entries, rejected=~chosen, rejection=rejection)
+    classified = R.classify_entries(entries, rejected=~chosen, rejection=rejection, dealt_by=dealt_by)
     return classified.select(*STAGED_COLS)
 
 
+def deal_by_market(parsed: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Deal decoded responses to tasks by process date and market, once for all steps of a load.
+
+    Also returns the names of the columns it added and dealt by, next to the date.  A key ends
+    with its market code, so equal keys agree in as many last letters as the shortest code has,
+    even if their codes differ in length.  With an empty code among them keys of a date have
+    nothing in common: then the rows stay as they are, and no column is named.
+    """
+    shortest = parsed.agg(F.min(F.length("country_code"))).first()[0]
+    if not shortest:
+        return parsed, []
+    ending = F.right(F.col("country_code"), F.lit(shortest))
+    return parsed.withColumn("market_ending", ending).repartitionByRange("process_date", "market_ending"), ["market_ending"]
+
+
 def check_snapshot(staged: DataFrame, allow_empty: bool = False) -> list[dt.date]:
     """Run the load checks on the loadable staged rows in one aggregate; return the process
     dates to write.  The rows per key were counted for staging, so no key is shuffled again.
@@ -112,10 +129,15 @@ def load_snapshot(spark: SparkSession, responses: DataFrame, target: str,
 
 
 def load_parsed(spark: SparkSession, parsed: DataFrame, target: str, processed: list[dt.date],
-                staging: str | None = None, allow_empty: bool = False) -> list[dt.date]:
-    """``load_snapshot`` for responses that are decoded already; ``processed`` are their dates."""
+                staging: str | None = None, allow_empty: bool = False,
+                dealt_by: Sequence[str] = ()) -> list[dt.date]:
+    """``load_snapshot`` for responses that are decoded already; ``processed`` are their dates.
+
+    ``dealt_by`` is what ``deal_by_market`` returned with them, if they come from it.
+    """
     staging = staging or fresh_dir(spark, "snapshot-staging")
-    staged = stage(spark, staged_rows(parsed), f"{staging}/rows")
+    staged = stage(spark, staged_rows(parsed, dealt_by), f"{staging}/rows")
+    gathered = bool(dealt_by)  # each staged file then holds a few dates in a row
 
     snapshot = R.snapshot_rows(staged.where(F.col("track_pos").isNotNull()))
     dates = check_snapshot(staged, allow_empty)
@@ -123,10 +145,10 @@ def load_parsed(spark: SparkSession, parsed: DataFrame, target: str, processed:
     quarantine = staged.where(F.col("reason").isNotNull()).select(
         "process_date", "response_id", "track_pos", "reason", "artist_id", "country_code",
         "fetched_at")
-    replace_whole_partitions(quarantine, quarantine_path(target), "process_date", processed)
+    replace_whole_partitions(quarantine, quarantine_path(target), "process_date", processed, gathered)
     ensure_target(spark, target, SNAPSHOT_DDL, ["process_date"])
     replace_whole_partitions(snapshot.select(*SNAPSHOT_NAMES), target, "process_date",
-                             processed if allow_empty else dates)
+                             processed if allow_empty else dates, gathered)
     return dates
 
 

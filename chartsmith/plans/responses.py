@@ -20,6 +20,8 @@ jobs read instead of the raw JSON text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def choose_responses(parsed: DataFrame) -> DataFrame:
                           [F.col("fetched_at").desc(), F.col("response_id").desc()])
 
 
-def rank_responses(parsed: DataFrame) -> DataFrame:
+def rank_responses(parsed: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Mark every response ``chosen``, ``superseded`` or ``rejected`` in one window pass.
 
     Within each (artist_id, country_code, process_date) group usable responses sort
@@ -72,8 +74,11 @@ def rank_responses(parsed: DataFrame) -> DataFrame:
     chosen if usable.  Unusable responses are rejected, each landed copy but one
     marked ``copy`` so a rejection is reported once.  Copies share the group key, so
     the second window reuses the first one's partitioning without a shuffle.
+
+    ``dealt_by`` names columns that are equal within a group; rows dealt to tasks by them
+    and the process date are not shuffled.
     """
-    group = ["artist_id", "country_code", "process_date"]
+    group = ["artist_id", "country_code", "process_date", *dealt_by]
     is_usable = F.col("outcome").isin(*USABLE)
     order = Window.partitionBy(*group).orderBy(is_usable.desc(), F.col("fetched_at").desc(),
                                                F.col("response_id").desc())
@@ -129,7 +134,7 @@ def invalid_reason() -> Column:
 
 
 def classify_entries(entries: DataFrame, rejected: Column | None = None,
-                     rejection: Column | None = None) -> DataFrame:
+                     rejection: Column | None = None, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Add ``alternate_key``, ``reason`` and ``key_rows`` (valid entries of that key and date).
 
     Valid entries whose key repeats within a process date get ``duplicate``, all of them,
@@ -137,6 +142,7 @@ def classify_entries(entries: DataFrame, rejected: Column | None = None,
 
     Rows flagged by ``rejected`` take the ``rejection`` reason instead.  Rows without
     a key are windowed under a key of their own, so NULL keys never gather in one task.
+    ``dealt_by`` names columns that are equal wherever the key is, as in ``rank_responses``.
     """
     reason = invalid_reason()
     if rejected is not None:
@@ -145,7 +151,7 @@ def classify_entries(entries: DataFrame, rejected: Column | None = None,
           .withColumn("reason", reason))
     own_key = F.concat_ws("/", F.lit("\u0000"), F.col("response_id").cast("string"),
                           F.col("track_pos").cast("string"))
-    per_key = Window.partitionBy("process_date", F.coalesce(F.col("alternate_key"), own_key))
+    per_key = Window.partitionBy("process_date", *dealt_by, F.coalesce(F.col("alternate_key"), own_key))
     df = df.withColumn("key_rows", F.count_if(F.col("reason").isNull()).over(per_key))
     return df.withColumn("reason", F.when(F.col("reason").isNull() & (F.col("key_rows") > 1), "duplicate")
                          .otherwise(F.col("reason")))

@@ -28,21 +28,24 @@ def read_target(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], gathered: bool = False) -> None:
     """Replace exactly the partitions that ``df`` holds rows for.
 
     The ``rebalance`` hint clusters rows by the partition columns so each task
     writes few files, while adaptive execution splits a partition too large for
-    one task (one day of a large load) and packs small ones together.
+    one task (one day of a large load) and packs small ones together.  Rows that are
+    ``gathered`` by partition already are written as they lie.
     """
-    (df.hint("rebalance", *partition_by).write.mode("overwrite")
+    rows = df if gathered else df.hint("rebalance", *partition_by)
+    (rows.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
-def replace_whole_partitions(df: DataFrame, path: str, partition_by: str, values: Sequence) -> None:
+def replace_whole_partitions(df: DataFrame, path: str, partition_by: str, values: Sequence,
+                             gathered: bool = False) -> None:
     """Replace the partitions named in ``values``, also those that ``df`` has no rows for."""
-    overwrite_partitions(df, path, [partition_by])
+    overwrite_partitions(df, path, [partition_by], gathered)
     now = {r[0] for r in df.select(partition_by).distinct().collect()}
     if not set(values) - now:
         return

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from chartsmith.operators.quality import GateError
 from chartsmith.plans import responses as R
-from chartsmith.plans.loads import (backfill_snapshot, load_snapshot, quarantine_path, read_snapshot,
-                                    staged_rows)
+from chartsmith.plans.loads import (backfill_snapshot, deal_by_market, load_snapshot, quarantine_path,
+                                    read_snapshot, staged_rows)
 from responses_fixture import body, frame, response, track
 
 DAY = dt.datetime(2024, 1, 1, 3, 0)
@@ -63,6 +63,24 @@ def test_every_rejection_has_its_reason(spark):
                    (3, None): "status", (4, None): "status", (5, None): "body"}
 
 
+@pytest.mark.parametrize(("odd_code", "shuffles"), [("XUS", 1), ("S", 1), ("", 2)])
+def test_responses_dealt_by_market_are_shuffled_once(spark, odd_code, shuffles):
+    # Made up so that two markets, one with an odd code, share the key aXUS.
+    shared = "aXUS".removesuffix(odd_code)
+    rows = [response(1, "A", "US", DAY, body([track("aX"), track("b")])),
+            response(2, "B", odd_code, DAY, body([track(shared), track("c")])),
+            response(3, "A", "US", DAY - dt.timedelta(hours=1), body([track("old")])),
+            response(4, "A", "US", DAY, "{}", status=500)]
+    dealt, columns = deal_by_market(R.parse_track_responses(frame(spark, rows)))
+    staged = staged_rows(dealt, columns)
+    assert {(r.response_id, r.track_pos): r.reason for r in staged.collect()} == {
+        (1, 0): "duplicate", (1, 1): None, (2, 0): "duplicate", (2, 1): None, (4, None): "status"}
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        staged_rows(dealt, columns).explain()
+    assert out.getvalue().count("Exchange ") == shuffles
+
+
 def _day(i, offset_hours=0):
     return DAY + dt.timedelta(days=i, hours=offset_hours)
 
