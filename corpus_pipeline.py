@@ -30,7 +30,7 @@ def _few_rows_at_once(spark: SparkSession) -> None:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any language and set ``lang`` to the main one found."""
     _few_rows_at_once(spark)
-    model = fit_language_model(docs, order=F.col("doc_id"))
+    model = fit_language_model(docs)
     found = identify_languages(docs, model, carry=("text", "source", "n_chars"))
     return found.where(F.col("lang_pred") != UNDETERMINED).withColumnRenamed("lang_pred", "lang").select(*COLUMNS)
 

@@ -216,6 +216,13 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert {r.lang_pred for r in identify_languages(frame, empty).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_all_texts(spark):
+    known = spark.range(9000).selectExpr("'abcd' as text", "'aa' as lang")
+    learned = fit_language_model(known).log_prob.astype(float)
+    # A gram seen in n texts is (n + 0.5) / 0.5 times as likely as one never seen.
+    assert round((np.exp(learned.max() - learned.min()) - 1) / 2) == 9000
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(7)
     make = [lambda: " ".join(w + "!!" for w in _words(rng, 30).upper().split()), lambda: _words(rng, 30)]
